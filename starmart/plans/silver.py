@@ -94,10 +94,16 @@ def rejected_rows(raw: DataFrame, table: str) -> DataFrame:
     cols = RAW_SCHEMAS[table].fieldNames()
     required = REQUIRED_COLUMNS[table]
     missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in required])
-    rec = F.to_json(
-        F.struct(*[F.col(c) for c in cols]),
-        {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"},
-    )
+    types = {f.name: f.dataType.typeName() for f in RAW_SCHEMAS[table].fields}
+
+    def as_json_value(c: str):
+        if types[c] != "timestamp_ntz":
+            return F.col(c).alias(c)
+        whole = F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
+        exact = F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        return F.when(F.date_format(F.col(c), "SSSSSS") == "000000", whole).otherwise(exact).alias(c)
+
+    rec = F.to_json(F.struct(*[as_json_value(c) for c in cols]), {"ignoreNullFields": "false"})
     any_missing = F.lit(False)
     for c in required:
         any_missing = any_missing | F.col(c).isNull()

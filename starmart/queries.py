@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import aggregates
-from starmart.plans import reports
+from starmart.plans import checks, profiling, reports
 from starmart.plans.star import StarSchema
 from starmart.sources.tables import RawTables
 
@@ -65,3 +65,87 @@ fact_order_payment = _gold("fact_order_payment")
 def zip_centroids(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Mean coordinates per zip prefix over all raw geolocation points."""
     return aggregates.zip_centroids(RawTables(spark, raw_dir)["raw_geolocation"])
+
+
+def _raw(spark: SparkSession, raw_dir: str) -> RawTables:
+    return RawTables(spark, raw_dir)
+
+
+# -- data-quality checks ----------------------------------------------------
+
+
+def check_item_number_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.check_item_number_not_null(_star(spark, raw_dir))
+
+
+def check_fact_order_unique(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.check_fact_order_unique(_star(spark, raw_dir))
+
+
+def check_natural_keys_unique(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.check_natural_keys_unique(_star(spark, raw_dir))
+
+
+def check_fact_relationships(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.check_fact_relationships(_star(spark, raw_dir))
+
+
+def check_order_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.check_order_keys(_star(spark, raw_dir))
+
+
+def check_item_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.check_item_keys(_star(spark, raw_dir))
+
+
+def check_remaining_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.check_remaining_keys(_star(spark, raw_dir))
+
+
+def check_no_negative_measures(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.check_no_negative_measures(_star(spark, raw_dir))
+
+
+def check_order_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.check_order_totals(_star(spark, raw_dir))
+
+
+def quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Failure counts and verdicts of all 69 checks over tables built from the raw input."""
+    return checks.quality_report(_star(spark, raw_dir))
+
+
+# -- raw-table audits -------------------------------------------------------
+
+
+def load_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.load_row_counts(_raw(spark, raw_dir))
+
+
+def preview_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.preview_rows(_raw(spark, raw_dir))
+
+
+def orphan_children(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.orphan_children(_raw(spark, raw_dir))
+
+
+def duplicate_rows_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.duplicate_rows_report(_raw(spark, raw_dir))
+
+
+def column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.column_profile(_raw(spark, raw_dir))
+
+
+def quarantine_rejected_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.quarantine_rejected_rows(_raw(spark, raw_dir))
+
+
+def geolocation_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.geolocation_outliers(_raw(spark, raw_dir))
+
+
+def untranslated_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return profiling.untranslated_categories(s.silver_products, s.silver_categories)
