@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.scalar import nulls_first
@@ -26,6 +26,30 @@ _POS = "__sk_pos"
 _OFFSET = "__sk_offset"
 
 
+def _bucketed(df: DataFrame, order: Sequence[Column], num_buckets: int | None) -> DataFrame:
+    """Range-partition on ``order``, sort each bucket, tag bucket and position, and checkpoint."""
+    ensure_checkpoint_dir(df.sparkSession)
+    part_id = F.spark_partition_id()
+    ranged = df.repartitionByRange(num_buckets, *order) if num_buckets else df.repartitionByRange(*order)
+    return (
+        ranged.sortWithinPartitions(*order)
+        .withColumn(_BUCKET, part_id)
+        .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(part_id.cast("long"), 33))
+        .checkpoint(eager=True)
+    )
+
+
+def _bucket_offsets(staged: DataFrame, value: str | None = None) -> DataFrame:
+    """Per bucket: rows (and ``value`` totals) of all earlier buckets; one row per bucket."""
+    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    aggs = [F.count(F.lit(1)).alias("__n")]
+    outs = [F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET)]
+    if value is not None:
+        aggs.append(F.sum(value).alias("__v"))
+        outs.append(F.coalesce(F.sum("__v").over(before), F.lit(0)).alias("__sk_value_offset"))
+    return staged.groupBy(_BUCKET).agg(*aggs).select(_BUCKET, *outs)
+
+
 def surrogate_key(
     df: DataFrame,
     order_by: Sequence[str],
@@ -42,29 +66,39 @@ def surrogate_key(
     """
     output = list(output if output is not None else df.columns)
     order_cols = list(order_by) + [c for c in output if c not in order_by]
-    order = nulls_first(order_cols)
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    part_id = F.spark_partition_id()
-    ranged = df.select(*dict.fromkeys(order_cols + output))
-    ranged = ranged.repartitionByRange(num_buckets, *order) if num_buckets else ranged.repartitionByRange(*order)
-    staged = (
-        ranged.sortWithinPartitions(*order)
-        .withColumn(_BUCKET, part_id)
-        .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(part_id.cast("long"), 33))
-        .checkpoint(eager=True)
-    )
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        staged.groupBy(_BUCKET)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .select(_BUCKET, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET))
-    )
+    staged = _bucketed(df.select(*dict.fromkeys(order_cols + output)), nulls_first(order_cols), num_buckets)
     # One row per bucket, so the broadcast side is bounded by the bucket count.
-    keyed = staged.join(F.broadcast(offsets), _BUCKET)
+    keyed = staged.join(F.broadcast(_bucket_offsets(staged)), _BUCKET)
     return keyed.select((F.col(_OFFSET) + F.col(_POS) + 1).cast("long").alias(key), *output)
 
 
+def ordered_running_total(
+    df: DataFrame,
+    order: Sequence[Column],
+    value: str,
+    *,
+    position: str = "position",
+    running: str = "running_total",
+    num_buckets: int | None = None,
+) -> DataFrame:
+    """Append the 1-based ``position`` in ``order`` and the running sum of ``value`` up to each row.
+
+    ``order`` must be a total order (end it with a unique column) for the result
+    to be deterministic.  Works like :func:`surrogate_key`: bucket totals become
+    broadcast offsets, and the running sum inside a bucket is a window over one
+    bucket, so no task sees more than its range of the data.
+    """
+    staged = _bucketed(df, list(order), num_buckets)
+    offsets = _bucket_offsets(staged, value)
+    inside = Window.partitionBy(_BUCKET).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
+    keyed = staged.join(F.broadcast(offsets), _BUCKET)
+    return keyed.select(
+        *df.columns,
+        (F.col(_OFFSET) + F.col(_POS) + 1).cast("long").alias(position),
+        (F.col("__sk_value_offset") + F.sum(value).over(inside)).alias(running),
+    )
+
+
 def small_surrogate_key(df: DataFrame, order_by: Sequence[str], key: str) -> DataFrame:
     """Plain window numbering for inputs known to hold only a handful of rows."""
     w = Window.orderBy(*nulls_first(list(order_by) + [c for c in df.columns if c not in order_by]))

@@ -149,3 +149,149 @@ def geolocation_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
 def untranslated_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _star(spark, raw_dir)
     return profiling.untranslated_categories(s.silver_products, s.silver_categories)
+
+
+# -- reports ----------------------------------------------------------------
+
+
+def customer_seller_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.customer_seller_distance(s.fact_order_item, s.dim_customer, s.dim_seller)
+
+
+def freight_by_distance_band(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.freight_by_distance_band(s.fact_order_item, s.dim_customer, s.dim_seller)
+
+
+def category_pair_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.category_pair_counts(s.fact_order_item, s.dim_product)
+
+
+def purchase_heatmap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.purchase_heatmap(_star(spark, raw_dir).silver_orders)
+
+
+def daily_revenue_running_total(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.daily_revenue_running_total(s.fact_order_item, s.dim_date)
+
+
+def revenue_7day_average(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.revenue_7day_average(s.fact_order_item, s.dim_date)
+
+
+def seller_rank_in_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.seller_rank_in_state(s.fact_order_item, s.dim_seller)
+
+
+def delivery_performance_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.delivery_performance_by_state(s.silver_orders, s.silver_customers)
+
+
+def median_delivery_days_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.median_delivery_days_by_state(s.silver_orders, s.silver_customers)
+
+
+def approx_delivery_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.approx_delivery_percentiles(s.silver_orders, s.silver_customers)
+
+
+def late_deliveries(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.late_deliveries(_star(spark, raw_dir).silver_orders)
+
+
+def review_score_by_delay(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.review_score_by_delay(s.silver_orders, s.silver_reviews)
+
+
+def review_score_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.review_score_monthly(_star(spark, raw_dir).silver_reviews)
+
+
+def payment_type_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.payment_type_mix(s.fact_order_payment, s.dim_payment_type)
+
+
+def installment_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.installment_profile(_star(spark, raw_dir).silver_payments)
+
+
+def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.payment_reconciliation(s.silver_orders, s.silver_order_items, s.silver_payments)
+
+
+def top_sellers_by_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.top_sellers_by_revenue(s.fact_order_item, s.dim_seller)
+
+
+def seller_revenue_pareto(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.seller_revenue_pareto(s.fact_order_item, s.dim_seller)
+
+
+def monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.monthly_revenue(_star(spark, raw_dir).fact_order_item)
+
+
+def revenue_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.revenue_by_category(s.fact_order_item, s.dim_product)
+
+
+def seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.seller_scorecard(s.fact_order_item, s.dim_seller)
+
+
+def top_products_per_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.top_products_per_category(s.fact_order_item, s.dim_product)
+
+
+def customer_lifetime_value(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.customer_lifetime_value(s.fact_order_item, s.dim_customer)
+
+
+def repeat_purchase_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.repeat_purchase_rate(s.silver_orders, s.silver_customers)
+
+
+def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.cohort_retention(s.silver_orders, s.silver_customers)
+
+
+def rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.rfm_scores(s.fact_order_item, s.dim_customer)
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.approx_distinct_buyers_by_month(s.silver_orders, s.silver_customers)
+
+
+def approx_heavy_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.approx_heavy_sellers(_raw(spark, raw_dir)["raw_order_items"])
+
+
+def seller_customer_state_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.seller_customer_state_flows(s.fact_order_item, s.dim_seller, s.dim_customer)
+
+
+def review_word_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.review_word_counts(_star(spark, raw_dir).silver_reviews)
