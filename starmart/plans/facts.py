@@ -109,14 +109,14 @@ def fact_order(
     return surrogate_key(shaped, ["order_id"], "order_key")
 
 
-def fact_order_item(
+def fact_order_item_rows(
     silver_orders: DataFrame,
     silver_order_items: DataFrame,
     dim_customer: DataFrame,
     dim_product: DataFrame,
     dim_seller: DataFrame,
 ) -> DataFrame:
-    """Each valid item of a clean order with date, customer, product and seller keys."""
+    """Unkeyed item-fact rows, with the ``order_item_id`` that orders them for keying."""
     header = order_header(silver_orders, dim_customer)
     items = keep_valid(silver_order_items).select(
         "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
@@ -124,12 +124,31 @@ def fact_order_item(
     rows = items.join(header, "order_id", "inner")
     rows = lookup_key(rows, dim_product, "product_id", "product_key")
     rows = lookup_key(rows, dim_seller, "seller_id", "seller_key")
-    rows = rows.withColumn("total_value", line_total("price", "freight_value"))
+    return rows.withColumn("total_value", line_total("price", "freight_value")).select(
+        "order_item_id", *FACT_ORDER_ITEM_COLUMNS[1:]
+    )
+
+
+def key_order_items(rows: DataFrame) -> DataFrame:
+    """Number item-fact rows 1..N by (order_id, order_item_id), ties by the other columns."""
     return surrogate_key(
         rows, ["order_id", "order_item_id"], "order_item_key", output=FACT_ORDER_ITEM_COLUMNS[1:]
     )
 
 
+def fact_order_item(
+    silver_orders: DataFrame,
+    silver_order_items: DataFrame,
+    dim_customer: DataFrame,
+    dim_product: DataFrame,
+    dim_seller: DataFrame,
+) -> DataFrame:
+    """Each valid item of a clean order with date, customer, product and seller keys."""
+    return key_order_items(
+        fact_order_item_rows(silver_orders, silver_order_items, dim_customer, dim_product, dim_seller)
+    )
+
+
 def fact_order_payment(
     silver_orders: DataFrame,
     silver_payments: DataFrame,

@@ -6,12 +6,20 @@ DataFrame over the whole input.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import aggregates
-from starmart.plans import checks, profiling, reports
+from starmart.plans import checks, profiling, refresh, reports
 from starmart.plans.star import StarSchema
+from starmart.session import warehouse_root
 from starmart.sources.tables import RawTables
+from starmart.streaming import items as items_stream
+from starmart.streaming import orders as orders_stream
+from starmart.streaming import reviews as reviews_stream
+from starmart.streaming.sources import run
 
 
 def _star(spark: SparkSession, raw_dir: str) -> StarSchema:
@@ -295,3 +303,74 @@ def seller_customer_state_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def review_word_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.review_word_counts(_star(spark, raw_dir).silver_reviews)
+
+
+# -- stored-layer jobs --------------------------------------------------------
+
+
+def warehouse_location(spark: SparkSession) -> str:
+    """Root folder of the stored bronze, silver and gold layers: under the session's warehouse."""
+    return warehouse_root(spark) + "/starmart"
+
+
+def silver_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild the silver layer under the session's warehouse from the raw tables as bronze."""
+    raw = _raw(spark, raw_dir)
+    return refresh.silver_refresh(spark, {t: raw[t] for t in raw.names()}, warehouse_location(spark))
+
+
+def gold_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild silver, then the star schema from the stored silver tables."""
+    root = warehouse_location(spark)
+    raw = _raw(spark, raw_dir)
+    refresh.silver_refresh(spark, {t: raw[t] for t in raw.names()}, root)
+    return refresh.gold_refresh(spark, root)
+
+
+# -- streaming jobs over the raw folder -----------------------------------------
+
+
+def _stream_location(spark: SparkSession, name: str, raw_dir: str) -> str:
+    tag = hashlib.sha1(os.path.abspath(raw_dir).encode()).hexdigest()[:12]
+    return f"{warehouse_location(spark)}/streams/{name}/{tag}"
+
+
+def streaming_order_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stream the raw orders into a deduplicated order log; rerunning resumes from saved progress."""
+    loc = _stream_location(spark, "order_log", raw_dir)
+    run(orders_stream.start_order_log(spark, raw_dir, f"{loc}/log", f"{loc}/checkpoint", file_filter="raw_orders.parquet"))
+    return orders_stream.read_order_log(spark, f"{loc}/log")
+
+
+def streaming_daily_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stream the raw orders into per-date distinct-order and row counts."""
+    loc = _stream_location(spark, "daily_orders", raw_dir)
+    for query in orders_stream.start_daily_orders(
+        spark, raw_dir, f"{loc}/result", f"{loc}/checkpoint", file_filter="raw_orders.parquet"
+    ):
+        run(query)
+    return orders_stream.read_daily_orders(spark, f"{loc}/result")
+
+
+def streaming_hourly_item_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stream the raw order items into item revenue per purchase hour of their clean orders."""
+    loc = _stream_location(spark, "hourly_item_revenue", raw_dir)
+    orders = _star(spark, raw_dir).silver_orders
+    run(
+        items_stream.start_hourly_item_revenue(
+            spark, raw_dir, orders, f"{loc}/result", f"{loc}/checkpoint", file_filter="raw_order_items.parquet"
+        )
+    )
+    return items_stream.read_hourly_item_revenue(spark, f"{loc}/result")
+
+
+def streaming_low_score_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stream the raw reviews into one alert per distinct low-score review."""
+    loc = _stream_location(spark, "low_score_alerts", raw_dir)
+    orders = _star(spark, raw_dir).silver_orders
+    run(
+        reviews_stream.start_low_score_alerts(
+            spark, raw_dir, orders, f"{loc}/alerts", f"{loc}/checkpoint", file_filter="raw_reviews.parquet"
+        )
+    )
+    return reviews_stream.read_low_score_alerts(spark, f"{loc}/alerts")

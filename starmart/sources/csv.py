@@ -44,7 +44,7 @@ def csv_scan(
     return reader.csv(uri)
 
 
-def write_csv_export(df: DataFrame, path: str) -> None:
+def write_csv_export(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> None:
     """Write ``df`` as a headered CSV folder that :func:`csv_scan` reads back exactly.
 
     NULL becomes an empty unquoted field, and an empty string is written quoted
@@ -59,7 +59,7 @@ def write_csv_export(df: DataFrame, path: str) -> None:
         .option("escapeQuotes", True)
         .option("emptyValue", '""')
         .option("nullValue", None)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        .option("timestampNTZFormat", timestamp_format)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
