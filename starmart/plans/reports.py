@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.scalar import delivery_days, haversine_km, weekday_name
 from starmart.operators.cleaning import keep_valid
+from starmart.operators.graph import connected_components
 from starmart.operators.keys import ordered_running_total
 from starmart.plans.facts import STAR_CTES
 from starmart.plans.silver import SILVER_CTES
@@ -852,3 +853,57 @@ m AS (SELECT row_number() OVER () AS rid, lower(review_comment_message) AS msg
 w AS (SELECT rid, unnest(regexp_split_to_array(msg, '[^\\p{{L}}]+')) AS word FROM m)
 SELECT word, count(*) AS occurrences, count(DISTINCT rid) AS reviews FROM w WHERE word <> '' GROUP BY word
 """
+
+
+def buyer_seller_components(
+    silver_orders: DataFrame, silver_order_items: DataFrame, silver_customers: DataFrame
+) -> DataFrame:
+    """Connected groups of persons and sellers linked by purchases.
+
+    An edge joins a person and a seller when an item of one of the person's
+    clean orders is sold by the seller.  The component is named by its smallest
+    node id (persons and sellers compared by id text).
+    """
+    persons = silver_customers.select("customer_id", "customer_unique_id")
+    buyers = silver_orders.select("order_id", "customer_id").join(persons, "customer_id")
+    pairs = (
+        silver_order_items.where(F.col("seller_id").isNotNull())
+        .select("order_id", "seller_id")
+        .join(buyers, "order_id")
+        .select("customer_unique_id", "seller_id")
+        .distinct()
+    )
+    edges = pairs.select(
+        F.concat(F.lit("p:"), "customer_unique_id").alias("a"),
+        F.concat(F.lit("s:"), "seller_id").alias("b"),
+        F.col("customer_unique_id").alias("label_a"),
+        F.col("seller_id").alias("label_b"),
+    )
+    labels = connected_components(edges)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "label").select(
+        F.when(F.col("node").startswith("p:"), F.lit("person")).otherwise(F.lit("seller")).alias("node_type"),
+        F.expr("substring(node, 3)").alias("node_id"),
+        F.col("label").alias("component"),
+        "component_size",
+    )
+
+
+BUYER_SELLER_COMPONENTS_SQL = f"""
+WITH RECURSIVE {SILVER_CTES},
+edges AS (
+  SELECT DISTINCT 'p:' || c.customer_unique_id AS a, 's:' || i.seller_id AS b
+  FROM silver_order_items i
+  JOIN silver_orders o ON i.order_id = o.order_id
+  JOIN silver_customers c ON o.customer_id = c.customer_id
+  WHERE i.seller_id IS NOT NULL),
+e2 AS (SELECT a AS x, b AS y FROM edges UNION SELECT b, a FROM edges),
+reach(node, other) AS (
+  SELECT x, x FROM e2
+  UNION
+  SELECT r.node, e2.y FROM reach r JOIN e2 ON r.other = e2.x),
+comp AS (SELECT node, min(substr(other, 3)) AS component FROM reach GROUP BY node)
+SELECT CASE WHEN node LIKE 'p:%' THEN 'person' ELSE 'seller' END AS node_type, substr(node, 3) AS node_id,
+       component, count(*) OVER (PARTITION BY component) AS component_size
+FROM comp
+"""

@@ -374,3 +374,8 @@ def streaming_low_score_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
         )
     )
     return reviews_stream.read_low_score_alerts(spark, f"{loc}/alerts")
+
+
+def buyer_seller_components(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.buyer_seller_components(s.silver_orders, s.silver_order_items, s.silver_customers)
