@@ -22,7 +22,6 @@ from starmart.session import ensure_checkpoint_dir
 ORDER_COLUMNS = RAW_SCHEMAS["raw_orders"].fieldNames()
 PROGRESS_COLUMNS = ("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")
 TIMELINE_COLUMNS = ("order_purchase_timestamp",) + PROGRESS_COLUMNS + ("order_estimated_delivery_date",)
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -42,7 +41,8 @@ def version_rank(df: DataFrame):
     status (code-point order), then every column so that the pick is total.
     """
     progress = F.greatest(*[F.col(c) for c in PROGRESS_COLUMNS])
-    micros = F.timestamp_diff("MICROSECOND", _EPOCH, progress)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, progress)
     present = sum(F.col(c).isNotNull().cast("int") for c in TIMELINE_COLUMNS)
     return F.struct(
         progress.isNull().cast("int").alias("k0"),
