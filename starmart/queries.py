@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import aggregates
-from starmart.plans import checks, profiling, refresh, reports
+from starmart.plans import checks, models, profiling, refresh, reports
 from starmart.plans.star import StarSchema
 from starmart.session import warehouse_root
 from starmart.sources.tables import RawTables
@@ -379,3 +379,35 @@ def streaming_low_score_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
 def buyer_seller_components(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _star(spark, raw_dir)
     return reports.buyer_seller_components(s.silver_orders, s.silver_order_items, s.silver_customers)
+
+
+# -- models -----------------------------------------------------------------------
+
+
+def customer_kmeans(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return models.customer_kmeans(s.fact_order_item, s.dim_customer)
+
+
+def zip_hub_kmeans(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return models.zip_hub_kmeans(s.fact_order_item, s.dim_customer)
+
+
+def low_score_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return models.low_score_classifier(s.silver_orders, s.silver_order_items, s.silver_reviews)
+
+
+def delivery_days_regression(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return models.delivery_days_regression(s.silver_orders, s.fact_order_item, s.dim_customer, s.dim_seller, s.dim_product)
+
+
+def review_sentiment_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return models.review_sentiment_model(_star(spark, raw_dir).silver_reviews)
+
+
+def category_imputation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return models.category_imputation(s.silver_products, s.silver_order_items)
