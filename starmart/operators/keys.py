@@ -4,15 +4,16 @@ A plain ``row_number()`` over an unpartitioned window moves every row through
 one task.  Instead the rows are range-partitioned on the full sort order (so a
 hot leading key spreads over several buckets when other columns differ), sorted
 inside each bucket, and the position inside the bucket is read off
-``monotonically_increasing_id``.  The bucketed rows are checkpointed to the
+``monotonically_increasing_id``.  The bucketed rows are staged as Parquet in the
 session's reliable checkpoint folder before counting: range bounds come from a
-sample, so re-evaluating the plan could bucket rows differently, and a
-checkpoint also survives executor loss.  Per-bucket counts (one row per bucket)
+sample, so re-evaluating the plan could bucket rows differently, and the staged
+copy also survives executor loss and serves later reads column-pruned.  Per-bucket counts (one row per bucket)
 give running offsets, which are broadcast back; the key is offset + position.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,17 +27,41 @@ _POS = "__sk_pos"
 _OFFSET = "__sk_offset"
 
 
+def staging_path(spark, purpose: str) -> str:
+    """A new folder under the session's reliable checkpoint folder for one staged table."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/starmart-staging/{purpose}-{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the reliable checkpoint folder and read it back.
+
+    Cuts the lineage so every later use sees exactly the same rows (floating-point
+    sums, for instance, can differ between two evaluations of one plan).
+    """
+    spark = df.sparkSession
+    path = staging_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _bucketed(df: DataFrame, order: Sequence[Column], num_buckets: int | None) -> DataFrame:
-    """Range-partition on ``order``, sort each bucket, tag bucket and position, and checkpoint."""
-    ensure_checkpoint_dir(df.sparkSession)
+    """Range-partition on ``order``, sort each bucket, tag bucket and position, and stage as Parquet.
+
+    The staged copy fixes the bucketing (range bounds come from a sample, so a
+    re-evaluation could differ), survives executor loss, and lets later reads
+    prune columns: a dimension lookup reads only its key columns.
+    """
+    spark = df.sparkSession
     part_id = F.spark_partition_id()
     ranged = df.repartitionByRange(num_buckets, *order) if num_buckets else df.repartitionByRange(*order)
-    return (
+    tagged = (
         ranged.sortWithinPartitions(*order)
         .withColumn(_BUCKET, part_id)
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(part_id.cast("long"), 33))
-        .checkpoint(eager=True)
     )
+    path = staging_path(spark, "keys")
+    tagged.write.parquet(path)
+    return spark.read.schema(tagged.schema).parquet(path)
 
 
 def _bucket_offsets(staged: DataFrame, value: str | None = None) -> DataFrame:
@@ -103,3 +128,27 @@ def small_surrogate_key(df: DataFrame, order_by: Sequence[str], key: str) -> Dat
     """Plain window numbering for inputs known to hold only a handful of rows."""
     w = Window.orderBy(*nulls_first(list(order_by) + [c for c in df.columns if c not in order_by]))
     return df.select(F.row_number().over(w).cast("long").alias(key), *df.columns)
+
+
+def dense_rank_within(
+    df: DataFrame, group: str, value: str, rank: str, *, descending: bool = True, num_buckets: int | None = None
+) -> DataFrame:
+    """Append ``rank``: 1 + number of distinct larger (or smaller) ``value`` in the row's ``group``.
+
+    Distinct (group, value) pairs are numbered in one global range-bucketed
+    order of (group, value); a pair's rank is its position minus the position of
+    its group's first pair, plus one.  No group is sorted inside a single task,
+    however many rows it holds.  ``df`` should be staged (see :func:`stage`) when
+    ``value`` is a floating-point aggregate, so the pairs and the rows agree.
+    """
+    pairs = df.select(group, value).distinct().withColumn("__one", F.lit(1))
+    val = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
+    numbered = ordered_running_total(
+        pairs, [F.col(group).asc_nulls_first(), val], "__one", position="__p", running="__r", num_buckets=num_buckets
+    )
+    firsts = numbered.groupBy(group).agg(F.min("__p").alias("__p0")).withColumnRenamed(group, "__g")
+    ranks = numbered.join(firsts, F.col(group).eqNullSafe(F.col("__g"))).select(
+        F.col(group).alias("__rg"), F.col(value).alias("__rv"), (F.col("__p") - F.col("__p0") + 1).cast("int").alias(rank)
+    )
+    cond = F.col(group).eqNullSafe(F.col("__rg")) & F.col(value).eqNullSafe(F.col("__rv"))
+    return df.join(ranks, cond).drop("__rg", "__rv")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.scalar import date_key, date_parts, is_weekend, weekday_name
 from starmart.operators.aggregates import zip_centroids
-from starmart.operators.keys import surrogate_key
+from starmart.operators.keys import small_surrogate_key, surrogate_key
 from starmart.plans.silver import SILVER_CTES
 
 DIM_CUSTOMER_COLUMNS = [
@@ -95,15 +95,22 @@ def dim_date(silver_orders: DataFrame) -> DataFrame:
 
 
 def dim_order_status(silver_orders: DataFrame) -> DataFrame:
-    """Distinct status texts of clean orders, keyed in code-point order."""
+    """Distinct status texts of clean orders, keyed in code-point order.
+
+    The distinct step runs partial aggregation on every task, so only a handful
+    of status texts reach the single ordered numbering.
+    """
     statuses = silver_orders.where(F.col("order_status").isNotNull()).select("order_status").distinct()
-    return surrogate_key(statuses, ["order_status"], "order_status_key")
+    return small_surrogate_key(statuses, ["order_status"], "order_status_key")
 
 
 def dim_payment_type(silver_payments: DataFrame) -> DataFrame:
-    """Distinct payment types of all cleaned payments (valid or not), keyed in code-point order."""
+    """Distinct payment types of all cleaned payments (valid or not), keyed in code-point order.
+
+    As for statuses, only the few distinct texts reach the ordered numbering.
+    """
     types = silver_payments.where(F.col("payment_type").isNotNull()).select("payment_type").distinct()
-    return surrogate_key(types, ["payment_type"], "payment_type_key")
+    return small_surrogate_key(types, ["payment_type"], "payment_type_key")
 
 
 def _key_order(cols: list[str]) -> str:

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from starmart.functions.scalar import delivery_days, haversine_km, weekday_name
 from starmart.operators.cleaning import keep_valid
 from starmart.operators.graph import connected_components
-from starmart.operators.keys import ordered_running_total
+from starmart.operators.keys import dense_rank_within, ordered_running_total, stage
 from starmart.plans.facts import STAR_CTES
 from starmart.plans.silver import SILVER_CTES
-from starmart.session import ensure_checkpoint_dir
 
 
 def revenue_by_quarter_status(silver_orders: DataFrame, silver_order_items: DataFrame) -> DataFrame:
@@ -173,12 +172,17 @@ def _seller_revenue(fact_order_item: DataFrame) -> DataFrame:
 
 
 def seller_rank_in_state(fact_order_item: DataFrame, dim_seller: DataFrame) -> DataFrame:
-    """Each seller's item revenue and dense rank by revenue within its state."""
-    rev = _seller_revenue(fact_order_item).join(dim_seller.select("seller_key", "seller_id", "seller_state"), "seller_key")
-    w = Window.partitionBy("seller_state").orderBy(F.col("revenue").desc())
-    return rev.select(
-        "seller_key", "seller_id", "seller_state", "revenue", F.dense_rank().over(w).cast("int").alias("state_rank")
+    """Each seller's item revenue and dense rank by revenue within its state.
+
+    The rank is computed over one global range-bucketed order of (state,
+    revenue), so a state holding most sellers is still spread over many tasks.
+    """
+    rev = stage(
+        _seller_revenue(fact_order_item).join(dim_seller.select("seller_key", "seller_id", "seller_state"), "seller_key"),
+        "seller-revenue",
     )
+    ranked = dense_rank_within(rev, "seller_state", "revenue", "state_rank")
+    return ranked.select("seller_key", "seller_id", "seller_state", "revenue", "state_rank")
 
 
 def delivered_orders(silver_orders: DataFrame) -> DataFrame:
@@ -508,15 +512,17 @@ def rfm_scores(fact_order_item: DataFrame, dim_customer: DataFrame) -> DataFrame
     clv = customer_lifetime_value(fact_order_item, dim_customer)
     latest = fact_order_item.agg(F.max(date_of_key())).scalar()
     n = clv.agg(F.count(F.lit(1))).scalar()
-    ensure_checkpoint_dir(fact_order_item.sparkSession)
     # Floating-point sums depend on summation order, so the per-person table is
-    # materialised once; the value counts below are joined back on exact values.
-    people = clv.select(
-        "customer_unique_id",
-        F.datediff(latest, F.col("last_purchase")).alias("recency_days"),
-        F.col("orders").alias("frequency"),
-        F.col("spent").alias("monetary"),
-    ).checkpoint(eager=True)
+    # staged once; the value counts below are joined back on exact values.
+    people = stage(
+        clv.select(
+            "customer_unique_id",
+            F.datediff(latest, F.col("last_purchase")).alias("recency_days"),
+            F.col("orders").alias("frequency"),
+            F.col("spent").alias("monetary"),
+        ),
+        "rfm",
+    )
     r = _count_strictly_before(people.select("recency_days"), "recency_days", descending=True)
     f = _count_strictly_before(people.select("frequency"), "frequency", descending=False)
     m = _count_strictly_before(people.select("monetary"), "monetary", descending=False)

@@ -19,18 +19,37 @@ def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("overwrite").save(path)
 
 
+def _location(spark: SparkSession, qualified: str) -> str | None:
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect():
+        if row.col_name == "Location":
+            return row.data_type
+    return None
+
+
+def _same_place(a: str | None, b: str) -> bool:
+    def norm(p: str) -> str:
+        p = p.rstrip("/")
+        return p[len("file:"):] if p.startswith("file:") else p
+
+    return a is not None and norm(a) == norm(b)
+
+
 def register_table(spark: SparkSession, layer: str, name: str, path: str, fmt: str = "parquet") -> None:
     """Create namespace ``layer`` and table ``layer.name`` over ``path`` if absent.
 
-    An existing entry is refreshed so readers see the newly written files; if its
-    columns changed, the entry is recreated over the same location.
+    An existing entry over the same location is refreshed so readers see the
+    newly written files; an entry over another location, or whose columns
+    changed, is dropped (its files are left alone) and created again over ``path``.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
     qualified = f"`{layer}`.`{name}`"
     if spark.catalog.tableExists(f"{layer}.{name}"):
-        spark.catalog.refreshTable(f"{layer}.{name}")
-        stored = spark.read.format(fmt).load(path).schema
-        if spark.table(f"{layer}.{name}").schema != stored:
+        if _same_place(_location(spark, qualified), path):
+            spark.catalog.refreshTable(f"{layer}.{name}")
+            stored = spark.read.format(fmt).load(path).schema
+            if spark.table(f"{layer}.{name}").schema != stored:
+                spark.sql(f"DROP TABLE {qualified}")
+        else:
             spark.sql(f"DROP TABLE {qualified}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING {fmt} LOCATION '{path}'")
 

@@ -79,3 +79,16 @@ def test_ordered_running_total_matches_pandas(spark, buckets):
     assert len(merged) == len(rows)
     assert (merged["pos"] == merged["pos_ref"]).all()
     assert ((merged["run"] - merged["run_ref"]).abs() < 1e-9).all()
+
+
+def test_dense_rank_within_matches_window_with_a_hot_group(spark):
+    from starmart.operators.keys import dense_rank_within
+
+    # Made-up groups: one holds most rows, values repeat (ties), one group is NULL.
+    rows = [("hot", float(i % 50)) for i in range(900)] + [("cold", float(i % 3)) for i in range(30)]
+    rows += [(None, 1.0), (None, 1.0), ("solo", 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = sorted((r.g or "", r.v, r.rk) for r in dense_rank_within(df, "g", "v", "rk", num_buckets=6).collect())
+    w = Window.partitionBy("g").orderBy(F.col("v").desc())
+    ref = sorted((r.g or "", r.v, r.rk) for r in df.select("g", "v", F.dense_rank().over(w).alias("rk")).collect())
+    assert got == ref
