@@ -56,3 +56,18 @@ def distinct_values(df: DataFrame, *exprs) -> DataFrame:
 def item_totals_by_order(fact_items: DataFrame) -> DataFrame:
     """Sum of item-fact totals per order (NULL totals skipped)."""
     return fact_items.groupBy("order_id").agg(F.sum("total_value").alias("items_total"))
+
+
+# Reference SQL (DuckDB) for the per-order aggregates, over views named like the raw tables.
+_VALID_ITEMS = """(SELECT * FROM raw_order_items
+   WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND seller_id IS NOT NULL
+     AND NOT coalesce(price < 0, false) AND NOT coalesce(freight_value < 0, false))"""
+ORDER_TOTALS_SQL = f"""
+SELECT order_id, sum(price) AS total_item_value, sum(freight_value) AS total_freight_value,
+       sum(price + freight_value) AS total_order_value
+FROM {_VALID_ITEMS} GROUP BY order_id
+"""
+ORDER_INVALID_PAYMENT_SQL = """
+SELECT order_id, bool_or(coalesce(payment_value < 0, false)) AS has_invalid_payment
+FROM raw_payments WHERE order_id IS NOT NULL GROUP BY order_id
+"""

@@ -233,3 +233,5 @@ fact_order_payment AS (
 FACT_ORDER_SQL = f"WITH {STAR_CTES} SELECT * FROM fact_order"
 FACT_ORDER_ITEM_SQL = f"WITH {STAR_CTES} SELECT * FROM fact_order_item"
 FACT_ORDER_PAYMENT_SQL = f"WITH {STAR_CTES} SELECT * FROM fact_order_payment"
+
+ITEM_TOTALS_BY_ORDER_SQL = f"WITH {STAR_CTES} SELECT order_id, sum(total_value) AS items_total FROM fact_order_item GROUP BY order_id"

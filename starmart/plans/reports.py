@@ -913,3 +913,87 @@ SELECT CASE WHEN node LIKE 'p:%' THEN 'person' ELSE 'seller' END AS node_type, s
        component, count(*) OVER (PARTITION BY component) AS component_size
 FROM comp
 """
+
+
+# ---------------------------------------------------------------------------
+# Operational reports on the order timeline
+# ---------------------------------------------------------------------------
+
+
+def shipping_limit_compliance(silver_orders: DataFrame, silver_order_items: DataFrame) -> DataFrame:
+    """Per seller: valid items whose order reached the carrier, and the share handed over late.
+
+    An item is late when its clean order's first carrier hand-over (earliest
+    non-NULL carrier date over the order's clean rows) falls after the item's
+    shipping limit date.
+    """
+    handover = silver_orders.groupBy("order_id").agg(F.min("order_delivered_carrier_date").alias("__carrier"))
+    items = keep_valid(silver_order_items).select("order_id", "seller_id", "shipping_limit_date")
+    rows = items.join(handover.where(F.col("__carrier").isNotNull()), "order_id")
+    return rows.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_if(F.col("__carrier") > F.col("shipping_limit_date")).alias("late_items"),
+    ).withColumn("late_share", F.col("late_items") / F.col("items"))
+
+
+def review_response_time(silver_reviews: DataFrame) -> DataFrame:
+    """Answered reviews per creation month and score, with mean and longest hours to the answer."""
+    hours = F.timestamp_diff("MICROSECOND", F.col("review_creation_date"), F.col("review_answer_timestamp")) / 3.6e9
+    ts = F.col("review_creation_date")
+    answered = silver_reviews.where(F.col("review_answer_timestamp").isNotNull())
+    return answered.groupBy(F.year(ts).alias("year"), F.month(ts).alias("month"), "review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg(hours).alias("avg_response_hours"),
+        F.max(hours).alias("max_response_hours"),
+    )
+
+
+def order_status_funnel(silver_orders: DataFrame) -> DataFrame:
+    """Per purchase month: distinct clean orders and how many reached approval, carrier and customer.
+
+    An order counts in the month of its earliest purchase time and reaches a
+    step when any of its clean rows has that step's time.
+    """
+    per_order = silver_orders.groupBy("order_id").agg(
+        F.min("order_purchase_timestamp").alias("__ts"),
+        F.bool_or(F.col("order_approved_at").isNotNull()).alias("__approved"),
+        F.bool_or(F.col("order_delivered_carrier_date").isNotNull()).alias("__carrier"),
+        F.bool_or(F.col("order_delivered_customer_date").isNotNull()).alias("__delivered"),
+    )
+    return per_order.groupBy(F.year("__ts").alias("year"), F.month("__ts").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if("__approved").alias("approved"),
+        F.count_if("__carrier").alias("with_carrier"),
+        F.count_if("__delivered").alias("delivered"),
+    )
+
+
+SHIPPING_LIMIT_COMPLIANCE_SQL = f"""
+WITH {SILVER_CTES},
+h AS (SELECT order_id, min(order_delivered_carrier_date) AS carrier FROM silver_orders GROUP BY order_id)
+SELECT i.seller_id, count(*) AS items, count(*) FILTER (WHERE h.carrier > i.shipping_limit_date) AS late_items,
+       (count(*) FILTER (WHERE h.carrier > i.shipping_limit_date)) / count(*) AS late_share
+FROM silver_order_items i JOIN h ON i.order_id = h.order_id
+WHERE i.flag_valid = 'valid' AND h.carrier IS NOT NULL
+GROUP BY i.seller_id
+"""
+REVIEW_RESPONSE_TIME_SQL = f"""
+WITH {SILVER_CTES},
+a AS (SELECT CAST(year(review_creation_date) AS INTEGER) AS year, CAST(month(review_creation_date) AS INTEGER) AS month,
+             review_score, epoch_us(review_answer_timestamp - review_creation_date) / 3.6e9 AS h
+      FROM silver_reviews WHERE review_answer_timestamp IS NOT NULL)
+SELECT year, month, review_score, count(*) AS reviews, avg(h) AS avg_response_hours, max(h) AS max_response_hours
+FROM a GROUP BY 1, 2, 3
+"""
+ORDER_STATUS_FUNNEL_SQL = f"""
+WITH {SILVER_CTES},
+p AS (SELECT order_id, min(order_purchase_timestamp) AS ts,
+             bool_or(order_approved_at IS NOT NULL) AS approved,
+             bool_or(order_delivered_carrier_date IS NOT NULL) AS carrier,
+             bool_or(order_delivered_customer_date IS NOT NULL) AS delivered
+      FROM silver_orders GROUP BY order_id)
+SELECT CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, count(*) AS orders,
+       count(*) FILTER (WHERE approved) AS approved, count(*) FILTER (WHERE carrier) AS with_carrier,
+       count(*) FILTER (WHERE delivered) AS delivered
+FROM p GROUP BY 1, 2
+"""

@@ -411,3 +411,34 @@ def review_sentiment_model(spark: SparkSession, raw_dir: str) -> DataFrame:
 def category_imputation(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _star(spark, raw_dir)
     return models.category_imputation(s.silver_products, s.silver_order_items)
+
+
+# -- per-order aggregates and timeline reports ------------------------------------
+
+
+def order_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per order id: item, freight and item-plus-freight totals over valid cleaned items."""
+    return aggregates.order_totals(_star(spark, raw_dir).silver_order_items)
+
+
+def order_invalid_payment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per order id: whether any cleaned payment is flagged invalid."""
+    return aggregates.order_invalid_payment(_star(spark, raw_dir).silver_payments)
+
+
+def item_totals_by_order(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per order id: the item facts' totals summed back to order grain."""
+    return aggregates.item_totals_by_order(_star(spark, raw_dir).fact_order_item)
+
+
+def shipping_limit_compliance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.shipping_limit_compliance(s.silver_orders, s.silver_order_items)
+
+
+def review_response_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.review_response_time(_star(spark, raw_dir).silver_reviews)
+
+
+def order_status_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.order_status_funnel(_star(spark, raw_dir).silver_orders)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import queries as q
+from starmart.operators import aggregates
 from starmart.plans import checks, dimensions, facts, profiling, refresh, reports, silver
 from starmart.streaming import items, orders, reviews
 from tests.conftest import compare_with_sql, data_dir
@@ -80,6 +81,12 @@ CASES = {
     "streaming_daily_orders": (q.streaming_daily_orders, orders.DAILY_ORDERS_SQL),
     "streaming_hourly_item_revenue": (q.streaming_hourly_item_revenue, items.HOURLY_ITEM_REVENUE_SQL),
     "streaming_low_score_alerts": (q.streaming_low_score_alerts, reviews.LOW_SCORE_ALERTS_SQL),
+    "order_totals": (q.order_totals, aggregates.ORDER_TOTALS_SQL),
+    "order_invalid_payment": (q.order_invalid_payment, aggregates.ORDER_INVALID_PAYMENT_SQL),
+    "item_totals_by_order": (q.item_totals_by_order, facts.ITEM_TOTALS_BY_ORDER_SQL),
+    "shipping_limit_compliance": (q.shipping_limit_compliance, reports.SHIPPING_LIMIT_COMPLIANCE_SQL),
+    "review_response_time": (q.review_response_time, reports.REVIEW_RESPONSE_TIME_SQL),
+    "order_status_funnel": (q.order_status_funnel, reports.ORDER_STATUS_FUNNEL_SQL),
 }
 
 
