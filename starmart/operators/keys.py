@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.scalar import nulls_first
-from starmart.session import ensure_checkpoint_dir
+from starmart.session import ensure_checkpoint_dir, note_staged
 
 _BUCKET = "__sk_bucket"
 _POS = "__sk_pos"
@@ -29,7 +29,9 @@ _OFFSET = "__sk_offset"
 
 def staging_path(spark, purpose: str) -> str:
     """A new folder under the session's reliable checkpoint folder for one staged table."""
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/starmart-staging/{purpose}-{uuid.uuid4().hex}"
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/starmart-staging/{purpose}-{uuid.uuid4().hex}"
+    note_staged(spark, path)
+    return path
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:

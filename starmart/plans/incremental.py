@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart.plans.facts import fact_order_item_rows, key_order_items
 from starmart.plans.silver import silver_order_items, silver_orders
 from starmart.schemas import RAW_SCHEMAS
-from starmart.session import ensure_checkpoint_dir
+from starmart.session import ensure_checkpoint_dir, release_staged, staged_mark
 
 ORDER_COLUMNS = RAW_SCHEMAS["raw_orders"].fieldNames()
 PROGRESS_COLUMNS = ("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")
@@ -129,6 +129,8 @@ class IncrementalItemFact:
         _write_batch(new_orders, self._path("orders"), batch)
         _write_batch(new_items, self._path("items"), batch)
         _write_batch(delta, self._path("rows"), batch)
+        mark = staged_mark(spark)
         keyed = key_order_items(spark.read.parquet(self._path("rows")).drop("batch"))
         keyed.write.mode("overwrite").parquet(self.fact_path)
+        release_staged(spark, mark)
         return spark.read.parquet(self.fact_path)

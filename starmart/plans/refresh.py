@@ -20,6 +20,7 @@ from starmart.plans.profiling import quarantine_rejected_rows
 from starmart.plans.silver import CLEANERS, SILVER_CTES
 from starmart.plans.star import StarSchema
 from starmart.schemas import DIMENSIONS, FACTS, RAW_SCHEMAS, RAW_TABLES, SILVER_NAME
+from starmart.session import release_staged, staged_mark
 from starmart.sources.catalog import store_table, table_path
 from starmart.sources.csv import csv_scan
 
@@ -82,6 +83,7 @@ def gold_refresh(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFr
     Facts take their keys from the dimensions stored in this run.  Keys are a
     pure function of the data, so a rerun gives the same keys.
     """
+    mark = staged_mark(spark)
     silver = stored_silver(spark, root, fmt)
     built = StarSchema(silver=silver)
     for name in DIMENSIONS:
@@ -89,6 +91,8 @@ def gold_refresh(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFr
     from_stored = StarSchema(silver=silver, gold=_stored(spark, root, "gold", DIMENSIONS, fmt))
     for name in FACTS:
         store_table(spark, from_stored.gold(name), root, "gold", name, fmt)
+    # The stored tables no longer read the rows staged for key assignment.
+    release_staged(spark, mark)
     return _counts(spark, root, "gold", DIMENSIONS + FACTS, fmt)
 
 

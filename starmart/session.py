@@ -25,3 +25,33 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = configured or warehouse_root(spark) + "/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+# Staging folders created by this process, per Spark application, in creation order.
+_STAGED: dict[str, list[str]] = {}
+
+
+def note_staged(spark: SparkSession, path: str) -> None:
+    _STAGED.setdefault(spark.sparkContext.applicationId, []).append(path)
+
+
+def staged_mark(spark: SparkSession) -> int:
+    """A marker for :func:`release_staged`: how many folders this application has staged so far."""
+    return len(_STAGED.get(spark.sparkContext.applicationId, []))
+
+
+def release_staged(spark: SparkSession, since: int = 0) -> int:
+    """Delete the staging folders this application created after marker ``since``.
+
+    Only folders made by this process in this run are touched.  Call it once
+    nothing still reads them, e.g. after the tables built from them are stored.
+    Returns the number of folders removed.
+    """
+    made = _STAGED.get(spark.sparkContext.applicationId, [])
+    doomed, made[since:] = made[since:], []
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in doomed:
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(conf).delete(jpath, True)
+    return len(doomed)

@@ -46,3 +46,18 @@ def test_warehouse_refresh_is_idempotent_and_restartable(spark, scratch_dir):
     assert sorted(tuple(r) for r in spark.read.parquet(f"{root}/gold/quality_report").collect()) == report
     assert spark.table("gold.fact_order").count() == len(first[("gold", "fact_order")])
     assert spark.read.parquet(f"{root}/silver/quarantine_rejected_rows").where(F.col("source_table") == "raw_orders").count() > 0
+
+
+def test_gold_refresh_releases_its_staged_rows(spark, scratch_dir):
+    from starmart.session import _STAGED, staged_mark
+
+    folder = data_dir("sf0.001")
+    raw = RawTables(spark, folder)
+    root = os.path.join(scratch_dir, "warehouse")
+    refresh.silver_refresh(spark, {t: raw[t] for t in RAW_TABLES}, root)
+    before = staged_mark(spark)
+    made_before = list(_STAGED.get(spark.sparkContext.applicationId, []))
+    refresh.gold_refresh(spark, root)
+    assert staged_mark(spark) == before
+    assert _STAGED.get(spark.sparkContext.applicationId, []) == made_before
+    assert spark.read.parquet(f"{root}/gold/fact_order_item").count() > 0
