@@ -1,11 +1,17 @@
-"""Connected components by repeated min-label propagation.
+"""Connected components by repeated min-label propagation with pointer jumping.
 
-Every node starts with its own label; in each round a node takes the smallest
-label among itself and its neighbours.  A round is one join of the edge list
-with the labels plus a grouped ``min`` (partial aggregation keeps a hub node's
-many neighbours from meeting in one task).  Labels are checkpointed every round,
-which cuts the lineage and survives executor loss; the loop ends when a round
-changes no label.
+A node's label is the (rank, key) of a node in its component; it starts as the
+node itself.  Each round, a node (1) takes the smallest label among itself and
+its neighbours, then (2) jumps: it takes the label of the node its label names,
+if smaller.  Propagation alone needs as many rounds as the component's
+diameter, each a full pass over the edges; jumping shortens chains of labels
+geometrically, so long paths settle in far fewer rounds.  At the fixed point
+every edge joins equal labels, so each component carries the label of its
+smallest node.  A round is two joins and a grouped ``min`` (partial
+aggregation keeps a hub's many neighbours from meeting in one task; a label
+shared by many nodes is a skewed join key, which adaptive execution splits).
+Labels are checkpointed every round, which cuts the lineage and survives
+executor loss; the loop ends when a round changes no label.
 """
 
 from __future__ import annotations
@@ -24,11 +30,12 @@ def connected_components(
     label_b: str = "label_b",
     max_rounds: int = 1000,
 ) -> DataFrame:
-    """Label every node that has an edge with the smallest label in its component.
+    """Label every node that has an edge with the smallest rank in its component.
 
     ``edges`` holds one row per undirected edge: node keys ``node_a``/``node_b``
-    and their starting labels ``label_a``/``label_b`` (labels may repeat across
-    nodes; nodes are told apart by key).  Returns (node, label).
+    and their ranks ``label_a``/``label_b`` (ranks may repeat across nodes;
+    nodes are told apart by key, and equal ranks are ordered by key).  Returns
+    (node, label) where label is the smallest rank of the node's component.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -38,30 +45,38 @@ def connected_components(
         .distinct()
         .checkpoint(eager=True)
     )
+    nodes = edges.select(F.col(node_a).alias("node"), F.col(label_a).alias("rank")).unionByName(
+        edges.select(F.col(node_b).alias("node"), F.col(label_b).alias("rank"))
+    )
     labels = (
-        edges.select(F.col(node_a).alias("node"), F.col(label_a).alias("label"))
-        .unionByName(edges.select(F.col(node_b).alias("node"), F.col(label_b).alias("label")))
-        .groupBy("node")
-        .agg(F.min("label").alias("label"))
+        nodes.groupBy("node")
+        .agg(F.min("rank").alias("rank"))
+        .select("node", F.struct("rank", "node").alias("lab"))
         .checkpoint(eager=True)
     )
     for _ in range(max_rounds):
         offered = (
             both.join(labels.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
+            .agg(F.min("lab").alias("offer"))
+        )
+        spread = labels.join(offered, "node", "left").select(
+            "node", F.col("lab").alias("old"), F.least("lab", F.coalesce("offer", "lab")).alias("lab")
         )
-        updated = (
-            labels.join(offered, "node", "left")
+        targets = spread.select(F.col("node").alias("target"), F.col("lab").alias("target_lab"))
+        jumped = (
+            spread.join(targets, F.col("lab.node") == F.col("target"), "left")
             .select(
                 "node",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.col("offer") < F.col("label")).alias("__changed"),
+                F.least("lab", F.coalesce("target_lab", "lab")).alias("lab"),
+                "old",
             )
+            .withColumn("__changed", F.col("lab") != F.col("old"))
+            .drop("old")
             .checkpoint(eager=True)
         )
-        changed = updated.where(F.col("__changed")).count()
-        labels = updated.drop("__changed")
+        changed = jumped.where(F.col("__changed")).count()
+        labels = jumped.drop("__changed")
         if changed == 0:
-            return labels
+            return labels.select("node", F.col("lab.rank").alias("label"))
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")
