@@ -25,6 +25,7 @@ from starmart.session import ensure_checkpoint_dir, note_staged
 _BUCKET = "__sk_bucket"
 _POS = "__sk_pos"
 _OFFSET = "__sk_offset"
+_SALT = "__sk_salt"
 
 
 def staging_path(spark, purpose: str) -> str:
@@ -55,11 +56,16 @@ def _bucketed(df: DataFrame, order: Sequence[Column], num_buckets: int | None) -
     """
     spark = df.sparkSession
     part_id = F.spark_partition_id()
-    ranged = df.repartitionByRange(num_buckets, *order) if num_buckets else df.repartitionByRange(*order)
+    # The salt orders only rows equal in every ordering column; such rows are
+    # interchangeable, and the salt spreads a long run of them over buckets.
+    salted = df.withColumn(_SALT, F.rand(17))
+    order = list(order) + [F.col(_SALT)]
+    ranged = salted.repartitionByRange(num_buckets, *order) if num_buckets else salted.repartitionByRange(*order)
     tagged = (
         ranged.sortWithinPartitions(*order)
         .withColumn(_BUCKET, part_id)
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(part_id.cast("long"), 33))
+        .drop(_SALT)
     )
     path = staging_path(spark, "keys")
     tagged.write.parquet(path)

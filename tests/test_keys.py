@@ -92,3 +92,17 @@ def test_dense_rank_within_matches_window_with_a_hot_group(spark):
     w = Window.partitionBy("g").orderBy(F.col("v").desc())
     ref = sorted((r.g or "", r.v, r.rk) for r in df.select("g", "v", F.dense_rank().over(w).alias("rk")).collect())
     assert got == ref
+
+
+def test_identical_rows_spread_over_buckets(spark):
+    # Made-up table where one row is copied many times: the copies must not all share a bucket.
+    from starmart.operators import keys
+
+    rows = [("same", 1, 1.0)] * 3000 + [(f"k{i}", i, float(i)) for i in range(300)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    staged = keys._bucketed(df, [F.col("k").asc_nulls_first(), F.col("n").asc_nulls_first(), F.col("v").asc_nulls_first()], 8)
+    per_bucket = staged.where(F.col("k") == "same").groupBy(keys._BUCKET).count().collect()
+    assert len(per_bucket) > 1
+    keyed = surrogate_key(df, ["k"], "key", num_buckets=8)
+    assert sorted(r.key for r in keyed.collect()) == list(range(1, 3301))
+    assert sorted(tuple(r) for r in keyed.collect()) == _reference(df, ["k", "n", "v"], "key")
