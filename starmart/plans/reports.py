@@ -968,6 +968,78 @@ def order_status_funnel(silver_orders: DataFrame) -> DataFrame:
     )
 
 
+def seller_delivery_scorecard(silver_orders: DataFrame, silver_order_items: DataFrame) -> DataFrame:
+    """Per seller: delivered items and orders, mean delivery days and share of orders delivered late.
+
+    Ranks sellers by logistics rather than revenue.  An order counts once: its
+    delivery runs from the earliest purchase time to the earliest customer
+    delivery over its delivered clean rows, and it is late when that delivery's
+    calendar date is after the earliest estimate's.  Items are valid cleaned
+    items of such orders.  Both aggregations are two-stage (per seller and order,
+    then per seller), so a seller holding most items is combined map-side.
+    """
+    per_order = (
+        delivered_orders(silver_orders)
+        .groupBy("order_id")
+        .agg(
+            F.min("order_purchase_timestamp").alias("__ts"),
+            F.min("order_delivered_customer_date").alias("__delivered"),
+            F.min("order_estimated_delivery_date").alias("__estimate"),
+        )
+        .select(
+            "order_id",
+            delivery_days("__ts", "__delivered").alias("__days"),
+            (F.to_date("__delivered") > F.to_date("__estimate")).alias("__late"),
+        )
+    )
+    items = keep_valid(silver_order_items).select("order_id", "seller_id")
+    per_seller_order = (
+        items.join(per_order, "order_id")
+        .groupBy("seller_id", "order_id", "__days", "__late")
+        .agg(F.count(F.lit(1)).alias("__items"))
+    )
+    return per_seller_order.groupBy("seller_id").agg(
+        F.sum("__items").alias("delivered_items"),
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.avg("__days").alias("avg_delivery_days"),
+        F.avg(F.col("__late").cast("double")).alias("late_share"),
+    )
+
+
+def customer_state_basket_size(
+    silver_orders: DataFrame, silver_order_items: DataFrame, silver_customers: DataFrame
+) -> DataFrame:
+    """Per customer state and purchase month: clean orders, mean valid items and mean value per order.
+
+    An order belongs to the month of its earliest purchase time and to each
+    distinct state of its customers (no state when the customer is unknown).
+    Its items and value (price plus freight) are summed over valid cleaned
+    items; an order with none counts as 0 items and 0 value.
+    """
+    months = silver_orders.groupBy("order_id").agg(F.min("order_purchase_timestamp").alias("__ts"))
+    states = silver_customers.select("customer_id", "customer_state").distinct()
+    order_states = (
+        silver_orders.select("order_id", "customer_id")
+        .distinct()
+        .join(states, "customer_id", "left")
+        .select("order_id", "customer_state")
+        .distinct()
+    )
+    totals = (
+        keep_valid(silver_order_items)
+        .groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("__items"), F.sum(F.col("price") + F.col("freight_value")).alias("__value"))
+    )
+    rows = order_states.join(months, "order_id").join(totals, "order_id", "left")
+    return rows.groupBy(
+        "customer_state", F.year("__ts").alias("year"), F.month("__ts").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg(F.coalesce(F.col("__items"), F.lit(0))).alias("avg_items"),
+        F.avg(F.coalesce(F.col("__value"), F.lit(0.0))).alias("avg_value"),
+    )
+
+
 SHIPPING_LIMIT_COMPLIANCE_SQL = f"""
 WITH {SILVER_CTES},
 h AS (SELECT order_id, min(order_delivered_carrier_date) AS carrier FROM silver_orders GROUP BY order_id)
@@ -997,3 +1069,33 @@ SELECT CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, c
        count(*) FILTER (WHERE delivered) AS delivered
 FROM p GROUP BY 1, 2
 """
+SELLER_DELIVERY_SCORECARD_SQL = f"""
+WITH {SILVER_CTES},
+d AS (SELECT order_id, min(order_purchase_timestamp) AS ts, min(order_delivered_customer_date) AS delivered,
+             min(order_estimated_delivery_date) AS estimate
+      FROM silver_orders
+      WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+      GROUP BY order_id),
+so AS (SELECT i.seller_id, i.order_id, count(*) AS items,
+              any_value(CAST(date_diff('day', CAST(d.ts AS DATE), CAST(d.delivered AS DATE)) AS INTEGER)) AS days,
+              any_value(CAST(d.delivered AS DATE) > CAST(d.estimate AS DATE)) AS late
+       FROM silver_order_items i JOIN d ON i.order_id = d.order_id
+       WHERE i.flag_valid = 'valid'
+       GROUP BY i.seller_id, i.order_id)
+SELECT seller_id, sum(items) AS delivered_items, count(*) AS delivered_orders, avg(days) AS avg_delivery_days,
+       avg(CASE WHEN late THEN 1.0 ELSE 0.0 END) AS late_share
+FROM so GROUP BY seller_id
+"""
+CUSTOMER_STATE_BASKET_SIZE_SQL = f"""
+WITH {SILVER_CTES},
+m AS (SELECT order_id, min(order_purchase_timestamp) AS ts FROM silver_orders GROUP BY order_id),
+os AS (SELECT DISTINCT o.order_id, c.customer_state
+       FROM (SELECT DISTINCT order_id, customer_id FROM silver_orders) o
+       LEFT JOIN (SELECT DISTINCT customer_id, customer_state FROM silver_customers) c ON o.customer_id = c.customer_id),
+t AS (SELECT order_id, count(*) AS items, sum(price + freight_value) AS value
+      FROM silver_order_items WHERE flag_valid = 'valid' GROUP BY order_id)
+SELECT os.customer_state, CAST(year(m.ts) AS INTEGER) AS year, CAST(month(m.ts) AS INTEGER) AS month,
+       count(*) AS orders, avg(coalesce(t.items, 0)) AS avg_items, avg(coalesce(t.value, 0.0)) AS avg_value
+FROM os JOIN m ON os.order_id = m.order_id LEFT JOIN t ON os.order_id = t.order_id
+GROUP BY 1, 2, 3
+"""

@@ -442,3 +442,15 @@ def review_response_time(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def order_status_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.order_status_funnel(_star(spark, raw_dir).silver_orders)
+
+
+def seller_delivery_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per seller: delivered items and orders, mean delivery days and late share."""
+    s = _star(spark, raw_dir)
+    return reports.seller_delivery_scorecard(s.silver_orders, s.silver_order_items)
+
+
+def customer_state_basket_size(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per customer state and purchase month: clean orders, mean items and mean value per order."""
+    s = _star(spark, raw_dir)
+    return reports.customer_state_basket_size(s.silver_orders, s.silver_order_items, s.silver_customers)

@@ -87,6 +87,8 @@ CASES = {
     "shipping_limit_compliance": (q.shipping_limit_compliance, reports.SHIPPING_LIMIT_COMPLIANCE_SQL),
     "review_response_time": (q.review_response_time, reports.REVIEW_RESPONSE_TIME_SQL),
     "order_status_funnel": (q.order_status_funnel, reports.ORDER_STATUS_FUNNEL_SQL),
+    "seller_delivery_scorecard": (q.seller_delivery_scorecard, reports.SELLER_DELIVERY_SCORECARD_SQL),
+    "customer_state_basket_size": (q.customer_state_basket_size, reports.CUSTOMER_STATE_BASKET_SIZE_SQL),
 }
 
 
