@@ -48,3 +48,21 @@ def join_on_date(df: DataFrame, dim_date: DataFrame, ts: str) -> DataFrame:
     """Look up ``date_key`` for the calendar date of timestamp column ``ts``."""
     side = dim_date.select(F.col("full_date").alias("__d"), "date_key")
     return df.join(side, F.to_date(F.col(ts)) == F.col("__d"), "left").drop("__d")
+
+
+def join_left_fanout(df: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """``df`` left-joined to its 1:N ``children`` on ``key``: one row per match, or one NULL-padded row.
+
+    Written as an inner join plus the rows of ``df`` whose key has no child.
+    A left outer join cannot split its right side, so one key holding a large
+    share of ``children`` would be joined in a single task; an inner join lets
+    adaptive execution split that key on either side.  The unmatched rows come
+    from an anti join against the children's distinct keys, which are reduced
+    map-side before they are shuffled.  Both branches partition ``df`` on
+    ``key`` the same way, so its shuffle is computed once and reused.
+    """
+    matched = df.join(children, key, "inner")
+    child_keys = children.select(key).where(F.col(key).isNotNull()).distinct()
+    padding = [F.lit(None).cast(f.dataType).alias(f.name) for f in children.schema.fields if f.name != key]
+    unmatched = df.join(child_keys, key, "left_anti").select("*", *padding)
+    return matched.unionByName(unmatched)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.functions.scalar import date_key, delivery_days, fill_default, line_total
 from starmart.operators.aggregates import order_invalid_payment, order_totals
 from starmart.operators.cleaning import keep_valid
-from starmart.operators.joins import lookup_key
+from starmart.operators.joins import join_left_fanout, lookup_key
 from starmart.operators.keys import surrogate_key
 from starmart.plans.dimensions import DIMENSION_CTES
 
@@ -89,7 +89,7 @@ def fact_order(
     orders = lookup_key(orders, dim_order_status, "order_status", "order_status_key")
     reviews = silver_reviews.select("order_id", "review_score")
     rows = (
-        orders.join(reviews, "order_id", "left")
+        join_left_fanout(orders, reviews, "order_id")
         .join(order_totals(silver_order_items), "order_id", "left")
         .join(order_invalid_payment(silver_payments), "order_id", "left")
     )
