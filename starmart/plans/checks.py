@@ -3,8 +3,9 @@
 Declared checks (not-null, unique, relationships) cover the silver and gold
 tables; rule checks cover required keys, negative measures and the agreement
 of order totals with their items.  ``quality_report`` counts failures for all
-69 checks in one job: not-null counts for a table share one aggregation, and
-each uniqueness or relationship check is one partial-then-final aggregation.
+69 checks in one job: not-null counts for a table share one aggregation, all
+uniqueness checks share one partial-then-final aggregation, and all relationship
+checks share one anti join.
 """
 
 from __future__ import annotations
@@ -13,10 +14,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starmart.operators.aggregates import item_totals_by_order
 from starmart.operators.quality import (
-    check_relationships,
     check_unique,
     negative_rule_rows,
     null_rule_rows,
@@ -125,15 +126,9 @@ def check_natural_keys_unique(star: StarSchema) -> DataFrame:
 
 def check_fact_relationships(star: StarSchema) -> DataFrame:
     """Per fact key, how many non-NULL keys are missing from their dimension (ten rows)."""
-    parts = []
-    for fact, col, dim in RELATIONSHIP_CHECKS:
-        bad = check_relationships(star.gold(fact).select(col), col, star.gold(dim), col)
-        parts.append(
-            bad.agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(fact).alias("fact_table"), F.lit(col).alias("key_column"), "failures"
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    return relationship_failures(star).select(
+        F.col("table_name").alias("fact_table"), "key_column", F.col("failures").cast("long").alias("failures")
+    )
 
 
 def check_order_keys(star: StarSchema) -> DataFrame:
@@ -173,6 +168,66 @@ def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("failures"))
 
 
+def _with_all_checks(star: StarSchema, names: list[tuple], columns: str, failures: DataFrame) -> DataFrame:
+    """Attach failure counts to the full list of check names; a check with no failing row gets 0."""
+    spark = star.silver("silver_orders").sparkSession
+    listed = spark.createDataFrame(names, columns)
+    # At most one row per check on each side, so this join is tiny whatever the data size.
+    return listed.join(failures, "check_name", "left").withColumn(
+        "failures", F.coalesce(F.col("failures"), F.lit(0)).cast("long")
+    )
+
+
+def unique_failures(star: StarSchema) -> DataFrame:
+    """(check_name, table_name, failures) of every uniqueness check, from one shuffle.
+
+    Each checked column contributes (check, value) rows to one union; rows are
+    counted per (check, value), partially before the shuffle, and the repeated
+    values counted per check.  Values are compared as text, which keeps string
+    and integer keys exactly as distinct as in their own type.
+    """
+    branches = [
+        _table(star, table)
+        .where(F.col(c).isNotNull())
+        .select(F.lit(f"unique_{table}_{c}").alias("check_name"), F.col(c).cast("string").alias("value"))
+        for table, cols in UNIQUE_CHECKS.items()
+        for c in cols
+    ]
+    per_value = reduce(DataFrame.unionByName, branches).groupBy("check_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    failures = per_value.groupBy("check_name").agg(F.count_if(F.col("n") > 1).alias("failures"))
+    names = [(f"unique_{table}_{c}", table) for table, cols in UNIQUE_CHECKS.items() for c in cols]
+    return _with_all_checks(star, names, "check_name string, table_name string", failures)
+
+
+def relationship_failures(star: StarSchema) -> DataFrame:
+    """(check_name, table_name, key_column, failures) of every relationship check, from one anti join.
+
+    Fact keys and dimension keys of all ten checks are tagged with their check
+    and meet in a single anti join on (check, key), so the facts are shuffled
+    once instead of once per check.  Surrogate keys are compared as integers.
+    """
+    integral = all(
+        isinstance(star.gold(t).schema[col].dataType, IntegralType)
+        for fact, col, dim in RELATIONSHIP_CHECKS
+        for t in (fact, dim)
+    )
+    key_type = "long" if integral else "string"
+
+    def tagged(table: str, col: str, name: str) -> DataFrame:
+        return star.gold(table).select(F.lit(name).alias("check_name"), F.col(col).cast(key_type).alias("key"))
+
+    names = [(f"relationships_{fact}_{col}_{dim}", fact, col) for fact, col, dim in RELATIONSHIP_CHECKS]
+    children = reduce(
+        DataFrame.unionByName, [tagged(fact, col, n) for (n, _, _), (fact, col, _) in zip(names, RELATIONSHIP_CHECKS)]
+    ).where(F.col("key").isNotNull())
+    parents = reduce(
+        DataFrame.unionByName, [tagged(dim, col, n) for (n, _, _), (_, col, dim) in zip(names, RELATIONSHIP_CHECKS)]
+    )
+    orphans = children.join(parents, ["check_name", "key"], "left_anti")
+    failures = orphans.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))
+    return _with_all_checks(star, names, "check_name string, table_name string, key_column string", failures)
+
+
 def quality_report(star: StarSchema) -> DataFrame:
     """All 69 checks: check_name, table_name, kind, failures and passed."""
     parts: list[DataFrame] = []
@@ -196,12 +251,10 @@ def quality_report(star: StarSchema) -> DataFrame:
                 F.col("failures").cast("long").alias("failures"),
             )
         )
-    for table, cols in UNIQUE_CHECKS.items():
-        for c in cols:
-            add(_count(check_unique(_table(star, table), c)), f"unique_{table}_{c}", table, "unique")
-    for fact, col, dim in RELATIONSHIP_CHECKS:
-        bad = check_relationships(star.gold(fact).select(col), col, star.gold(dim), col)
-        add(_count(bad), f"relationships_{fact}_{col}_{dim}", fact, "relationships")
+    parts.append(unique_failures(star).select("check_name", "table_name", F.lit("unique").alias("kind"), "failures"))
+    parts.append(
+        relationship_failures(star).select("check_name", "table_name", F.lit("relationships").alias("kind"), "failures")
+    )
     add(_count(check_order_keys(star)), "silver_keys_not_null", "silver_orders", "rule")
     add(_count(check_item_keys(star)), "silver_order_items_keys_not_null", "silver_order_items", "rule")
     add(_count(check_remaining_keys(star)), "silver_remaining_keys_not_null", "silver", "rule")

@@ -90,3 +90,37 @@ def test_null_rule_rows_emit_one_row_per_gap(spark):
     df = spark.createDataFrame([("x", None, None), (None, "y", None), ("z", "w", "v")], "order_id string, a string, b string")
     got = sorted((r.source_table, r.order_id or "", r.issue) for r in null_rule_rows(df, "t", ["order_id", "a", "b"]).collect())
     assert got == [("t", "", "b is null"), ("t", "", "order_id is null"), ("t", "x", "a is null"), ("t", "x", "b is null")]
+
+
+def test_fused_report_checks_equal_one_check_at_a_time(star):
+    from starmart.operators.quality import check_unique
+
+    # Plant faults: drop every tenth product and date from their dimensions, and
+    # repeat some customers and sellers, so both kinds of check have failures.
+    gold = {n: star.gold(n) for n in ("dim_customer", "dim_seller", "dim_product", "dim_date", "dim_order_status",
+                                      "dim_payment_type", "fact_order", "fact_order_item", "fact_order_payment")}
+    gold["dim_product"] = gold["dim_product"].where(F.col("product_key") % 10 != 0)
+    gold["dim_date"] = gold["dim_date"].where(F.col("date_key") % 10 != 0)
+    gold["dim_customer"] = gold["dim_customer"].unionByName(gold["dim_customer"].where(F.col("customer_key") % 7 == 0))
+    gold["dim_seller"] = gold["dim_seller"].unionByName(gold["dim_seller"].where(F.col("seller_key") < 4))
+    silver = {SILVER_NAME[t]: star.silver(SILVER_NAME[t]) for t in RAW_TABLES}
+    faulty = StarSchema(silver=silver, gold=gold)
+
+    def table(name):
+        return faulty.silver(name) if name.startswith("silver_") else faulty.gold(name)
+
+    unique = {r.check_name: r.failures for r in checks.unique_failures(faulty).collect()}
+    want_unique = {
+        f"unique_{t}_{c}": check_unique(table(t), c).count() for t, cols in checks.UNIQUE_CHECKS.items() for c in cols
+    }
+    assert unique == want_unique
+    assert unique["unique_dim_customer_customer_id"] > 0 and unique["unique_dim_seller_seller_key"] == 3
+
+    rel = {r.check_name: r.failures for r in checks.relationship_failures(faulty).collect()}
+    want_rel = {
+        f"relationships_{f}_{c}_{d}": check_relationships(faulty.gold(f), c, faulty.gold(d), c).count()
+        for f, c, d in checks.RELATIONSHIP_CHECKS
+    }
+    assert rel == want_rel
+    assert rel["relationships_fact_order_item_product_key_dim_product"] > 0
+    assert rel["relationships_fact_order_date_key_dim_date"] > 0
