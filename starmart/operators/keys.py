@@ -7,8 +7,10 @@ inside each bucket, and the position inside the bucket is read off
 ``monotonically_increasing_id``.  The bucketed rows are staged as Parquet in the
 session's reliable checkpoint folder before counting: range bounds come from a
 sample, so re-evaluating the plan could bucket rows differently, and the staged
-copy also survives executor loss and serves later reads column-pruned.  Per-bucket counts (one row per bucket)
-give running offsets, which are broadcast back; the key is offset + position.
+copy also survives executor loss and serves later reads column-pruned.  Per-bucket counts (one row per
+bucket, so bounded by the partition count, not the data) give running offsets, which are folded into the
+plan as a constant array indexed by bucket; the key is offset + position, and every later read of the
+keyed table is a plain scan and projection.
 """
 
 from __future__ import annotations
@@ -24,7 +26,6 @@ from starmart.session import ensure_checkpoint_dir, note_staged
 
 _BUCKET = "__sk_bucket"
 _POS = "__sk_pos"
-_OFFSET = "__sk_offset"
 _SALT = "__sk_salt"
 
 
@@ -72,15 +73,45 @@ def _bucketed(df: DataFrame, order: Sequence[Column], num_buckets: int | None) -
     return spark.read.schema(tagged.schema).parquet(path)
 
 
-def _bucket_offsets(staged: DataFrame, value: str | None = None) -> DataFrame:
-    """Per bucket: rows (and ``value`` totals) of all earlier buckets; one row per bucket."""
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+def _constant_array(values: list, element_type: str) -> Column:
+    """A constant array column; one string literal that Catalyst folds once, however many values."""
+    return F.split(F.lit(",".join(values)), ",").cast(f"array<{element_type}>")
+
+
+def _bucket_offsets(staged: DataFrame, value: str | None = None) -> tuple[Column, Column | None]:
+    """Rows (and ``value`` totals) of all earlier buckets, as columns looked up by the row's bucket.
+
+    One row per bucket comes back to the driver, bounded by the number of
+    range partitions; the running sums are fixed into the plan as constants.
+    """
     aggs = [F.count(F.lit(1)).alias("__n")]
-    outs = [F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET)]
+    value_type = None
     if value is not None:
-        aggs.append(F.sum(value).alias("__v"))
-        outs.append(F.coalesce(F.sum("__v").over(before), F.lit(0)).alias("__sk_value_offset"))
-    return staged.groupBy(_BUCKET).agg(*aggs).select(_BUCKET, *outs)
+        total = F.sum(value)
+        value_type = staged.select(total).schema[0].dataType.simpleString()
+        aggs.append(total.alias("__v"))
+    per_bucket = staged.groupBy(_BUCKET).agg(*aggs).collect()
+    size = max((r[_BUCKET] for r in per_bucket), default=-1) + 1
+    counts, sums = [0] * size, [0] * size
+    for r in per_bucket:
+        counts[r[_BUCKET]] = r["__n"]
+        if value is not None and r["__v"] is not None:
+            sums[r[_BUCKET]] = r["__v"]
+    row_offsets, value_offsets, rows_before, value_before = [], [], 0, 0
+    for n, v in zip(counts, sums):
+        row_offsets.append(str(rows_before))
+        value_offsets.append(repr(value_before) if isinstance(value_before, float) else str(value_before))
+        rows_before += n
+        value_before += v
+    if size == 0:
+        # No rows to number: the offsets are never read.
+        zero = F.lit(0).cast("bigint")
+        return zero, (None if value is None else zero.cast(value_type))
+    index = F.col(_BUCKET) + 1
+    rows_col = F.element_at(_constant_array(row_offsets, "bigint"), index)
+    if value is None:
+        return rows_col, None
+    return rows_col, F.element_at(_constant_array(value_offsets, value_type), index)
 
 
 def surrogate_key(
@@ -100,9 +131,8 @@ def surrogate_key(
     output = list(output if output is not None else df.columns)
     order_cols = list(order_by) + [c for c in output if c not in order_by]
     staged = _bucketed(df.select(*dict.fromkeys(order_cols + output)), nulls_first(order_cols), num_buckets)
-    # One row per bucket, so the broadcast side is bounded by the bucket count.
-    keyed = staged.join(F.broadcast(_bucket_offsets(staged)), _BUCKET)
-    return keyed.select((F.col(_OFFSET) + F.col(_POS) + 1).cast("long").alias(key), *output)
+    offset, _ = _bucket_offsets(staged)
+    return staged.select((offset + F.col(_POS) + 1).cast("long").alias(key), *output)
 
 
 def ordered_running_total(
@@ -118,17 +148,16 @@ def ordered_running_total(
 
     ``order`` must be a total order (end it with a unique column) for the result
     to be deterministic.  Works like :func:`surrogate_key`: bucket totals become
-    broadcast offsets, and the running sum inside a bucket is a window over one
+    constant offsets, and the running sum inside a bucket is a window over one
     bucket, so no task sees more than its range of the data.
     """
     staged = _bucketed(df, list(order), num_buckets)
-    offsets = _bucket_offsets(staged, value)
+    offset, value_offset = _bucket_offsets(staged, value)
     inside = Window.partitionBy(_BUCKET).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
-    keyed = staged.join(F.broadcast(offsets), _BUCKET)
-    return keyed.select(
+    return staged.select(
         *df.columns,
-        (F.col(_OFFSET) + F.col(_POS) + 1).cast("long").alias(position),
-        (F.col("__sk_value_offset") + F.sum(value).over(inside)).alias(running),
+        (offset + F.col(_POS) + 1).cast("long").alias(position),
+        (value_offset + F.sum(value).over(inside)).alias(running),
     )
 
 
