@@ -48,6 +48,20 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _salted(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Append a salt that orders rows equal in every ordering column.
+
+    Such rows are interchangeable, and the salt spreads a long run of them over
+    buckets.  It is the row's position after a local sort on the ordering
+    columns, so it depends only on which rows an input partition holds, not on
+    the order they arrive in: a map task run again after an executor is lost
+    gives every row the same salt and sends the same rows to each bucket.  (A
+    random salt would let a rerun split a run of equal rows differently from the
+    range bounds already fixed, duplicating or losing copies.)
+    """
+    return df.sortWithinPartitions(*order).withColumn(_SALT, F.monotonically_increasing_id())
+
+
 def _bucketed(df: DataFrame, order: Sequence[Column], num_buckets: int | None) -> DataFrame:
     """Range-partition on ``order``, sort each bucket, tag bucket and position, and stage as Parquet.
 
@@ -57,9 +71,7 @@ def _bucketed(df: DataFrame, order: Sequence[Column], num_buckets: int | None) -
     """
     spark = df.sparkSession
     part_id = F.spark_partition_id()
-    # The salt orders only rows equal in every ordering column; such rows are
-    # interchangeable, and the salt spreads a long run of them over buckets.
-    salted = df.withColumn(_SALT, F.rand(17))
+    salted = _salted(df, order)
     order = list(order) + [F.col(_SALT)]
     ranged = salted.repartitionByRange(num_buckets, *order) if num_buckets else salted.repartitionByRange(*order)
     tagged = (

@@ -106,3 +106,29 @@ def test_identical_rows_spread_over_buckets(spark):
     keyed = surrogate_key(df, ["k"], "key", num_buckets=8)
     assert sorted(r.key for r in keyed.collect()) == list(range(1, 3301))
     assert sorted(tuple(r) for r in keyed.collect()) == _reference(df, ["k", "n", "v"], "key")
+
+
+
+def test_salt_does_not_depend_on_row_order_inside_input_partitions(spark):
+    # A task run again after an executor is lost may read its shuffle input in
+    # another order; each row must get the same salt, or a rerun would split a
+    # run of equal rows differently from the range bounds already chosen.
+    # Made-up rows: copies of one row mixed with distinct rows, in 8 input
+    # slices, once in order and once shuffled inside each slice.
+    import random
+    from collections import Counter
+
+    from starmart.operators import keys
+
+    chunks = [[("same", 1, 1.0)] * 30 + [(f"k{p}_{i}", i, float(i)) for i in range(10)] for p in range(8)]
+    shuffled = [random.Random(p).sample(chunk, len(chunk)) for p, chunk in enumerate(chunks)]
+    order = [F.col("k").asc_nulls_first(), F.col("n").asc_nulls_first(), F.col("v").asc_nulls_first()]
+
+    def salted_rows(slices):
+        rows = [row for chunk in slices for row in chunk]
+        df = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(slices)), SCHEMA)
+        return Counter(tuple(r) for r in keys._salted(df, order).collect())
+
+    first = salted_rows(chunks)
+    assert len({salt for k, _, _, salt in first if k == "same"}) == 240
+    assert salted_rows(shuffled) == first
