@@ -598,7 +598,9 @@ def review_word_counts(silver_reviews: DataFrame) -> DataFrame:
     """Occurrences and reviews per word of the comment messages.
 
     A word is a maximal run of Unicode letters, lower-cased; the split and the
-    counting stay in Spark's built-in string functions.
+    counting stay in Spark's built-in string functions.  Reviews are told apart
+    by a row id taken straight off the scan, whose row order is fixed, so a task
+    run again numbers the same rows the same way.
     """
     msgs = silver_reviews.where(F.col("review_comment_message").isNotNull()).select(
         F.monotonically_increasing_id().alias("__row"), F.lower("review_comment_message").alias("__m")
