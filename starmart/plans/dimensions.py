@@ -98,7 +98,8 @@ def dim_order_status(silver_orders: DataFrame) -> DataFrame:
     """Distinct status texts of clean orders, keyed in code-point order.
 
     The distinct step runs partial aggregation on every task, so only a handful
-    of status texts reach the single ordered numbering.
+    of status texts reach the single ordered numbering (the count is checked; an
+    unexpectedly long list is numbered in parallel instead).
     """
     statuses = silver_orders.where(F.col("order_status").isNotNull()).select("order_status").distinct()
     return small_surrogate_key(statuses, ["order_status"], "order_status_key")

@@ -59,9 +59,11 @@ def test_surrogate_key_can_order_on_a_dropped_column(spark):
     assert sorted(tuple(r) for r in keyed.collect()) == sorted(ref)
 
 
-def test_small_surrogate_key(spark):
+@pytest.mark.parametrize("max_rows", [100_000, 3])
+def test_small_surrogate_key(spark, max_rows):
+    # With max_rows=3 the nine rows are over the bound and take the distributed path.
     df = spark.createDataFrame(ROWS, SCHEMA)
-    got = sorted(tuple(r) for r in small_surrogate_key(df, ["k"], "key").collect())
+    got = sorted(tuple(r) for r in small_surrogate_key(df, ["k"], "key", max_rows=max_rows).collect())
     assert got == _reference(df, ["k", "n", "v"], "key")
 
 
