@@ -331,7 +331,9 @@ def gold_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _stream_location(spark: SparkSession, name: str, raw_dir: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(raw_dir).encode()).hexdigest()[:12]
+    # One stream state per input folder; URIs are kept as given, local paths made absolute.
+    source = raw_dir.rstrip("/") if "://" in raw_dir else os.path.abspath(raw_dir)
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{warehouse_location(spark)}/streams/{name}/{tag}"
 
 
