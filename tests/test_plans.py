@@ -37,3 +37,27 @@ def test_silver_filters_and_pruning_reach_the_parquet_scan(spark):
 def test_top_products_keep_only_the_top_rows_per_task(spark):
     plan = _plan(q.top_products_per_category(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_keyed_tables_read_as_plain_scans(spark):
+    # Key offsets are constants in the plan: reading a dimension needs no join, shuffle or broadcast.
+    plan = _plan(q.dim_customer(spark, data_dir("sf0.001")))
+    for op in ("Exchange", "Join", "BroadcastExchange"):
+        assert op not in plan, op
+
+
+def test_fanout_join_is_inner_plus_anti_without_outer_join(spark):
+    from starmart.operators.joins import join_left_fanout
+
+    s_orders = q.silver_orders(spark, data_dir("sf0.001")).select("order_id", "customer_id")
+    reviews = q.silver_reviews(spark, data_dir("sf0.001")).select("order_id", "review_score")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(join_left_fanout(s_orders, reviews, "order_id"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin [order_id" in plan and "Inner" in plan and "LeftAnti" in plan
+    assert "LeftOuter" not in plan
+    # The anti join's review keys are reduced before their shuffle.
+    assert plan.count("HashAggregate") >= 2
