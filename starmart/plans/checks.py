@@ -169,42 +169,49 @@ def _count(df: DataFrame) -> DataFrame:
 
 
 def _with_all_checks(star: StarSchema, names: list[tuple], columns: str, failures: DataFrame) -> DataFrame:
-    """Attach failure counts to the full list of check names; a check with no failing row gets 0."""
+    """Name the failure counts per check id and list every check; one with no failing row gets 0.
+
+    ``names`` holds one tuple per check, in check-id order (ids count from 0).
+    """
     spark = star.silver("silver_orders").sparkSession
-    listed = spark.createDataFrame(names, columns)
+    listed = spark.createDataFrame([(i, *row) for i, row in enumerate(names)], "__check int, " + columns)
     # At most one row per check on each side, so this join is tiny whatever the data size.
-    return listed.join(failures, "check_name", "left").withColumn(
-        "failures", F.coalesce(F.col("failures"), F.lit(0)).cast("long")
+    return (
+        listed.join(failures, "__check", "left")
+        .withColumn("failures", F.coalesce(F.col("failures"), F.lit(0)).cast("long"))
+        .drop("__check")
     )
 
 
 def unique_failures(star: StarSchema) -> DataFrame:
     """(check_name, table_name, failures) of every uniqueness check, from one shuffle.
 
-    Each checked column contributes (check, value) rows to one union; rows are
-    counted per (check, value), partially before the shuffle, and the repeated
-    values counted per check.  Values are compared as text, which keeps string
-    and integer keys exactly as distinct as in their own type.
+    Each checked column contributes (check id, value) rows to one union; rows
+    are counted per (check, value), partially before the shuffle, and the
+    repeated values counted per check.  The check travels as a small integer and
+    is named only on the final counts.  Values are compared as text, which keeps
+    string and integer keys exactly as distinct as in their own type.
     """
+    checked = [(table, c) for table, cols in UNIQUE_CHECKS.items() for c in cols]
     branches = [
         _table(star, table)
         .where(F.col(c).isNotNull())
-        .select(F.lit(f"unique_{table}_{c}").alias("check_name"), F.col(c).cast("string").alias("value"))
-        for table, cols in UNIQUE_CHECKS.items()
-        for c in cols
+        .select(F.lit(i).alias("__check"), F.col(c).cast("string").alias("value"))
+        for i, (table, c) in enumerate(checked)
     ]
-    per_value = reduce(DataFrame.unionByName, branches).groupBy("check_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    failures = per_value.groupBy("check_name").agg(F.count_if(F.col("n") > 1).alias("failures"))
-    names = [(f"unique_{table}_{c}", table) for table, cols in UNIQUE_CHECKS.items() for c in cols]
+    per_value = reduce(DataFrame.unionByName, branches).groupBy("__check", "value").agg(F.count(F.lit(1)).alias("n"))
+    failures = per_value.groupBy("__check").agg(F.count_if(F.col("n") > 1).alias("failures"))
+    names = [(f"unique_{table}_{c}", table) for table, c in checked]
     return _with_all_checks(star, names, "check_name string, table_name string", failures)
 
 
 def relationship_failures(star: StarSchema) -> DataFrame:
     """(check_name, table_name, key_column, failures) of every relationship check, from one anti join.
 
-    Fact keys and dimension keys of all ten checks are tagged with their check
-    and meet in a single anti join on (check, key), so the facts are shuffled
-    once instead of once per check.  Surrogate keys are compared as integers.
+    Fact keys and dimension keys of all ten checks are tagged with a small
+    integer check id and meet in a single anti join on (check, key), so the
+    facts are shuffled once instead of once per check.  Surrogate keys are
+    compared as integers.
     """
     integral = all(
         isinstance(star.gold(t).schema[col].dataType, IntegralType)
@@ -213,18 +220,16 @@ def relationship_failures(star: StarSchema) -> DataFrame:
     )
     key_type = "long" if integral else "string"
 
-    def tagged(table: str, col: str, name: str) -> DataFrame:
-        return star.gold(table).select(F.lit(name).alias("check_name"), F.col(col).cast(key_type).alias("key"))
+    def tagged(table: str, col: str, check: int) -> DataFrame:
+        return star.gold(table).select(F.lit(check).alias("__check"), F.col(col).cast(key_type).alias("key"))
 
-    names = [(f"relationships_{fact}_{col}_{dim}", fact, col) for fact, col, dim in RELATIONSHIP_CHECKS]
     children = reduce(
-        DataFrame.unionByName, [tagged(fact, col, n) for (n, _, _), (fact, col, _) in zip(names, RELATIONSHIP_CHECKS)]
+        DataFrame.unionByName, [tagged(fact, col, i) for i, (fact, col, _) in enumerate(RELATIONSHIP_CHECKS)]
     ).where(F.col("key").isNotNull())
-    parents = reduce(
-        DataFrame.unionByName, [tagged(dim, col, n) for (n, _, _), (_, col, dim) in zip(names, RELATIONSHIP_CHECKS)]
-    )
-    orphans = children.join(parents, ["check_name", "key"], "left_anti")
-    failures = orphans.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))
+    parents = reduce(DataFrame.unionByName, [tagged(dim, col, i) for i, (_, col, dim) in enumerate(RELATIONSHIP_CHECKS)])
+    orphans = children.join(parents, ["__check", "key"], "left_anti")
+    failures = orphans.groupBy("__check").agg(F.count(F.lit(1)).alias("failures"))
+    names = [(f"relationships_{fact}_{col}_{dim}", fact, col) for fact, col, dim in RELATIONSHIP_CHECKS]
     return _with_all_checks(star, names, "check_name string, table_name string, key_column string", failures)
 
 
