@@ -7,7 +7,7 @@ partial row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.scalar import delivery_days, haversine_km, weekday_name
@@ -379,6 +379,39 @@ def revenue_by_category(fact_order_item: DataFrame, dim_product: DataFrame) -> D
     ).withColumn("share", F.when(total != 0, F.col("revenue") / total))
 
 
+def product_dimension_freight(fact_order_item: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Per English category: items, freight, and freight per kilogram and per litre of package.
+
+    Untranslated or unknown products form one NULL group.  Freight per kilogram
+    divides the freight of items whose product weight is positive by their total
+    weight; freight per litre does the same with package volume (length x height
+    x width in cm, / 1000).  An item of unknown size counts in items and freight
+    only; a ratio is NULL when no item of the category has that size.
+    """
+    sizes = dim_product.select(
+        "product_key",
+        "product_category_name_english",
+        (F.col("product_weight_g").cast("double") / 1000.0).alias("__kg"),
+        (
+            F.col("product_length_cm").cast("double")
+            * F.col("product_height_cm").cast("double")
+            * F.col("product_width_cm").cast("double")
+            / 1000.0
+        ).alias("__litres"),
+    )
+    rows = fact_order_item.select("product_key", "freight_value").join(sizes, "product_key", "left")
+
+    def per_unit(size: str) -> Column:
+        known = F.col(size) > 0
+        return F.sum(F.when(known, F.col("freight_value"))) / F.sum(F.when(known, F.col(size)))
+
+    return rows.groupBy("product_category_name_english").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.coalesce(F.sum("freight_value"), F.lit(0.0)).alias("freight"),
+        per_unit("__kg").alias("freight_per_kg"),
+        per_unit("__litres").alias("freight_per_litre"),
+    )
+
 def seller_scorecard(fact_order_item: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """Per seller: orders, items, revenue, freight and mean item price.
 
@@ -1101,3 +1134,15 @@ SELECT os.customer_state, CAST(year(m.ts) AS INTEGER) AS year, CAST(month(m.ts)
 FROM os JOIN m ON os.order_id = m.order_id LEFT JOIN t ON os.order_id = t.order_id
 GROUP BY 1, 2, 3
 """
+PRODUCT_DIMENSION_FREIGHT_SQL = f"""
+WITH {STAR_CTES},
+r AS (SELECT p.product_category_name_english AS c, f.freight_value AS fr,
+             CAST(p.product_weight_g AS DOUBLE) / 1000.0 AS kg,
+             CAST(p.product_length_cm AS DOUBLE) * CAST(p.product_height_cm AS DOUBLE)
+               * CAST(p.product_width_cm AS DOUBLE) / 1000.0 AS l
+      FROM fact_order_item f LEFT JOIN dim_product p ON f.product_key = p.product_key)
+SELECT c AS product_category_name_english, count(*) AS items, coalesce(sum(fr), 0.0) AS freight,
+       sum(CASE WHEN kg > 0 THEN fr END) / sum(CASE WHEN kg > 0 THEN kg END) AS freight_per_kg,
+       sum(CASE WHEN l > 0 THEN fr END) / sum(CASE WHEN l > 0 THEN l END) AS freight_per_litre
+FROM r GROUP BY 1
+"""

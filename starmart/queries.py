@@ -456,3 +456,9 @@ def customer_state_basket_size(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per customer state and purchase month: clean orders, mean items and mean value per order."""
     s = _star(spark, raw_dir)
     return reports.customer_state_basket_size(s.silver_orders, s.silver_order_items, s.silver_customers)
+
+
+def product_dimension_freight(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per English category: items, freight, and freight per kilogram and per litre of package."""
+    s = _star(spark, raw_dir)
+    return reports.product_dimension_freight(s.fact_order_item, s.dim_product)

@@ -89,6 +89,7 @@ CASES = {
     "order_status_funnel": (q.order_status_funnel, reports.ORDER_STATUS_FUNNEL_SQL),
     "seller_delivery_scorecard": (q.seller_delivery_scorecard, reports.SELLER_DELIVERY_SCORECARD_SQL),
     "customer_state_basket_size": (q.customer_state_basket_size, reports.CUSTOMER_STATE_BASKET_SIZE_SQL),
+    "product_dimension_freight": (q.product_dimension_freight, reports.PRODUCT_DIMENSION_FREIGHT_SQL),
 }
 
 
