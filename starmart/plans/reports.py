@@ -1075,6 +1075,28 @@ def customer_state_basket_size(
     )
 
 
+def seller_response_to_low_scores(
+    silver_orders: DataFrame, silver_order_items: DataFrame, silver_reviews: DataFrame
+) -> DataFrame:
+    """Per seller: low-score reviews (score 1 or 2) of its clean orders, how many were answered, mean hours to answer.
+
+    A review counts once for every seller with a valid item in the reviewed
+    order.  Order-seller pairs are made distinct before the join, and the join
+    is an inner one, so an order holding many reviews can be split by adaptive
+    execution; the per-seller counts are partial aggregates.
+    """
+    clean = silver_orders.select("order_id")
+    sellers = (
+        keep_valid(silver_order_items).select("order_id", "seller_id").distinct().join(clean, "order_id", "left_semi")
+    )
+    hours = F.timestamp_diff("MICROSECOND", F.col("review_creation_date"), F.col("review_answer_timestamp")) / 3.6e9
+    low = silver_reviews.where(F.col("review_score").isin(1, 2)).select("order_id", hours.alias("__hours"))
+    return low.join(sellers, "order_id").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("low_score_reviews"),
+        F.count("__hours").alias("answered"),
+        F.avg("__hours").alias("avg_answer_hours"),
+    )
+
 SHIPPING_LIMIT_COMPLIANCE_SQL = f"""
 WITH {SILVER_CTES},
 h AS (SELECT order_id, min(order_delivered_carrier_date) AS carrier FROM silver_orders GROUP BY order_id)
@@ -1146,3 +1168,13 @@ SELECT c AS product_category_name_english, count(*) AS items, coalesce(sum(fr),
        sum(CASE WHEN l > 0 THEN fr END) / sum(CASE WHEN l > 0 THEN l END) AS freight_per_litre
 FROM r GROUP BY 1
 """
+SELLER_RESPONSE_TO_LOW_SCORES_SQL = f"""
+WITH {SILVER_CTES},
+s AS (SELECT DISTINCT order_id, seller_id FROM silver_order_items
+      WHERE flag_valid = 'valid' AND order_id IN (SELECT order_id FROM silver_orders)),
+l AS (SELECT order_id, epoch_us(review_answer_timestamp - review_creation_date) / 3.6e9 AS h
+      FROM silver_reviews WHERE review_score IN (1, 2))
+SELECT s.seller_id, count(*) AS low_score_reviews, count(l.h) AS answered, avg(l.h) AS avg_answer_hours
+FROM l JOIN s ON l.order_id = s.order_id
+GROUP BY s.seller_id
+"""

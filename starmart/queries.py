@@ -462,3 +462,9 @@ def product_dimension_freight(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per English category: items, freight, and freight per kilogram and per litre of package."""
     s = _star(spark, raw_dir)
     return reports.product_dimension_freight(s.fact_order_item, s.dim_product)
+
+
+def seller_response_to_low_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per seller: low-score reviews of its clean orders, how many were answered and mean hours to answer."""
+    s = _star(spark, raw_dir)
+    return reports.seller_response_to_low_scores(s.silver_orders, s.silver_order_items, s.silver_reviews)

@@ -90,6 +90,7 @@ CASES = {
     "seller_delivery_scorecard": (q.seller_delivery_scorecard, reports.SELLER_DELIVERY_SCORECARD_SQL),
     "customer_state_basket_size": (q.customer_state_basket_size, reports.CUSTOMER_STATE_BASKET_SIZE_SQL),
     "product_dimension_freight": (q.product_dimension_freight, reports.PRODUCT_DIMENSION_FREIGHT_SQL),
+    "seller_response_to_low_scores": (q.seller_response_to_low_scores, reports.SELLER_RESPONSE_TO_LOW_SCORES_SQL),
 }
 
 
