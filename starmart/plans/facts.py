@@ -87,12 +87,12 @@ def fact_order(
     )
     orders = lookup_key(orders, dim_customer, "customer_id", "customer_key")
     orders = lookup_key(orders, dim_order_status, "order_status", "order_status_key")
-    reviews = silver_reviews.select("order_id", "review_score")
-    rows = (
-        join_left_fanout(orders, reviews, "order_id")
-        .join(order_totals(silver_order_items), "order_id", "left")
-        .join(order_invalid_payment(silver_payments), "order_id", "left")
+    per_order = orders.join(order_totals(silver_order_items), "order_id", "left").join(
+        order_invalid_payment(silver_payments), "order_id", "left"
     )
+    # The review fan-out comes last, so the union of its two branches feeds the
+    # key assignment's range shuffle directly instead of needing its own.
+    rows = join_left_fanout(per_order, silver_reviews.select("order_id", "review_score"), "order_id")
     shaped = rows.select(
         "order_id",
         "date_key",
