@@ -58,8 +58,10 @@ def join_left_fanout(df: DataFrame, children: DataFrame, key: str) -> DataFrame:
     share of ``children`` would be joined in a single task; an inner join lets
     adaptive execution split that key on either side.  The unmatched rows come
     from an anti join against the children's distinct keys, which are reduced
-    map-side before they are shuffled.  Both branches partition ``df`` on
-    ``key`` the same way, so its shuffle is computed once and reused.
+    map-side before they are shuffled.  Catalyst pushes that anti join down to
+    ``df``'s scan, so only the rows without children run through ``df``'s
+    plan a second time; make this the last join of a pipeline so that the union
+    feeds the next shuffle directly.
     """
     matched = df.join(children, key, "inner")
     child_keys = children.select(key).where(F.col(key).isNotNull()).distinct()
