@@ -28,15 +28,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-copies (of equal ids, the first text)."""
-    groups = near_copies(docs).where("doc_id = component_id or component_id is null").select("doc_id").distinct()
-    first = F.min(F.struct(*(F.col(x) for x in ["text", *(x for x in docs.columns if x not in ("text", "doc_id"))])))
-    kept = docs.join(groups, docs["doc_id"].eqNullSafe(groups["doc_id"]), "left_semi")
-    repeated = kept.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    single = kept.join(repeated, kept["doc_id"].eqNullSafe(repeated["doc_id"]), "left_anti")
-    again = kept.join(repeated, kept["doc_id"].eqNullSafe(repeated["doc_id"]), "left_semi")
-    again = again.groupBy("doc_id").agg(first.alias("row")).select("doc_id", "row.*").select(docs.columns)
-    return single.unionByName(again)
+    """Keep the document with the smallest id of each group of near-copies.
+
+    Of rows that share an id, the one with the first text stays. Rows without an id all stay.
+    """
+    firsts = near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
+    kept = docs.join(firsts, "doc_id", "left_semi")
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    row = F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row")
+    again = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(row).select("row.*")
+    once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return once.union(again).union(docs.where("doc_id is null"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -119,7 +119,7 @@ def mixed_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     part = lambda p: F.struct(p["begin"].alias("from"), F.when(p["whole"] > F.col("rounds"), p["end"]).otherwise(p["cut"]).alias("to"))
     return placed.join(taken, "row", "left").withColumn("rounds", F.coalesce(rounds, F.lit(0))).select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "key",
-        F.col("rounds").alias("whole"), F.array_sort(F.transform(again, part)).alias("parts"),
+        F.when(F.col("size") > 0, F.col("rounds")).otherwise(0).alias("whole"), F.array_sort(F.transform(again, part)).alias("parts"),
     )
 
 
@@ -131,7 +131,7 @@ def row_key() -> Column:
 def mixed_texts(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: each document as often as it is taken, then the part that is taken once more.
 
-    Keeps all columns; `text` holds the words taken, and `n_chars`, if there, its length. Equal rows are taken
+    Keeps all columns but drops documents of which nothing is taken; `text` holds the words taken, and `n_chars`, if there, its length. Equal rows are taken
     as one.
     """
     mix = mixed_sources(docs, seed).groupBy(F.col("key").alias("__key")).agg(

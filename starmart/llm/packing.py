@@ -49,15 +49,18 @@ def load_encoding(ranks_file: str):
 def best_pattern(prices: np.ndarray) -> tuple[float, np.ndarray]:
     """The most valuable multiset of classes that fits a sequence (class i takes i + 1 grains)."""
     room = len(prices)
-    value, last = np.zeros(room + 1), np.zeros(room + 1, int)
+    value, last = np.zeros(room + 1), np.full(room + 1, -1)
     for used in range(1, room + 1):
         options = value[used - 1 :: -1][:used] + prices[:used]
-        last[used] = np.argmax(options)
-        value[used] = options[last[used]]
+        best = int(np.argmax(options))
+        value[used] = value[used - 1]
+        if options[best] > value[used - 1] + 1e-12:
+            value[used], last[used] = options[best], best
     pattern, used = np.zeros(room, int), room
-    while used > 0 and value[used] > 0:
-        pattern[last[used]] += 1
-        used -= last[used] + 1
+    while used > 0:
+        if last[used] >= 0:
+            pattern[last[used]] += 1
+        used -= max(last[used], 0) + 1
     return value[room], pattern
 
 
@@ -71,7 +74,7 @@ def solve(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
     uses = inverse @ demand[held]
     for _ in range(20 * m):
         prices = np.zeros(room)
-        prices[held] = np.maximum(inverse.sum(0), 0)
+        prices[held] = inverse.sum(0)
         value, pattern = best_pattern(prices)
         if value <= 1 + 1e-7:
             break

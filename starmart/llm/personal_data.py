@@ -80,12 +80,14 @@ def marked_words(text: Column, known: Column) -> Column:
     """Words with a digit or @ that begin a known span, or that touch none and look like an identifier."""
 
     def described(m: Column) -> Column:
-        begins = F.exists(known, lambda k: (m["start"] <= k["start"]) & (k["start"] < m["end"]))
+        own = F.get(F.filter(known, lambda k: (m["start"] <= k["start"]) & (k["start"] < m["end"])), 0)
+        begins = own.isNotNull()
+        span = F.substring(text, (own["start"] + 1).cast("int"), (own["end"] - own["start"]).cast("int"))
         touches = F.exists(known, lambda k: (m["start"] < k["end"]) & (k["start"] < m["end"]))
         likely = ~touches & (F.length(m["text"]) >= 8) & (F.length(digits(m["text"])) >= 3)
         before = F.lower(F.regexp_extract(m["before"], rf"([^{SPACE}]+)[{SPACE}]*$", 1))
         return F.struct(
-            m["start"].alias("start"), m["end"].alias("end"), m["text"].alias("instance"), before.alias("pattern"),
+            m["start"].alias("start"), m["end"].alias("end"), F.coalesce(span, m["text"]).alias("instance"), before.alias("pattern"),
             begins.alias("known"), (begins | likely).alias("counts"),
         )
 
