@@ -4,7 +4,6 @@ All are built from ``pyspark.sql.functions`` so they stay inside whole-stage cod
 """
 
 from starmart.functions.scalar import (
-    abs_difference,
     date_key,
     date_parts,
     delivery_days,
@@ -17,7 +16,6 @@ from starmart.functions.scalar import (
 )
 
 __all__ = [
-    "abs_difference",
     "date_key",
     "date_parts",
     "delivery_days",

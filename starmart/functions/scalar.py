@@ -23,10 +23,6 @@ def line_total(a: Column | str, b: Column | str) -> Column:
     return _c(a) + _c(b)
 
 
-def abs_difference(a: Column | str, b: Column | str) -> Column:
-    return F.abs(_c(a) - _c(b))
-
-
 def date_key(d: Column | str) -> Column:
     """Calendar date as the integer yyyyMMdd."""
     d = F.to_date(_c(d))

@@ -19,20 +19,6 @@ def require_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.where(all_present(list(cols)))
 
 
-def filter_null(df: DataFrame, col: str) -> DataFrame:
-    """Keep rows where ``col`` is NULL."""
-    return df.where(F.col(col).isNull())
-
-
-def filter_threshold(df: DataFrame, expr: Column, bound, op: str = "<") -> DataFrame:
-    """Keep rows where ``expr`` is strictly below (``<``) or above (``>``) ``bound``."""
-    if op == "<":
-        return df.where(expr < F.lit(bound))
-    if op == ">":
-        return df.where(expr > F.lit(bound))
-    raise ValueError(f"unsupported comparison {op!r}")
-
-
 def any_negative(cols: Iterable[str]) -> Column:
     """True when any listed amount is negative; NULL amounts never count as negative."""
     return reduce(lambda a, b: a | b, [F.coalesce(F.col(c) < 0, F.lit(False)) for c in cols])

@@ -28,14 +28,14 @@ def connected_components(
     node_b: str = "b",
     label_a: str = "label_a",
     label_b: str = "label_b",
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """Label every node that has an edge with the smallest rank in its component.
 
     ``edges`` holds one row per undirected edge: node keys ``node_a``/``node_b``
     and their ranks ``label_a``/``label_b`` (ranks may repeat across nodes;
     nodes are told apart by key, and equal ranks are ordered by key).  Returns
-    (node, label) where label is the smallest rank of the node's component.
+    (node, label, root) where label is the smallest rank of the node's component and root the node that has
+    it, which tells apart components whose smallest ranks are equal.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -54,7 +54,7 @@ def connected_components(
         .select("node", F.struct("rank", "node").alias("lab"))
         .checkpoint(eager=True)
     )
-    for _ in range(max_rounds):
+    while True:
         offered = (
             both.join(labels.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -78,5 +78,4 @@ def connected_components(
         changed = jumped.where(F.col("__changed")).count()
         labels = jumped.drop("__changed")
         if changed == 0:
-            return labels.select("node", F.col("lab.rank").alias("label"))
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+            return labels.select("node", F.col("lab.rank").alias("label"), F.col("lab.node").alias("root"))

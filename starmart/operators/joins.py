@@ -8,22 +8,11 @@ sort-merge join, with skew splitting, for large ones.
 
 from __future__ import annotations
 
-from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_inner_parent(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Attach parent columns to child rows; children without a parent are dropped."""
-    return child.join(parent, key, "inner")
-
-
-def join_left_lookup(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """N:1 attribute lookup; a missing lookup row leaves NULL attributes."""
-    return df.join(lookup, key, "left")
-
-
 def lookup_key(
     df: DataFrame, dim: DataFrame, natural: str, key: str, *, on: str | Column | None = None
 ) -> DataFrame:
@@ -37,19 +26,6 @@ def lookup_key(
     return df.join(side, probe == F.col("__nat"), "left").drop("__nat")
 
 
-def join_dimension_keys(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
-    """Apply :func:`lookup_key` for each ``(dimension, natural, key)``."""
-    for dim, natural, key in lookups:
-        df = lookup_key(df, dim, natural, key)
-    return df
-
-
-def join_on_date(df: DataFrame, dim_date: DataFrame, ts: str) -> DataFrame:
-    """Look up ``date_key`` for the calendar date of timestamp column ``ts``."""
-    side = dim_date.select(F.col("full_date").alias("__d"), "date_key")
-    return df.join(side, F.to_date(F.col(ts)) == F.col("__d"), "left").drop("__d")
-
-
 def join_left_fanout(df: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """``df`` left-joined to its 1:N ``children`` on ``key``: one row per match, or one NULL-padded row.
 

@@ -32,7 +32,7 @@ _SALT = "__sk_salt"
 def staging_path(spark, purpose: str) -> str:
     """A new folder under the session's reliable checkpoint folder for one staged table."""
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/starmart-staging/{purpose}-{uuid.uuid4().hex}"
-    note_staged(spark, path)
+    note_staged(path)
     return path
 
 
@@ -173,20 +173,6 @@ def ordered_running_total(
     )
 
 
-def small_surrogate_key(df: DataFrame, order_by: Sequence[str], key: str, *, max_rows: int = 100_000) -> DataFrame:
-    """Plain window numbering in one task, for inputs of at most ``max_rows`` rows.
-
-    Meant for short lists such as the distinct texts of a status column.  The
-    bound is checked first (the count stops after ``max_rows + 1`` rows); a
-    larger input is numbered by the distributed :func:`surrogate_key` instead,
-    so it never meets in a single task.
-    """
-    if df.limit(max_rows + 1).count() > max_rows:
-        return surrogate_key(df, order_by, key)
-    w = Window.orderBy(*nulls_first(list(order_by) + [c for c in df.columns if c not in order_by]))
-    return df.select(F.row_number().over(w).cast("long").alias(key), *df.columns)
-
-
 def dense_rank_within(
     df: DataFrame, group: str, value: str, rank: str, *, descending: bool = True, num_buckets: int | None = None
 ) -> DataFrame:

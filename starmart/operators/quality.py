@@ -13,11 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def check_not_null(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose ``col`` is NULL."""
-    return df.where(F.col(col).isNull())
-
-
 def check_unique(df: DataFrame, col: str) -> DataFrame:
     """One row per non-NULL value of ``col`` occurring more than once: (unique_field, n_records)."""
     return (

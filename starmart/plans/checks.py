@@ -316,39 +316,6 @@ UNION ALL SELECT 'fact_order_payment', 'customer_key',
 UNION ALL SELECT 'fact_order_payment', 'payment_type_key',
        count(*) FILTER (WHERE payment_type_key IS NOT NULL AND payment_type_key NOT IN (SELECT payment_type_key FROM dim_payment_type)) FROM fact_order_payment
 """
-CHECK_ORDER_KEYS_SQL = f"""
-WITH {SILVER_CTES}
-SELECT 'silver_orders' AS source_table, order_id, 'order_id is null' AS issue FROM silver_orders WHERE order_id IS NULL
-UNION ALL SELECT 'silver_orders', order_id, 'customer_id is null' FROM silver_orders WHERE customer_id IS NULL
-UNION ALL SELECT 'silver_orders', order_id, 'order_status is null' FROM silver_orders WHERE order_status IS NULL
-UNION ALL SELECT 'silver_orders', order_id, 'order_purchase_timestamp is null' FROM silver_orders WHERE order_purchase_timestamp IS NULL
-"""
-CHECK_ITEM_KEYS_SQL = f"""
-WITH {SILVER_CTES}
-SELECT 'silver_order_items' AS source_table, order_id, 'order_id is null' AS issue FROM silver_order_items WHERE order_id IS NULL
-UNION ALL SELECT 'silver_order_items', order_id, 'product_id is null' FROM silver_order_items WHERE product_id IS NULL
-UNION ALL SELECT 'silver_order_items', order_id, 'seller_id is null' FROM silver_order_items WHERE seller_id IS NULL
-"""
-CHECK_REMAINING_KEYS_SQL = f"""
-WITH {SILVER_CTES}
-SELECT 'silver_payments' AS source_table, 'order_id is null' AS issue FROM silver_payments WHERE order_id IS NULL
-UNION ALL SELECT 'silver_reviews', 'review_id is null' FROM silver_reviews WHERE review_id IS NULL
-UNION ALL SELECT 'silver_reviews', 'order_id is null' FROM silver_reviews WHERE order_id IS NULL
-UNION ALL SELECT 'silver_products', 'product_id is null' FROM silver_products WHERE product_id IS NULL
-UNION ALL SELECT 'silver_customers', 'customer_id is null' FROM silver_customers WHERE customer_id IS NULL
-UNION ALL SELECT 'silver_sellers', 'seller_id is null' FROM silver_sellers WHERE seller_id IS NULL
-UNION ALL SELECT 'silver_categories', 'product_category_name is null' FROM silver_categories WHERE product_category_name IS NULL
-UNION ALL SELECT 'silver_geolocation', 'geolocation_zip_code_prefix is null' FROM silver_geolocation WHERE geolocation_zip_code_prefix IS NULL
-"""
-CHECK_NO_NEGATIVE_MEASURES_SQL = f"""
-WITH {STAR_CTES}
-SELECT 'fact_order' AS source_table, order_id, 'total_item_value < 0' AS issue FROM fact_order WHERE total_item_value < 0
-UNION ALL SELECT 'fact_order', order_id, 'total_freight_value < 0' FROM fact_order WHERE total_freight_value < 0
-UNION ALL SELECT 'fact_order', order_id, 'total_order_value < 0' FROM fact_order WHERE total_order_value < 0
-UNION ALL SELECT 'fact_order_item', order_id, 'price < 0' FROM fact_order_item WHERE price < 0
-UNION ALL SELECT 'fact_order_item', order_id, 'freight_value < 0' FROM fact_order_item WHERE freight_value < 0
-UNION ALL SELECT 'fact_order_payment', order_id, 'payment_value < 0' FROM fact_order_payment WHERE payment_value < 0
-"""
 CHECK_ORDER_TOTALS_SQL = f"""
 WITH {STAR_CTES},
 it AS (SELECT order_id, sum(total_value) AS s FROM fact_order_item GROUP BY order_id)

@@ -1,8 +1,8 @@
 """Incremental maintenance: order-state upserts and an incrementally refreshed item fact.
 
 Without a transactional table format, a merge is expressed as a DataFrame
-(stored rows plus new rows, reduced by key) that is checkpointed to cut its
-lineage from the files it read, then written over the table.  Incremental
+(stored rows plus new rows, reduced by key) that is written as the table's new
+version.  Incremental
 inputs are stored under a ``batch`` partition, and a batch is written with
 dynamic partition overwrite, so replaying a batch after a failure replaces it
 instead of adding it twice.
@@ -10,14 +10,14 @@ instead of adding it twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans.facts import fact_order_item_rows, key_order_items
 from starmart.plans.silver import silver_order_items, silver_orders
 from starmart.schemas import RAW_SCHEMAS
-from starmart.session import ensure_checkpoint_dir, release_staged, staged_mark
+from starmart.session import staged_for_job
+from starmart.sources.versions import read_current, write_version
 
 ORDER_COLUMNS = RAW_SCHEMAS["raw_orders"].fieldNames()
 PROGRESS_COLUMNS = ("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")
@@ -25,12 +25,10 @@ TIMELINE_COLUMNS = ("order_purchase_timestamp",) + PROGRESS_COLUMNS + ("order_es
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema  # resolves the relation, failing if nothing is stored yet
-        return df
-    except AnalysisException:
-        return None
+    """The batches stored at ``path``, or None if there is no such folder yet."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    exists = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+    return spark.read.parquet(path) if exists else None
 
 
 def version_rank(df: DataFrame):
@@ -67,15 +65,13 @@ def merge_order_versions(rows: DataFrame) -> DataFrame:
 def upsert_orders(spark: SparkSession, batch: DataFrame, table_path: str, *, replace: bool = False) -> DataFrame:
     """Merge a batch of raw order rows into the current-state order table at ``table_path``.
 
-    With ``replace`` the table is started afresh from this batch.
+    With ``replace`` the table is started afresh from this batch.  The merged table is a new version, so a
+    stop part-way keeps the earlier one.
     """
     incoming = silver_orders(batch)
-    current = None if replace else _read_or_none(spark, table_path)
+    current = None if replace else read_current(spark, table_path)
     rows = incoming if current is None else current.unionByName(incoming)
-    ensure_checkpoint_dir(spark)
-    merged = merge_order_versions(rows).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    return spark.read.parquet(write_version(merge_order_versions(rows), table_path))
 
 
 def _write_batch(df: DataFrame, path: str, batch: str) -> None:
@@ -129,8 +125,6 @@ class IncrementalItemFact:
         _write_batch(new_orders, self._path("orders"), batch)
         _write_batch(new_items, self._path("items"), batch)
         _write_batch(delta, self._path("rows"), batch)
-        mark = staged_mark(spark)
-        keyed = key_order_items(spark.read.parquet(self._path("rows")).drop("batch"))
-        keyed.write.mode("overwrite").parquet(self.fact_path)
-        release_staged(spark, mark)
-        return spark.read.parquet(self.fact_path)
+        with staged_for_job(spark):
+            keyed = key_order_items(spark.read.parquet(self._path("rows")).drop("batch"))
+            return spark.read.parquet(write_version(keyed, self.fact_path))

@@ -20,27 +20,29 @@ from starmart.plans.profiling import quarantine_rejected_rows
 from starmart.plans.silver import CLEANERS, SILVER_CTES
 from starmart.plans.star import StarSchema
 from starmart.schemas import DIMENSIONS, FACTS, RAW_SCHEMAS, RAW_TABLES, SILVER_NAME
-from starmart.session import release_staged, staged_mark
+from starmart.session import staged_for_job
 from starmart.sources.catalog import store_table, table_path
 from starmart.sources.csv import csv_scan
+from starmart.sources.versions import read_current
 
 # Raw exports whose quoted texts may span lines; they are parsed whole-file.
 MULTILINE_EXPORTS = frozenset({"raw_reviews"})
 
 
-def _counts(spark: SparkSession, root: str, layer: str, names, fmt: str) -> DataFrame:
+def _counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     parts = [
-        spark.read.format(fmt)
-        .load(table_path(root, layer, n))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(n).alias("table_name"), "row_count")
-        for n in names
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
 def _stored(spark: SparkSession, root: str, layer: str, names, fmt: str) -> dict[str, DataFrame]:
-    return {n: spark.read.format(fmt).load(table_path(root, layer, n)) for n in names}
+    tables = {n: read_current(spark, table_path(root, layer, n), fmt) for n in names}
+    missing = [n for n, df in tables.items() if df is None]
+    if missing:
+        raise ValueError(f"not stored under {root}/{layer} yet: {', '.join(missing)}")
+    return tables
 
 
 def bronze_ingest(spark: SparkSession, manifest: Mapping[str, str], root: str, fmt: str = "parquet") -> DataFrame:
@@ -50,10 +52,11 @@ def bronze_ingest(spark: SparkSession, manifest: Mapping[str, str], root: str, f
     earlier table of the same name is replaced and the table is registered in
     the ``bronze`` namespace.  Returns (table_name, row_count) per manifest entry.
     """
+    stored = {}
     for name, uri in manifest.items():
         df = csv_scan(spark, uri, RAW_SCHEMAS[name], multiline=name in MULTILINE_EXPORTS)
-        store_table(spark, df, root, "bronze", name, fmt)
-    return _counts(spark, root, "bronze", list(manifest), fmt)
+        stored[name] = store_table(spark, df, root, "bronze", name, fmt)
+    return _counts(stored)
 
 
 def silver_refresh(
@@ -63,10 +66,12 @@ def silver_refresh(
 
     Returns (table_name, row_count) for the nine silver tables.
     """
+    stored = {}
     for raw_name in RAW_TABLES:
-        store_table(spark, CLEANERS[raw_name](bronze[raw_name]), root, "silver", SILVER_NAME[raw_name], fmt)
+        name = SILVER_NAME[raw_name]
+        stored[name] = store_table(spark, CLEANERS[raw_name](bronze[raw_name]), root, "silver", name, fmt)
     store_table(spark, quarantine_rejected_rows(bronze), root, "silver", "quarantine_rejected_rows", fmt)
-    return _counts(spark, root, "silver", [SILVER_NAME[t] for t in RAW_TABLES], fmt)
+    return _counts(stored)
 
 
 def stored_silver(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
@@ -83,17 +88,13 @@ def gold_refresh(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFr
     Facts take their keys from the dimensions stored in this run.  Keys are a
     pure function of the data, so a rerun gives the same keys.
     """
-    mark = staged_mark(spark)
     silver = stored_silver(spark, root, fmt)
-    built = StarSchema(silver=silver)
-    for name in DIMENSIONS:
-        store_table(spark, built.gold(name), root, "gold", name, fmt)
-    from_stored = StarSchema(silver=silver, gold=_stored(spark, root, "gold", DIMENSIONS, fmt))
-    for name in FACTS:
-        store_table(spark, from_stored.gold(name), root, "gold", name, fmt)
-    # The stored tables no longer read the rows staged for key assignment.
-    release_staged(spark, mark)
-    return _counts(spark, root, "gold", DIMENSIONS + FACTS, fmt)
+    with staged_for_job(spark):  # the stored tables do not read the rows staged for key assignment
+        built = StarSchema(silver=silver)
+        dims = {name: store_table(spark, built.gold(name), root, "gold", name, fmt) for name in DIMENSIONS}
+        from_stored = StarSchema(silver=silver, gold=dims)
+        facts = {name: store_table(spark, from_stored.gold(name), root, "gold", name, fmt) for name in FACTS}
+    return _counts(dims | facts)
 
 
 def store_quality_report(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:

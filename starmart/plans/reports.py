@@ -412,6 +412,18 @@ def product_dimension_freight(fact_order_item: DataFrame, dim_product: DataFrame
         per_unit("__litres").alias("freight_per_litre"),
     )
 
+def seller_cancellation_rate(latest_orders: DataFrame, silver_order_items: DataFrame) -> DataFrame:
+    """Per seller with a valid item: its orders and the share whose latest status is canceled or unavailable.
+
+    ``latest_orders`` has one row per clean order.  An order with several sellers counts for each.
+    """
+    pairs = keep_valid(silver_order_items).select("seller_id", "order_id").distinct()
+    lost = F.coalesce(F.col("order_status").isin("canceled", "unavailable"), F.lit(False))
+    orders = pairs.join(latest_orders.select("order_id", lost.alias("lost")), "order_id")
+    counts = orders.groupBy("seller_id").agg(F.count(F.lit(1)).alias("orders"), F.count_if("lost").alias("canceled_orders"))
+    return counts.withColumn("cancellation_rate", F.col("canceled_orders") / F.col("orders"))
+
+
 def seller_scorecard(fact_order_item: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """Per seller: orders, items, revenue, freight and mean item price.
 
@@ -630,18 +642,16 @@ def seller_customer_state_flows(fact_order_item: DataFrame, dim_seller: DataFram
 def review_word_counts(silver_reviews: DataFrame) -> DataFrame:
     """Occurrences and reviews per word of the comment messages.
 
-    A word is a maximal run of Unicode letters, lower-cased; the split and the
-    counting stay in Spark's built-in string functions.  Reviews are told apart
-    by a row id taken straight off the scan, whose row order is fixed, so a task
-    run again numbers the same rows the same way.
+    A word is a maximal run of Unicode letters, lower-cased after the split, since lower-casing can add
+    marks that are no letters.  Words are counted inside each message first, so one row per message and
+    distinct word is aggregated.
     """
-    msgs = silver_reviews.where(F.col("review_comment_message").isNotNull()).select(
-        F.monotonically_increasing_id().alias("__row"), F.lower("review_comment_message").alias("__m")
-    )
-    words = msgs.select("__row", F.explode(F.split("__m", r"[^\p{L}]+")).alias("word")).where(F.col("word") != "")
-    per_review = words.groupBy("word", "__row").agg(F.count(F.lit(1)).alias("__n"))
-    return per_review.groupBy("word").agg(
-        F.sum("__n").alias("occurrences"), F.count(F.lit(1)).alias("reviews")
+    runs = F.filter(F.split("review_comment_message", r"[^\p{L}]+"), lambda w: w != "")
+    messages = silver_reviews.select(F.transform(runs, F.lower).alias("words"))
+    words = messages.select("words", F.explode(F.array_distinct("words")).alias("word"))
+    inside = F.size("words") - F.size(F.array_remove("words", F.col("word")))
+    return words.select("word", inside.alias("n")).groupBy("word").agg(
+        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("reviews")
     )
 
 
@@ -921,8 +931,8 @@ def buyer_seller_components(
         F.col("seller_id").alias("label_b"),
     )
     labels = connected_components(edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
+    sizes = labels.groupBy("root").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "root").select(
         F.when(F.col("node").startswith("p:"), F.lit("person")).otherwise(F.lit("seller")).alias("node_type"),
         F.expr("substring(node, 3)").alias("node_id"),
         F.col("label").alias("component"),

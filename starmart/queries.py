@@ -1,7 +1,8 @@
 """Named queries: each takes a SparkSession and the folder of raw Parquet tables.
 
-These are the entry points a scheduler or notebook calls; each returns a lazy
-DataFrame over the whole input.
+These are the entry points a scheduler or notebook calls; each returns a
+DataFrame over the whole input.  Queries that assign keys, refresh stored tables,
+fit models or run streams start jobs before they return; the others are lazy.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import aggregates
 from starmart.plans import checks, models, profiling, refresh, reports
+from starmart.plans.incremental import merge_order_versions
 from starmart.plans.star import StarSchema
-from starmart.session import warehouse_root
+from starmart.session import staged_for_job, warehouse_root
+from starmart.sources.catalog import store_table
 from starmart.sources.tables import RawTables
 from starmart.streaming import items as items_stream
 from starmart.streaming import orders as orders_stream
@@ -33,19 +36,22 @@ def revenue_by_quarter_status(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def _silver(name: str):
     def run(spark: SparkSession, raw_dir: str) -> DataFrame:
-        return _star(spark, raw_dir).silver(name)
+        root = warehouse_location(spark, raw_dir)
+        return store_table(spark, _star(spark, raw_dir).silver(name), root, "silver", name)
 
     run.__name__ = name
-    run.__doc__ = f"The cleaned table {name}."
+    run.__doc__ = f"Clean the raw rows of {name}, store them as silver.{name} and return the stored rows."
     return run
 
 
 def _gold(name: str):
     def run(spark: SparkSession, raw_dir: str) -> DataFrame:
-        return _star(spark, raw_dir).gold(name)
+        root = warehouse_location(spark, raw_dir)
+        with staged_for_job(spark):
+            return store_table(spark, _star(spark, raw_dir).gold(name), root, "gold", name)
 
     run.__name__ = name
-    run.__doc__ = f"The star-schema table {name}, built from the raw tables."
+    run.__doc__ = f"Build {name} from the raw tables, store it as gold.{name} and return the stored rows."
     return run
 
 
@@ -147,7 +153,9 @@ def column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return profiling.quarantine_rejected_rows(_raw(spark, raw_dir))
+    """Store the rows that cleaning drops as silver.quarantine_rejected_rows and return them."""
+    rejected = profiling.quarantine_rejected_rows(_raw(spark, raw_dir))
+    return store_table(spark, rejected, warehouse_location(spark, raw_dir), "silver", "quarantine_rejected_rows")
 
 
 def geolocation_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -262,6 +270,11 @@ def seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.seller_scorecard(s.fact_order_item, s.dim_seller)
 
 
+def seller_cancellation_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _star(spark, raw_dir)
+    return reports.seller_cancellation_rate(merge_order_versions(s.silver_orders), s.silver_order_items)
+
+
 def top_products_per_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _star(spark, raw_dir)
     return reports.top_products_per_category(s.fact_order_item, s.dim_product)
@@ -308,20 +321,22 @@ def review_word_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 # -- stored-layer jobs --------------------------------------------------------
 
 
-def warehouse_location(spark: SparkSession) -> str:
-    """Root folder of the stored bronze, silver and gold layers: under the session's warehouse."""
-    return warehouse_root(spark) + "/starmart"
+def warehouse_location(spark: SparkSession, raw_dir: str) -> str:
+    """Root folder of the layers stored for one input folder, under the session's warehouse."""
+    # URIs are kept as given, local paths made absolute.
+    source = raw_dir.rstrip("/") if "://" in raw_dir else os.path.abspath(raw_dir)
+    return f"{warehouse_root(spark)}/starmart/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
 
 
 def silver_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rebuild the silver layer under the session's warehouse from the raw tables as bronze."""
     raw = _raw(spark, raw_dir)
-    return refresh.silver_refresh(spark, {t: raw[t] for t in raw.names()}, warehouse_location(spark))
+    return refresh.silver_refresh(spark, {t: raw[t] for t in raw.names()}, warehouse_location(spark, raw_dir))
 
 
 def gold_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rebuild silver, then the star schema from the stored silver tables."""
-    root = warehouse_location(spark)
+    root = warehouse_location(spark, raw_dir)
     raw = _raw(spark, raw_dir)
     refresh.silver_refresh(spark, {t: raw[t] for t in raw.names()}, root)
     return refresh.gold_refresh(spark, root)
@@ -331,10 +346,7 @@ def gold_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _stream_location(spark: SparkSession, name: str, raw_dir: str) -> str:
-    # One stream state per input folder; URIs are kept as given, local paths made absolute.
-    source = raw_dir.rstrip("/") if "://" in raw_dir else os.path.abspath(raw_dir)
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{warehouse_location(spark)}/streams/{name}/{tag}"
+    return f"{warehouse_location(spark, raw_dir)}/streams/{name}"
 
 
 def streaming_order_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:

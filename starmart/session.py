@@ -7,6 +7,10 @@ tables.  A checkpoint folder is only chosen here when the session names none.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import SparkSession
 
 
@@ -27,31 +31,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
-# Staging folders created by this process, per Spark application, in creation order.
-_STAGED: dict[str, list[str]] = {}
-
-
-def note_staged(spark: SparkSession, path: str) -> None:
-    _STAGED.setdefault(spark.sparkContext.applicationId, []).append(path)
+# The staging folders of the job that runs in this thread, if it cleans up after itself.
+_STAGED: ContextVar[list[str] | None] = ContextVar("staged", default=None)
 
 
-def staged_mark(spark: SparkSession) -> int:
-    """A marker for :func:`release_staged`: how many folders this application has staged so far."""
-    return len(_STAGED.get(spark.sparkContext.applicationId, []))
+def note_staged(path: str) -> None:
+    """Record a staging folder with the job that made it."""
+    made = _STAGED.get()
+    if made is not None:
+        made.append(path)
 
 
-def release_staged(spark: SparkSession, since: int = 0) -> int:
-    """Delete the staging folders this application created after marker ``since``.
+@contextmanager
+def staged_for_job(spark: SparkSession) -> Iterator[None]:
+    """Delete the staging folders made inside the block when it ends.
 
-    Only folders made by this process in this run are touched.  Call it once
-    nothing still reads them, e.g. after the tables built from them are stored.
-    Returns the number of folders removed.
+    For jobs whose results are stored by then.  Each job has its own list, so folders of other jobs, and of
+    tables built outside the block, stay.
     """
-    made = _STAGED.get(spark.sparkContext.applicationId, [])
-    doomed, made[since:] = made[since:], []
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for path in doomed:
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        jpath.getFileSystem(conf).delete(jpath, True)
-    return len(doomed)
+    made: list[str] = []
+    token = _STAGED.set(made)
+    try:
+        yield
+    finally:
+        _STAGED.reset(token)
+        jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from starmart.operators.keys import ordered_running_total, small_surrogate_key, surrogate_key
+from starmart.operators.keys import ordered_running_total, surrogate_key
 
 SCHEMA = StructType(
     [StructField("k", StringType()), StructField("n", IntegerType()), StructField("v", DoubleType())]
@@ -59,14 +59,6 @@ def test_surrogate_key_can_order_on_a_dropped_column(spark):
     assert sorted(tuple(r) for r in keyed.collect()) == sorted(ref)
 
 
-@pytest.mark.parametrize("max_rows", [100_000, 3])
-def test_small_surrogate_key(spark, max_rows):
-    # With max_rows=3 the nine rows are over the bound and take the distributed path.
-    df = spark.createDataFrame(ROWS, SCHEMA)
-    got = sorted(tuple(r) for r in small_surrogate_key(df, ["k"], "key", max_rows=max_rows).collect())
-    assert got == _reference(df, ["k", "n", "v"], "key")
-
-
 @pytest.mark.parametrize("buckets", [None, 2, 40])
 def test_ordered_running_total_matches_pandas(spark, buckets):
     rows = [(f"s{i:03d}", i % 5, float((i * 37) % 11)) for i in range(120)]

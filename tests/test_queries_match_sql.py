@@ -35,10 +35,6 @@ CASES = {
     "check_fact_order_unique": (q.check_fact_order_unique, checks.CHECK_FACT_ORDER_UNIQUE_SQL),
     "check_natural_keys_unique": (q.check_natural_keys_unique, checks.CHECK_NATURAL_KEYS_UNIQUE_SQL),
     "check_fact_relationships": (q.check_fact_relationships, checks.CHECK_FACT_RELATIONSHIPS_SQL),
-    "check_order_keys": (q.check_order_keys, checks.CHECK_ORDER_KEYS_SQL),
-    "check_item_keys": (q.check_item_keys, checks.CHECK_ITEM_KEYS_SQL),
-    "check_remaining_keys": (q.check_remaining_keys, checks.CHECK_REMAINING_KEYS_SQL),
-    "check_no_negative_measures": (q.check_no_negative_measures, checks.CHECK_NO_NEGATIVE_MEASURES_SQL),
     "check_order_totals": (q.check_order_totals, checks.CHECK_ORDER_TOTALS_SQL),
     "load_row_counts": (q.load_row_counts, profiling.LOAD_ROW_COUNTS_SQL),
     "preview_rows": (q.preview_rows, profiling.PREVIEW_ROWS_SQL),

@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
+from starmart import queries as q
+from starmart.operators.keys import surrogate_key
 from starmart.plans import refresh
 from starmart.schemas import DIMENSIONS, FACTS, RAW_TABLES
 from starmart.sources.csv import write_csv_export
+from starmart.session import staged_for_job
+from starmart.sources.catalog import list_tables, register_table
 from starmart.sources.tables import RawTables
+from starmart.sources.versions import read_current, write_version
 from tests.conftest import compare_with_sql, data_dir
 
 
@@ -21,7 +28,7 @@ def _snapshot(spark, root):
     out = {}
     for layer, names in (("silver", [f"silver_{t[4:]}" for t in RAW_TABLES]), ("gold", DIMENSIONS + FACTS)):
         for n in names:
-            df = spark.read.parquet(f"{root}/{layer}/{n}")
+            df = read_current(spark, f"{root}/{layer}/{n}")
             out[(layer, n)] = sorted((tuple(r) for r in df.collect()), key=_sortable)
     return out
 
@@ -38,26 +45,53 @@ def test_warehouse_refresh_is_idempotent_and_restartable(spark, scratch_dir):
     assert counts.count() == 27
     compare_with_sql(counts, folder, refresh.WAREHOUSE_REFRESH_COUNTS_SQL, "warehouse counts")
     first = _snapshot(spark, root)
-    report = sorted(tuple(r) for r in spark.read.parquet(f"{root}/gold/quality_report").collect())
+    report = sorted(tuple(r) for r in read_current(spark, f"{root}/gold/quality_report").collect())
     # A stop part-way: silver rewritten from a truncated bronze, then a full rerun.
     refresh.silver_refresh(spark, {t: raw[t].limit(3) for t in RAW_TABLES}, root)
     refresh.warehouse_refresh(spark, manifest, root)
     assert _snapshot(spark, root) == first
-    assert sorted(tuple(r) for r in spark.read.parquet(f"{root}/gold/quality_report").collect()) == report
+    assert sorted(tuple(r) for r in read_current(spark, f"{root}/gold/quality_report").collect()) == report
     assert spark.table("gold.fact_order").count() == len(first[("gold", "fact_order")])
-    assert spark.read.parquet(f"{root}/silver/quarantine_rejected_rows").where(F.col("source_table") == "raw_orders").count() > 0
+    assert read_current(spark, f"{root}/silver/quarantine_rejected_rows").where(F.col("source_table") == "raw_orders").count() > 0
 
 
-def test_gold_refresh_releases_its_staged_rows(spark, scratch_dir):
-    from starmart.session import _STAGED, staged_mark
-
+def test_silver_and_gold_refresh_can_run_at_once(spark):
     folder = data_dir("sf0.001")
-    raw = RawTables(spark, folder)
-    root = os.path.join(scratch_dir, "warehouse")
-    refresh.silver_refresh(spark, {t: raw[t] for t in RAW_TABLES}, root)
-    before = staged_mark(spark)
-    made_before = list(_STAGED.get(spark.sparkContext.applicationId, []))
-    refresh.gold_refresh(spark, root)
-    assert staged_mark(spark) == before
-    assert _STAGED.get(spark.sparkContext.applicationId, []) == made_before
-    assert spark.read.parquet(f"{root}/gold/fact_order_item").count() > 0
+    with ThreadPoolExecutor(2) as pool:
+        silver, gold = (pool.submit(lambda f=f: f(spark, folder).collect()) for f in (q.silver_refresh, q.gold_refresh))
+        silver, gold = silver.result(), gold.result()
+    compare_with_sql(spark.createDataFrame(silver), folder, refresh.SILVER_REFRESH_SQL, "silver counts")
+    compare_with_sql(spark.createDataFrame(gold), folder, refresh.GOLD_REFRESH_SQL, "gold counts")
+
+
+def test_a_job_deletes_only_the_rows_it_staged(spark):
+    rows = spark.range(50).withColumn("other", F.col("id") % 7)
+    before = surrogate_key(rows, ["id"], "key")
+    with staged_for_job(spark):
+        inside = surrogate_key(rows, ["other"], "key")
+        with ThreadPoolExecutor(1) as pool:
+            elsewhere = pool.submit(surrogate_key, rows, ["id"], "key").result()
+        files = inside.inputFiles()
+    assert before.count() == elsewhere.count() == 50
+    assert files and not any(os.path.exists(f.removeprefix("file://")) for f in files)
+
+
+def test_managed_tables_are_never_replaced(spark, scratch_dir):
+    spark.sql("CREATE DATABASE IF NOT EXISTS kept")
+    spark.range(3).write.mode("overwrite").saveAsTable("kept.owned")
+    path = write_version(spark.range(5), os.path.join(scratch_dir, "t"))
+    with pytest.raises(ValueError, match="managed"):
+        register_table(spark, "kept", "owned", path)
+    assert spark.table("kept.owned").count() == 3
+    register_table(spark, "kept", "pointed", path)
+    register_table(spark, "kept", "pointed", write_version(spark.range(7), os.path.join(scratch_dir, "t")))
+    assert spark.table("kept.pointed").count() == 7
+    assert {r.table_name for r in list_tables(spark, "kept").collect()} == {"owned", "pointed"}
+
+
+def test_an_unfinished_version_is_not_read(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "t")
+    assert read_current(spark, path) is None
+    write_version(spark.range(4), path)
+    os.makedirs(os.path.join(path, "v-99999999999999999999-stopped"))
+    assert read_current(spark, path).count() == 4
