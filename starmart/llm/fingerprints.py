@@ -44,8 +44,8 @@ def passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     first = np.concatenate([[0], np.flatnonzero(last[:-1]) + 1])
     place = np.arange(n) - np.repeat(first, np.diff(np.append(first, n)))
     digests = mix(np.add.reduceat(mix(hashes + place.astype(np.uint64)), first))
-    held = np.unique(np.rec.fromarrays([owner[first], digests], names="owner,digest"))
-    return held["digest"], held["owner"]
+    held = first_of_each(digests, owner[first])
+    return digests[held], owner[first][held]
 
 
 def cells_of(digests: np.ndarray, cells: int) -> np.ndarray:
@@ -54,38 +54,43 @@ def cells_of(digests: np.ndarray, cells: int) -> np.ndarray:
     return np.stack([mix(digests + np.uint64(i + 1)) % np.uint64(part) + np.uint64(i * part) for i in range(PLACES)])
 
 
-def sketch(digests: np.ndarray, owner: np.ndarray, n: int, cells: int, sign: int = 1) -> list[np.ndarray]:
+def places(digests: np.ndarray, owner: np.ndarray, cells: int) -> np.ndarray:
+    return (cells_of(digests, cells).astype(np.int64) + owner * cells).ravel()
+
+
+def sketch(digests: np.ndarray, owner: np.ndarray, n: int, cells: int) -> list[np.ndarray]:
     """Cells of n sketches: how many digests each holds, and the sums of the digests and of their checks."""
-    at = (cells_of(digests, cells).astype(np.int64) + owner * cells).ravel()
-    order = np.argsort(at, kind="stable")
-    first = np.flatnonzero(np.diff(at[order], prepend=-1))
-    out = [np.zeros(n * cells, np.int64), np.zeros(n * cells, np.uint64), np.zeros(n * cells, np.uint64)]
-    if len(first):
-        for field, value in zip(out, (np.ones(len(digests), np.int64), digests, mix(digests)), strict=True):
-            field[at[order][first]] = np.add.reduceat(np.tile(value, PLACES)[order], first)
-    return out if sign > 0 else [-x for x in out]
-
-
-def peel(cells: list[np.ndarray], n: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each of n subtracted sketches: digests only in the first text, only in the second, and success."""
-    only = np.zeros((2, n), np.int64)
-    while True:
-        count, digests, checks = cells
-        single = np.flatnonzero(np.abs(count) == 1)
-        sign = count[single]
-        named = np.where(sign > 0, digests[single], -digests[single])
-        pure = np.where(sign > 0, checks[single], -checks[single]) == mix(named)
-        found = np.unique(
-            np.rec.fromarrays([single[pure] // size, named[pure], sign[pure]], names="owner,digest,sign")
-        )
-        if not len(found):
-            empty = (count == 0) & (digests == 0) & (checks == 0)
-            return only[0], only[1], empty.reshape(n, size).all(1)
-        for side, wanted in enumerate((1, -1)):
-            own = found[found["sign"] == wanted]
-            only[side] += np.bincount(own["owner"], minlength=n)
-            taken = sketch(own["digest"], own["owner"], n, size, -wanted)
-            cells = [a + b for a, b in zip(cells, taken, strict=True)]
+    at = places(digests, owner, cells)
+    out = [np.bincount(at, minlength=n * cells), np.zeros(n * cells, np.uint64), np.zeros(n * cells, np.uint64)]
+    np.add.at(out[1], at, np.tile(digests, PLACES))
+    np.add.at(out[2], at, np.tile(mix(digests), PLACES))
+    return out
+
+
+def first_of_each(digests: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """One index for each distinct pair of text and digest."""
+    return np.unique(digests ^ mix(owner.astype(np.uint64)), return_index=True)[1]
+
+
+def peel(cells: list[np.ndarray], n: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of n subtracted sketches: how many digests only the first text has, and success."""
+    count, digests, checks = cells
+    only, look = np.zeros(n, np.int64), np.flatnonzero(np.abs(count) == 1)
+    while len(look):
+        look = look[np.abs(count[look]) == 1]
+        sign = count[look]
+        positive = sign > 0
+        named = np.where(positive, digests[look], -digests[look])
+        pure = np.flatnonzero(np.where(positive, checks[look], -checks[look]) == mix(named))
+        pure = pure[first_of_each(named[pure], look[pure] // size)]
+        owner, named, sign, taken = look[pure] // size, named[pure], sign[pure], digests[look[pure]]
+        only += np.bincount(owner[sign > 0], minlength=n)
+        taken_checks = checks[look[pure]]
+        look = places(named, owner, size)  # only these cells can have become single
+        np.subtract.at(count, look, np.tile(sign, PLACES))
+        np.subtract.at(digests, look, np.tile(taken, PLACES))
+        np.subtract.at(checks, look, np.tile(taken_checks, PLACES))
+    return only, ((count == 0) & (digests == 0) & (checks == 0)).reshape(n, size).all(1)
 
 
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], n: int) -> np.ndarray:
@@ -96,10 +101,10 @@ def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray],
         number = np.full(n, -1)
         number[open_] = np.arange(len(open_))
         sketches = []
-        for (digests, owner), sign in ((a, 1), (b, -1)):
+        for digests, owner in (a, b):
             own = number[owner] >= 0
-            sketches.append(sketch(digests[own], number[owner[own]], len(open_), cells, sign))
-        left, _, done = peel([x + y for x, y in zip(*sketches, strict=True)], len(open_), cells)
+            sketches.append(sketch(digests[own], number[owner[own]], len(open_), cells))
+        left, done = peel([x - y for x, y in zip(*sketches, strict=True)], len(open_), cells)
         common[open_[done]] = (sizes[0][open_] - left)[done]
         open_, cells = open_[~done], cells * 4
     total = sizes[0] + sizes[1] - common
@@ -147,7 +152,8 @@ def with_following(docs: DataFrame) -> DataFrame:
     last = F.max("bucket").over(Window.partitionBy())
     heads = docs.groupBy("bucket").agg(F.min("key").alias("key"))
     heads = heads.select("key", F.coalesce(before, last).alias("bucket"))
-    first = docs.drop("bucket").join(heads, "key").groupBy("bucket", "key").agg(F.min("text").alias("text"))
+    # One row for each range, so at most as many rows as shuffle partitions travel to all tasks.
+    first = docs.drop("bucket").join(F.broadcast(heads), "key").groupBy("bucket", "key").agg(F.min("text").alias("text"))
     borrowed = first.select("bucket", F.lit(True).alias("borrowed"), "key", F.lit(None).cast("long").alias("doc_id"), "text")
     rows = docs.select("bucket", F.lit(False).alias("borrowed"), "key", "doc_id", "text").unionByName(borrowed)
     return spread(rows, "bucket").sortWithinPartitions("bucket", "borrowed", "key", "text")

@@ -8,7 +8,9 @@ widened, up to the rest of the text.
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 from collections.abc import Iterator
 from functools import cache
 
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.words import in_slices
 
-CHUNK = 16_384
+CHUNK = 65_536
 OVERLAP = 256
 AGREED = 12
 BATCH = 64
@@ -38,6 +40,39 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+@cache
+def load_bare_tokenizer(path: str):
+    """The tokenizer without its normaliser, if that only composes and lower-cases characters, else None.
+
+    Python does both several times faster. Such a normaliser also evens out white space, which makes no
+    difference to a tokenizer that drops all of it.
+    """
+    from tokenizers import Tokenizer
+
+    config = json.loads(load_tokenizer(path).to_str())
+    steps = [x["type"] for x in (config["normalizer"] or {}).get("normalizers", [])]
+    splits = (config["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    if steps != ["NFC", "Replace", "Lowercase"] or splits[0].get("behavior") != "Removed":
+        return None
+    return Tokenizer.from_str(json.dumps(config | {"normalizer": None, "truncation": None, "padding": None}))
+
+
+def lowered(text: str) -> str:
+    """Composed and lower-cased character by character (Python alone has a special final sigma)."""
+    return unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+
+
+def count_short(path: str, texts: list[str]) -> list[int]:
+    """Tokens of each text. Texts that may hold a special token's string keep the full normaliser."""
+    tokenizer, bare = load_tokenizer(path), load_bare_tokenizer(path)
+    if bare is not None:
+        special = [x.content for x in tokenizer.get_added_tokens_decoder().values()]
+        plain = [lowered(x) for x in texts]
+        if not any(token in x for x in plain for token in special):
+            tokenizer, texts = bare, plain
+    return [len(x) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 def splice_point(left: np.ndarray, right: np.ndarray, text: str) -> tuple[int, int] | None:
     """Where two encodings, as (start, end, id) rows, can be joined: (tokens of the left, of the right to skip).
 
@@ -95,8 +130,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = LIMIT) -> Da
             short = [i for i, x in enumerate(texts) if len(x) <= CHUNK]
             for at in range(0, len(short), BATCH):
                 part = short[at : at + BATCH]
-                found = tokenizer.encode_batch_fast([texts[i] for i in part], add_special_tokens=False)
-                counts[part] = [len(x) for x in found]
+                counts[part] = count_short(tokenizer_file, [texts[i] for i in part])
             for i in set(range(len(texts))) - set(short):
                 counts[i] = count_long(tokenizer, texts[i])
             sizes = [len(x.encode()) for x in texts]

@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from starmart.llm.packing import pack_documents, slots, solve
-from starmart.llm.token_counts import count_long, token_counts
+from starmart.llm.token_counts import count_long, count_short, token_counts
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -21,6 +21,14 @@ def test_counts_equal_the_tokenizer(docs, no_docs, rows):
     assert token_counts(no_docs, path).count() == 0
 
 
+def test_short_texts_with_odd_letters_and_special_strings():
+    path = os.path.join(FOLDER, "word_bpe_49k.json")
+    whole = Tokenizer.from_file(path)
+    texts = ["\u039f\u0394\u039f\u03a3 \u03a3\u03a3", "\u0130x e\u0301 E\u0301 \ufb01 \u1e9e", "a\u00a0b\u2003\n c", "A <|ENDOFTEXT|> b", "<|endoftext|>B", "x' S it'S"]
+    for text in texts:
+        assert count_short(path, [text]) == [len(whole.encode(text, add_special_tokens=False).ids)]
+
+
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 @pytest.mark.parametrize(
     "text", ["it's \n\n don't 1234 " * 300, "a" * 5000, " " * 4000, "<|endoftext|>x " * 300, "é" * 2500 + " b" * 2500]
