@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import queries as q
+from starmart.plans.star import StarSchema
 from tests.conftest import data_dir
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -26,7 +27,7 @@ def test_no_python_or_cartesian_operators(spark, name):
 
 
 def test_silver_filters_and_pruning_reach_the_parquet_scan(spark):
-    df = q.silver_orders(spark, data_dir("sf0.001")).select("order_id")
+    df = StarSchema.from_raw_dir(spark, data_dir("sf0.001")).silver_orders.select("order_id")
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(order_id), IsNotNull(customer_id), IsNotNull(order_status)" in plan
     df = q.revenue_by_quarter_status(spark, data_dir("sf0.001"))
@@ -49,7 +50,7 @@ def test_keyed_tables_read_as_plain_scans(spark):
 def test_fanout_join_is_inner_plus_anti_without_outer_join(spark):
     from starmart.operators.joins import join_left_fanout
 
-    s_orders = q.silver_orders(spark, data_dir("sf0.001")).select("order_id", "customer_id")
+    s_orders = StarSchema.from_raw_dir(spark, data_dir("sf0.001")).silver_orders.select("order_id", "customer_id")
     reviews = q.silver_reviews(spark, data_dir("sf0.001")).select("order_id", "review_score")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
