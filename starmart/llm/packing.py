@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -31,19 +32,38 @@ LENGTH = 1024
 GRAIN = 4
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
+SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]++")
+WIDE_GAP = 100_000
 PIECE = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part int, size int, place long, ids binary"
 )
 
 
 @cache
-def load_encoding(ranks_file: str):
+def load_encoding(ranks_file: str, split: str = SPLIT):
     """A byte-pair encoding from a file of ranks; the special token takes the first free id."""
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+    return tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+
+
+def encode(ranks_file: str, text: str) -> list[int]:
+    """Token ids of a whole text.
+
+    The splitting pattern's look-ahead fails on white space of about a million characters. Such a gap is one
+    piece, but for its last character, which goes with what follows, so wide gaps are encoded by themselves.
+    """
+    encoding, ids, done = load_encoding(ranks_file), [], 0
+    for gap in SPACES.finditer(text) if len(text) > WIDE_GAP else ():
+        start, end = gap.span()
+        if end - start > WIDE_GAP:
+            end -= end < len(text) and not text.startswith(SPECIAL, end)
+            ids += encoding.encode(text[done:start], allowed_special="all")
+            ids += load_encoding(ranks_file, r"[\s\S]+").encode(text[start:end])
+            done = end
+    return ids + encoding.encode(text[done:], allowed_special="all")
 
 
 def best_pattern(prices: np.ndarray) -> tuple[float, np.ndarray]:
@@ -121,12 +141,12 @@ def cut_documents(docs: DataFrame, ranks_file: str, length: int, end_id: int, wi
     """Pieces of at most `length` tokens, each with its place among the pieces of its class in its task."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, part = load_encoding(ranks_file), TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         seen: Counter = Counter()
         for rows in in_slices(batches):
             out = []
             for doc, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist(), strict=True):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encode(ranks_file, text or ""), end_id], "<u4")
                 whole = len(ids) // length * length
                 starts = [*range(0, whole, length), *range(whole, len(ids), length // 2)]
                 for start, end in zip(starts, [*starts[1:], len(ids)], strict=True):
