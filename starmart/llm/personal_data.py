@@ -25,24 +25,46 @@ FORMS = {
 FOUND = "id"
 SPACE = r"\x20\x09-\x0D"
 MARKED_WORD = rf"(?<![^{SPACE}])[^{SPACE}0-9@]*+[0-9@][^{SPACE}]*+"
+PIECE = r"(?s).{4096}.*?(?:(?<=[\x09-\x0D])|(?<=\x20)(?![\x20().0-9-])|\z)|.+"
+MARKED_END = rf"(?s)^.*[0-9@][^{SPACE}]*"
 CONTEXT = 48
 ROUNDS = 3
 ENOUGH = 0.7
 DOUBT = 2
 MATCH = "array<struct<start: long, end: long, text: string, before: string>>"
+PIECES = "array<struct<at: long, before: string, text: string>>"
 
 
-def matches(text: Column, form: str) -> Column:
-    """Matches with their code-point bounds and the text just before them."""
+def pieces(text: Column) -> Column:
+    """The text in pieces of a few thousand characters, each with its start and the text just before it.
+
+    Positions within a piece are found by steps over all earlier ones, which would take too long for a whole
+    book. A piece ends after white space that no form reads across.
+    """
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("tail"), F.array().cast(PIECES).alias("cut"))
+
+    def add(done: Column, piece: Column) -> Column:
+        new = F.struct(done["at"].alias("at"), done["tail"].alias("before"), piece.alias("text"))
+        return F.struct(
+            (done["at"] + F.length(piece)).alias("at"), F.regexp_replace(F.substring(piece, -CONTEXT, CONTEXT), MARKED_END, "").alias("tail"),
+            F.array_append(done["cut"], new).alias("cut"),
+        )
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), start, add)["cut"]
+
+
+def matches(piece: Column, form: str) -> Column:
+    """Matches in a piece with their code-point bounds in the whole text and the text just before them."""
+    text = piece["text"]
     pairs = F.arrays_zip(F.split(text, form, -1).alias("gap"), F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("match"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(MATCH).alias("found"))
+    start = F.struct(piece["at"].alias("at"), piece["before"].alias("tail"), F.array().cast(MATCH).alias("found"))
 
     def add(done: Column, pair: Column) -> Column:
         begin = done["at"] + F.length(pair["gap"])
         end = begin + F.length(pair["match"])
-        before = F.substring(pair["gap"], -CONTEXT, CONTEXT)
+        before = F.substring(F.concat(done["tail"], pair["gap"]), -CONTEXT, CONTEXT)
         match = F.struct(begin.alias("start"), end.alias("end"), pair["match"].alias("text"), before.alias("before"))
-        return F.struct(end.alias("at"), F.array_append(done["found"], match).alias("found"))
+        return F.struct(end.alias("at"), F.lit("").alias("tail"), F.array_append(done["found"], match).alias("found"))
 
     return F.aggregate(F.filter(pairs, lambda p: p["match"].isNotNull()), start, add)["found"]
 
@@ -66,23 +88,25 @@ def valid(kind: str, text: Column) -> Column:
     return F.length(digits(text)).between(8, 15) if kind == "phone" else F.lit(True)
 
 
-def spans_of(text: Column, kind: str) -> Column:
-    found = F.filter(matches(text, FORMS[kind]), lambda m: valid(kind, m["text"]))
+def spans_of(piece: Column, kind: str) -> Column:
+    found = F.filter(matches(piece, FORMS[kind]), lambda m: valid(kind, m["text"]))
     return F.transform(found, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
 
 
-def known_spans(text: Column) -> Column:
-    """Valid spans of the known kinds, by kind, then start."""
-    return F.concat(*(spans_of(text, kind) for kind in FORMS))
+def with_known(piece: Column) -> Column:
+    """The piece with the valid spans of the known kinds in it."""
+    known = F.concat(*(spans_of(piece, kind) for kind in FORMS))
+    return F.struct(*(piece[x].alias(x) for x in ("at", "before", "text")), known.alias("known"))
 
 
-def marked_words(text: Column, known: Column) -> Column:
+def marked_words(piece: Column) -> Column:
     """Words with a digit or @ that begin a known span, or that touch none and look like an identifier."""
+    text, known = piece["text"], piece["known"]
 
     def described(m: Column) -> Column:
         own = F.get(F.filter(known, lambda k: (m["start"] <= k["start"]) & (k["start"] < m["end"])), 0)
         begins = own.isNotNull()
-        span = F.substring(text, (own["start"] + 1).cast("int"), (own["end"] - own["start"]).cast("int"))
+        span = F.substring(text, (own["start"] - piece["at"] + 1).cast("int"), (own["end"] - own["start"]).cast("int"))
         touches = F.exists(known, lambda k: (m["start"] < k["end"]) & (k["start"] < m["end"]))
         likely = ~touches & (F.length(m["text"]) >= 8) & (F.length(digits(m["text"])) >= 3)
         before = F.lower(F.regexp_extract(m["before"], rf"([^{SPACE}]+)[{SPACE}]*$", 1))
@@ -91,7 +115,7 @@ def marked_words(text: Column, known: Column) -> Column:
             begins.alias("known"), (begins | likely).alias("counts"),
         )
 
-    return F.filter(F.transform(matches(text, MARKED_WORD), described), lambda w: w["counts"])
+    return F.filter(F.transform(matches(piece, MARKED_WORD), described), lambda w: w["counts"])
 
 
 def accepted_instances(words: DataFrame) -> DataFrame:
@@ -114,17 +138,17 @@ def personal_data(docs: DataFrame) -> DataFrame:
     one row for each row. `spans` adds the identifiers found by context, of kind "id", to the known ones.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    text, none = F.coalesce("text", F.lit("")), F.array()
-    known = known_spans(text)
     span = "array<struct<kind: string, start: long, end: long>>"
-    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("key"), "text")
-    rows = rows.withColumn("known", F.when(text.rlike("[0-9@]"), known).otherwise(none.cast(span)))
-    words = F.when(text.rlike("[0-9@]"), marked_words(text, F.col("known")))
-    rows = rows.withColumn("words", words).drop("text").withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    marked = F.when(F.col("text").rlike("[0-9@]"), F.transform(pieces(F.col("text")), with_known))
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("key"), marked.alias("pieces"))
+    known = F.concat(*(F.filter(F.flatten("pieces.known"), lambda s: s["kind"] == kind) for kind in FORMS))
+    words = F.flatten(F.transform("pieces", marked_words)).alias("words")
+    rows = rows.select("doc_id", "key", F.coalesce(known, F.array().cast(span)).alias("known"), words)
+    rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     words = rows.select("row", F.inline("words"))
     found = words.where("not known").join(accepted_instances(words.where("pattern != ''")), "instance")
     found = found.groupBy("row").agg(F.sort_array(F.collect_set(F.struct(F.lit(FOUND).alias("kind"), "start", "end"))).alias("found"))
-    spans = F.concat("known", F.coalesce("found", none.cast(span)))
+    spans = F.concat("known", F.coalesce("found", F.array().cast(span)))
     return rows.join(found, "row", "left").select("doc_id", "key", "known", spans.alias("spans"))
 
 

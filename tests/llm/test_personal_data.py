@@ -38,6 +38,13 @@ def test_known_kinds_equal_their_plain_patterns(spark, docs, no_docs, rows):
     assert personal_data(no_docs).count() == 0
 
 
+def test_long_texts_are_searched_in_pieces(spark):
+    parts = ["call +1 (555) 010-0199 or", "a.b@mail.example.org,", "4111 1111 1111 1111\n", "10.0.0.25 😀 x", "+1 555\t0100199", "12  34  56"]
+    texts = [" ".join(parts[(i * i + j) % 6] for i in range(3000)) for j in range(3)] + [" ".join(f"ab{i}c@d.org" for i in range(9000))]
+    found = personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {r.doc_id: [tuple(s) for s in r.known] for r in found} == {i: expected(t) for i, t in enumerate(texts)}
+
+
 def test_contexts_of_known_kinds_reveal_other_identifiers(spark):
     texts = [f"please call +1 (555) 010-01{i:02} now" for i in range(20)]
     texts += ["please call AB12345678 now", "later AB12345678 again", "version 20240101x of it", "call me"]
