@@ -56,12 +56,12 @@ def delivery_days(start: Column | str, end: Column | str) -> Column:
 
 
 def haversine_km(lat1, lng1, lat2, lng2) -> Column:
-    """Great-circle distance in km between two points given in degrees."""
+    """Great-circle distance in km between two points given in degrees (NULL if a coordinate is)."""
     p1, p2 = F.radians(_c(lat1)), F.radians(_c(lat2))
     dp = p2 - p1
     dl = F.radians(_c(lng2)) - F.radians(_c(lng1))
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.when(a > 1, 1.0).otherwise(a)))
 
 
 def nulls_first(cols) -> list[Column]:

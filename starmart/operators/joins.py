@@ -26,21 +26,13 @@ def lookup_key(
     return df.join(side, probe == F.col("__nat"), "left").drop("__nat")
 
 
-def join_left_fanout(df: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    """``df`` left-joined to its 1:N ``children`` on ``key``: one row per match, or one NULL-padded row.
-
-    Written as an inner join plus the rows of ``df`` whose key has no child.
-    A left outer join cannot split its right side, so one key holding a large
-    share of ``children`` would be joined in a single task; an inner join lets
-    adaptive execution split that key on either side.  The unmatched rows come
-    from an anti join against the children's distinct keys, which are reduced
-    map-side before they are shuffled.  Catalyst pushes that anti join down to
-    ``df``'s scan, so only the rows without children run through ``df``'s
-    plan a second time; make this the last join of a pipeline so that the union
-    feeds the next shuffle directly.
+def with_blank_rows(children: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``children`` plus one otherwise NULL row for each value of ``key`` in ``keys`` that has no child.
+
+    An inner join to these rows gives what a left join to ``children`` gives, for parents that have a key.
+    A left outer join cannot split its right side, so one key holding a large share of ``children`` would be
+    joined in a single task; adaptive execution can split an inner join on either side.
     """
-    matched = df.join(children, key, "inner")
-    child_keys = children.select(key).where(F.col(key).isNotNull()).distinct()
-    padding = [F.lit(None).cast(f.dataType).alias(f.name) for f in children.schema.fields if f.name != key]
-    unmatched = df.join(child_keys, key, "left_anti").select("*", *padding)
-    return matched.unionByName(unmatched)
+    keys = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    lacking = keys.join(children.select(key).distinct(), key, "left_anti")
+    return children.unionByName(lacking, allowMissingColumns=True)

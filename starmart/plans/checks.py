@@ -3,9 +3,8 @@
 Declared checks (not-null, unique, relationships) cover the silver and gold
 tables; rule checks cover required keys, negative measures and the agreement
 of order totals with their items.  ``quality_report`` counts failures for all
-69 checks in one job: not-null counts for a table share one aggregation, all
-uniqueness checks share one partial-then-final aggregation, and all relationship
-checks share one anti join.
+69 checks in one job: all checks on single rows of a table share one aggregation,
+all uniqueness checks share another, and all relationship checks share one anti join.
 """
 
 from __future__ import annotations
@@ -76,6 +75,7 @@ RELATIONSHIP_CHECKS: tuple[tuple[str, str, str], ...] = (
     ("fact_order_payment", "customer_key", "dim_customer"),
     ("fact_order_payment", "payment_type_key", "dim_payment_type"),
 )
+ITEM_KEYS = ("order_id", "product_id", "seller_id")
 # Required columns checked by the rule checks on the other seven silver tables.
 REMAINING_KEY_RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("silver_payments", ("order_id",)),
@@ -138,7 +138,7 @@ def check_order_keys(star: StarSchema) -> DataFrame:
 
 def check_item_keys(star: StarSchema) -> DataFrame:
     """Cleaned items lacking order, product or seller id (one row per gap)."""
-    return null_rule_rows(star.silver("silver_order_items"), "silver_order_items", ("order_id", "product_id", "seller_id"))
+    return null_rule_rows(star.silver("silver_order_items"), "silver_order_items", ITEM_KEYS)
 
 
 def check_remaining_keys(star: StarSchema) -> DataFrame:
@@ -164,10 +164,6 @@ def check_order_totals(star: StarSchema, tolerance: float = ORDER_TOTAL_TOLERANC
     ).where(F.col("diff") > tolerance)
 
 
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("failures"))
-
-
 def _with_all_checks(star: StarSchema, names: list[tuple], columns: str, failures: DataFrame) -> DataFrame:
     """Name the failure counts per check id and list every check; one with no failing row gets 0.
 
@@ -183,23 +179,32 @@ def _with_all_checks(star: StarSchema, names: list[tuple], columns: str, failure
     )
 
 
+def _tagged(star: StarSchema, columns: list[tuple[str, str]], value_type: str) -> DataFrame:
+    """(check, value) for each non-NULL value of the listed (table, column) pairs; each table is read once."""
+    parts = []
+    for table in dict.fromkeys(t for t, _ in columns):
+        values = [
+            F.struct(F.lit(i).alias("__check"), F.col(c).cast(value_type).alias("value"))
+            for i, (t, c) in enumerate(columns)
+            if t == table
+        ]
+        parts.append(_table(star, table).select(F.inline(F.array(*values))))
+    return reduce(DataFrame.unionByName, parts).where(F.col("value").isNotNull())
+
+
+def _counted(tagged: DataFrame) -> DataFrame:
+    """Rows per (check, value), counted before they are shuffled, so a frequent value is no hot key."""
+    return tagged.groupBy("__check", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
 def unique_failures(star: StarSchema) -> DataFrame:
     """(check_name, table_name, failures) of every uniqueness check, from one shuffle.
 
-    Each checked column contributes (check id, value) rows to one union; rows
-    are counted per (check, value), partially before the shuffle, and the
-    repeated values counted per check.  The check travels as a small integer and
-    is named only on the final counts.  Values are compared as text, which keeps
-    string and integer keys exactly as distinct as in their own type.
+    The check travels as a small integer and is named only on the final counts.  Values are compared as text,
+    which keeps string and integer keys exactly as distinct as in their own type.
     """
     checked = [(table, c) for table, cols in UNIQUE_CHECKS.items() for c in cols]
-    branches = [
-        _table(star, table)
-        .where(F.col(c).isNotNull())
-        .select(F.lit(i).alias("__check"), F.col(c).cast("string").alias("value"))
-        for i, (table, c) in enumerate(checked)
-    ]
-    per_value = reduce(DataFrame.unionByName, branches).groupBy("__check", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_value = _counted(_tagged(star, checked, "string"))
     failures = per_value.groupBy("__check").agg(F.count_if(F.col("n") > 1).alias("failures"))
     names = [(f"unique_{table}_{c}", table) for table, c in checked]
     return _with_all_checks(star, names, "check_name string, table_name string", failures)
@@ -208,10 +213,8 @@ def unique_failures(star: StarSchema) -> DataFrame:
 def relationship_failures(star: StarSchema) -> DataFrame:
     """(check_name, table_name, key_column, failures) of every relationship check, from one anti join.
 
-    Fact keys and dimension keys of all ten checks are tagged with a small
-    integer check id and meet in a single anti join on (check, key), so the
-    facts are shuffled once instead of once per check.  Surrogate keys are
-    compared as integers.
+    Fact keys are reduced to one row per check and key before they meet the dimensions' keys.  Surrogate keys
+    are compared as integers.
     """
     integral = all(
         isinstance(star.gold(t).schema[col].dataType, IntegralType)
@@ -219,53 +222,53 @@ def relationship_failures(star: StarSchema) -> DataFrame:
         for t in (fact, dim)
     )
     key_type = "long" if integral else "string"
-
-    def tagged(table: str, col: str, check: int) -> DataFrame:
-        return star.gold(table).select(F.lit(check).alias("__check"), F.col(col).cast(key_type).alias("key"))
-
-    children = reduce(
-        DataFrame.unionByName, [tagged(fact, col, i) for i, (fact, col, _) in enumerate(RELATIONSHIP_CHECKS)]
-    ).where(F.col("key").isNotNull())
-    parents = reduce(DataFrame.unionByName, [tagged(dim, col, i) for i, (_, col, dim) in enumerate(RELATIONSHIP_CHECKS)])
-    orphans = children.join(parents, ["__check", "key"], "left_anti")
-    failures = orphans.groupBy("__check").agg(F.count(F.lit(1)).alias("failures"))
+    children = _counted(_tagged(star, [(fact, col) for fact, col, _ in RELATIONSHIP_CHECKS], key_type))
+    parents = _tagged(star, [(dim, col) for _, col, dim in RELATIONSHIP_CHECKS], key_type)
+    orphans = children.join(parents, ["__check", "value"], "left_anti")
+    failures = orphans.groupBy("__check").agg(F.sum("n").alias("failures"))
     names = [(f"relationships_{fact}_{col}_{dim}", fact, col) for fact, col, dim in RELATIONSHIP_CHECKS]
     return _with_all_checks(star, names, "check_name string, table_name string, key_column string", failures)
 
 
-def quality_report(star: StarSchema) -> DataFrame:
-    """All 69 checks: check_name, table_name, kind, failures and passed."""
-    parts: list[DataFrame] = []
+def row_failures(star: StarSchema) -> DataFrame:
+    """(check_name, table_name, kind, failures) of all checks on single rows; each table is read once.
+
+    A rule over several columns or tables counts one failure for each row and column that breaks it.
+    """
+    rules = [("silver_keys_not_null", "silver_orders", "silver_orders", NOT_NULL_CHECKS["silver_orders"], F.isnull)]
+    rules += [("silver_order_items_keys_not_null", "silver_order_items", "silver_order_items", ITEM_KEYS, F.isnull)]
+    rules += [("silver_remaining_keys_not_null", "silver", table, cols, F.isnull) for table, cols in REMAINING_KEY_RULES]
+    rules += [("gold_no_negative_measures", "gold", table, cols, lambda c: F.col(c) < 0) for table, cols in NEGATIVE_MEASURES]
+    parts = []
+    for table, required in NOT_NULL_CHECKS.items():
+        checked = [(f"not_null_{table}_{c}", table, "not_null", F.count_if(F.isnull(c))) for c in required]
+        for name, label, on, cols, broken in rules:
+            if on == table:
+                checked.append((name, label, "rule", reduce(lambda a, b: a + b, [F.count_if(broken(c)) for c in cols])))
+        counts = _table(star, table).agg(*[n.alias(f"n{i}") for i, (*_, n) in enumerate(checked)])
+        named = [
+            F.struct(F.lit(name).alias("check_name"), F.lit(label).alias("table_name"), F.lit(kind).alias("kind"), F.col(f"n{i}").alias("n"))
+            for i, (name, label, kind, _) in enumerate(checked)
+        ]
+        parts.append(counts.select(F.inline(F.array(*named))))
+    # One row per table and check.
+    return reduce(DataFrame.unionByName, parts).groupBy("check_name", "table_name", "kind").agg(F.sum("n").alias("failures"))
 
-    def add(frame: DataFrame, name: str, table: str, kind: str) -> None:
-        parts.append(frame.select(F.lit(name).alias("check_name"), F.lit(table).alias("table_name"),
-                                  F.lit(kind).alias("kind"), F.col("failures").cast("long").alias("failures")))
 
-    for table, cols in NOT_NULL_CHECKS.items():
-        counts = _table(star, table).agg(
-            *[F.count_if(F.col(c).isNull()).alias(c) for c in cols]
-        )
-        stacked = counts.select(
-            F.explode(F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).alias("failures")) for c in cols])).alias("s")
-        ).select("s.col", "s.failures")
-        parts.append(
-            stacked.select(
-                F.concat(F.lit(f"not_null_{table}_"), F.col("col")).alias("check_name"),
-                F.lit(table).alias("table_name"),
-                F.lit("not_null").alias("kind"),
-                F.col("failures").cast("long").alias("failures"),
+def quality_report(star: StarSchema) -> DataFrame:
+    """All 69 checks: check_name, table_name, kind, failures and passed."""
+    totals = check_order_totals(star).agg(F.count(F.lit(1)).alias("failures"))
+    report = (
+        row_failures(star)
+        .unionByName(unique_failures(star).withColumn("kind", F.lit("unique")))
+        .unionByName(relationship_failures(star).drop("key_column").withColumn("kind", F.lit("relationships")))
+        .unionByName(
+            totals.select(
+                F.lit("gold_order_total_consistency").alias("check_name"), F.lit("fact_order").alias("table_name"),
+                F.lit("rule").alias("kind"), "failures",
             )
         )
-    parts.append(unique_failures(star).select("check_name", "table_name", F.lit("unique").alias("kind"), "failures"))
-    parts.append(
-        relationship_failures(star).select("check_name", "table_name", F.lit("relationships").alias("kind"), "failures")
     )
-    add(_count(check_order_keys(star)), "silver_keys_not_null", "silver_orders", "rule")
-    add(_count(check_item_keys(star)), "silver_order_items_keys_not_null", "silver_order_items", "rule")
-    add(_count(check_remaining_keys(star)), "silver_remaining_keys_not_null", "silver", "rule")
-    add(_count(check_no_negative_measures(star)), "gold_no_negative_measures", "gold", "rule")
-    add(_count(check_order_totals(star)), "gold_order_total_consistency", "fact_order", "rule")
-    report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("passed", F.col("failures") == 0)
 
 

@@ -47,30 +47,36 @@ DIM_PRODUCT_COLUMNS = [
 ]
 
 
-def _with_centroid(df: DataFrame, zip_col: str, centroids: DataFrame) -> DataFrame:
+def with_centroid(df: DataFrame, zip_col: str, centroids: DataFrame) -> DataFrame:
+    """Add the mean coordinates of each row's zip prefix (NULL without any)."""
     side = centroids.withColumnRenamed("geolocation_zip_code_prefix", "__zip")
     return df.join(side, F.col(zip_col) == F.col("__zip"), "left").drop("__zip")
 
 
 def dim_customer(silver_customers: DataFrame, silver_geolocation: DataFrame) -> DataFrame:
     """Each cleaned customer with its zip prefix's mean coordinates, keyed in customer_id order."""
-    joined = _with_centroid(silver_customers, "customer_zip_code_prefix", zip_centroids(silver_geolocation))
+    joined = with_centroid(silver_customers, "customer_zip_code_prefix", zip_centroids(silver_geolocation))
     return surrogate_key(joined, ["customer_id"], "customer_key", output=DIM_CUSTOMER_COLUMNS[1:])
 
 
 def dim_seller(silver_sellers: DataFrame, silver_geolocation: DataFrame) -> DataFrame:
     """Each cleaned seller with its zip prefix's mean coordinates, keyed in seller_id order."""
-    joined = _with_centroid(silver_sellers, "seller_zip_code_prefix", zip_centroids(silver_geolocation))
+    joined = with_centroid(silver_sellers, "seller_zip_code_prefix", zip_centroids(silver_geolocation))
     return surrogate_key(joined, ["seller_id"], "seller_key", output=DIM_SELLER_COLUMNS[1:])
 
 
+def with_english_category(silver_products: DataFrame, silver_categories: DataFrame) -> DataFrame:
+    """Each cleaned product with each translation of its category (NULL without one)."""
+    return silver_products.join(silver_categories, "product_category_name", "left")
+
+
 def dim_product(silver_products: DataFrame, silver_categories: DataFrame) -> DataFrame:
     """Cleaned products with the English category name, keyed in product_id order.
 
     A category listed twice in the translations doubles its products; a NULL or
     untranslated category gives a NULL English name.
     """
-    joined = silver_products.join(silver_categories, "product_category_name", "left")
+    joined = with_english_category(silver_products, silver_categories)
     return surrogate_key(joined, ["product_id"], "product_key", output=DIM_PRODUCT_COLUMNS[1:])
 
 
@@ -97,9 +103,7 @@ def dim_date(silver_orders: DataFrame) -> DataFrame:
 def dim_order_status(silver_orders: DataFrame) -> DataFrame:
     """Distinct status texts of clean orders, keyed in code-point order.
 
-    The distinct step runs partial aggregation on every task, so only a handful
-    of status texts reach the single ordered numbering (the count is checked; an
-    unexpectedly long list is numbered in parallel instead).
+    The distinct step runs partial aggregation on every task, so few rows reach the numbering.
     """
     statuses = silver_orders.where(F.col("order_status").isNotNull()).select("order_status").distinct()
     return surrogate_key(statuses, ["order_status"], "order_status_key")

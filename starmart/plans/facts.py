@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.functions.scalar import date_key, delivery_days, fill_default, line_total
 from starmart.operators.aggregates import order_invalid_payment, order_totals
 from starmart.operators.cleaning import keep_valid
-from starmart.operators.joins import join_left_fanout, lookup_key
+from starmart.operators.joins import lookup_key, with_blank_rows
 from starmart.operators.keys import surrogate_key
 from starmart.plans.dimensions import DIMENSION_CTES
 
@@ -90,9 +90,8 @@ def fact_order(
     per_order = orders.join(order_totals(silver_order_items), "order_id", "left").join(
         order_invalid_payment(silver_payments), "order_id", "left"
     )
-    # The review fan-out comes last, so the union of its two branches feeds the
-    # key assignment's range shuffle directly instead of needing its own.
-    rows = join_left_fanout(per_order, silver_reviews.select("order_id", "review_score"), "order_id")
+    reviews = with_blank_rows(silver_reviews.select("order_id", "review_score"), silver_orders, "order_id")
+    rows = per_order.join(reviews, "order_id")
     shaped = rows.select(
         "order_id",
         "date_key",

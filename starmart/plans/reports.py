@@ -64,11 +64,6 @@ GROUP BY 1, 2, 3
 # ---------------------------------------------------------------------------
 
 
-def date_of_key(col: str = "date_key"):
-    """The calendar date of an integer yyyyMMdd key."""
-    return F.to_date(F.col(col).cast("string"), "yyyyMMdd")
-
-
 def item_geography(fact_order_item: DataFrame, dim_customer: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """Item facts whose buyer and seller both have zip-centroid coordinates, with the distance between them."""
     cust = dim_customer.select(
@@ -100,9 +95,10 @@ def distance_band(col: str = "distance_km"):
     return expr
 
 
-def freight_by_distance_band(fact_order_item: DataFrame, dim_customer: DataFrame, dim_seller: DataFrame) -> DataFrame:
+def freight_by_distance_band(item_sales: DataFrame) -> DataFrame:
     """Item count, mean freight and mean distance per buyer-seller distance band."""
-    rows = item_geography(fact_order_item, dim_customer, dim_seller)
+    distance = haversine_km("geolocation_lat", "geolocation_lng", "seller_lat", "seller_lng")
+    rows = item_sales.select("freight_value", distance.alias("distance_km")).where(F.col("distance_km").isNotNull())
     return rows.groupBy(distance_band().alias("distance_band")).agg(
         F.count(F.lit(1)).alias("items"),
         F.avg("freight_value").alias("avg_freight"),
@@ -110,16 +106,14 @@ def freight_by_distance_band(fact_order_item: DataFrame, dim_customer: DataFrame
     )
 
 
-def category_pair_counts(fact_order_item: DataFrame, dim_product: DataFrame) -> DataFrame:
+def category_pair_counts(item_sales: DataFrame) -> DataFrame:
     """Orders holding items of two different English categories, per unordered category pair.
 
     Each order is first reduced to its distinct categories, so the pairs of one
     order are bounded by the number of categories, not by its item count.
     """
     cats = (
-        fact_order_item.select("order_id", "product_key")
-        .join(dim_product.select("product_key", "product_category_name_english"), "product_key")
-        .where(F.col("product_category_name_english").isNotNull())
+        item_sales.where(F.col("product_category_name_english").isNotNull())
         .select("order_id", F.col("product_category_name_english").alias("category"))
         .distinct()
     )
@@ -137,38 +131,35 @@ def purchase_heatmap(silver_orders: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("orders"))
 
 
-def daily_revenue(fact_order_item: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Item revenue per date-dimension date (0 when no item fact falls on it)."""
-    per_key = fact_order_item.groupBy("date_key").agg(F.sum("price").alias("__rev"))
-    return dim_date.select("date_key", "full_date").join(per_key, "date_key", "left").select(
+def daily_revenue(item_sales: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Item revenue per date-dimension date (0 when no item was sold on it)."""
+    per_day = item_sales.groupBy(F.col("purchase_date").alias("full_date")).agg(F.sum("price").alias("__rev"))
+    return dim_date.select("full_date").join(per_day, "full_date", "left").select(
         "full_date", F.coalesce(F.col("__rev"), F.lit(0.0)).alias("revenue")
     )
 
 
-def daily_revenue_running_total(fact_order_item: DataFrame, dim_date: DataFrame) -> DataFrame:
+def daily_revenue_running_total(item_sales: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Daily item revenue with its running total since the first purchase date.
 
     The date dimension has one row per calendar day with a purchase, so the
     ordered pass runs over a few thousand rows.
     """
-    daily = daily_revenue(fact_order_item, dim_date)
+    daily = daily_revenue(item_sales, dim_date)
     upto = Window.orderBy("full_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("running_revenue", F.sum("revenue").over(upto))
 
 
-def revenue_7day_average(fact_order_item: DataFrame, dim_date: DataFrame) -> DataFrame:
+def revenue_7day_average(item_sales: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Seven-calendar-day moving average of daily item revenue (missing days count as 0)."""
-    daily = daily_revenue(fact_order_item, dim_date).withColumn("__day", F.unix_date("full_date"))
+    daily = daily_revenue(item_sales, dim_date).withColumn("__day", F.unix_date("full_date"))
     week = Window.orderBy("__day").rangeBetween(-6, 0)
     return daily.select("full_date", "revenue", (F.sum("revenue").over(week) / 7.0).alias("avg_7d"))
 
 
-def _seller_revenue(fact_order_item: DataFrame) -> DataFrame:
-    return (
-        fact_order_item.where(F.col("seller_key").isNotNull())
-        .groupBy("seller_key")
-        .agg(F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"))
-    )
+def _seller_revenue(items: DataFrame, seller: str) -> DataFrame:
+    """Item revenue per known value of the ``seller`` column."""
+    return items.where(F.col(seller).isNotNull()).groupBy(seller).agg(F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"))
 
 
 def seller_rank_in_state(fact_order_item: DataFrame, dim_seller: DataFrame) -> DataFrame:
@@ -178,7 +169,7 @@ def seller_rank_in_state(fact_order_item: DataFrame, dim_seller: DataFrame) -> D
     revenue), so a state holding most sellers is still spread over many tasks.
     """
     rev = stage(
-        _seller_revenue(fact_order_item).join(dim_seller.select("seller_key", "seller_id", "seller_state"), "seller_key"),
+        _seller_revenue(fact_order_item, "seller_key").join(dim_seller.select("seller_key", "seller_id", "seller_state"), "seller_key"),
         "seller-revenue",
     )
     ranked = dense_rank_within(rev, "seller_state", "revenue", "state_rank")
@@ -283,12 +274,11 @@ def review_score_monthly(silver_reviews: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("reviews"))
 
 
-def payment_type_mix(fact_order_payment: DataFrame, dim_payment_type: DataFrame) -> DataFrame:
+def payment_type_mix(payment_sales: DataFrame) -> DataFrame:
     """Monthly payment count, value and value share per payment type."""
-    rows = fact_order_payment.join(dim_payment_type, "payment_type_key", "left")
-    monthly = rows.groupBy(
-        (F.col("date_key") / 10000).cast("int").alias("year"),
-        ((F.col("date_key") / 100).cast("int") % 100).alias("month"),
+    monthly = payment_sales.groupBy(
+        F.year("purchase_date").alias("year"),
+        F.month("purchase_date").alias("month"),
         "payment_type",
     ).agg(F.count(F.lit(1)).alias("payments"), F.coalesce(F.sum("payment_value"), F.lit(0.0)).alias("value"))
     # A month has a handful of payment types, so this window's partitions are tiny.
@@ -322,44 +312,33 @@ def payment_reconciliation(silver_orders: DataFrame, silver_order_items: DataFra
     return rows.withColumn("diff", F.col("paid") - F.col("billed")).where(F.abs(F.col("diff")) > 0.01)
 
 
-def seller_revenue_by_id(fact_order_item: DataFrame, dim_seller: DataFrame) -> DataFrame:
-    """Revenue per seller_id over item facts with a seller key."""
-    return (
-        _seller_revenue(fact_order_item)
-        .join(dim_seller.select("seller_key", "seller_id"), "seller_key")
-        .groupBy("seller_id")
-        .agg(F.sum("revenue").alias("revenue"))
-    )
-
-
-def top_sellers_by_revenue(fact_order_item: DataFrame, dim_seller: DataFrame, n: int = 10) -> DataFrame:
+def top_sellers_by_revenue(item_sales: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` sellers with the highest item revenue, ties by seller_id."""
-    top = seller_revenue_by_id(fact_order_item, dim_seller).orderBy(F.col("revenue").desc(), F.col("seller_id").asc()).limit(n)
+    top = _seller_revenue(item_sales, "seller_id").orderBy(F.col("revenue").desc(), F.col("seller_id").asc()).limit(n)
     w = Window.orderBy(F.col("revenue").desc(), F.col("seller_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "seller_id", "revenue")
 
 
-def seller_revenue_pareto(fact_order_item: DataFrame, dim_seller: DataFrame) -> DataFrame:
+def seller_revenue_pareto(item_sales: DataFrame) -> DataFrame:
     """Sellers by descending revenue with their cumulative share of total revenue.
 
     Position and running revenue come from a range-bucketed ordered pass, so no
     single task sorts every seller.
     """
-    rev = seller_revenue_by_id(fact_order_item, dim_seller)
-    total = rev.agg(F.sum("revenue")).scalar()
     ranked = ordered_running_total(
-        rev, [F.col("revenue").desc(), F.col("seller_id").asc()], "revenue", position="position", running="__cum"
+        _seller_revenue(item_sales, "seller_id"), [F.col("revenue").desc(), F.col("seller_id").asc()], "revenue", position="position", running="__cum"
     )
+    total = ranked.agg(F.sum("revenue")).scalar()
     return ranked.select(
         "position", "seller_id", "revenue", F.when(total != 0, F.col("__cum") / total).alias("cumulative_share")
     )
 
 
-def monthly_revenue(fact_order_item: DataFrame) -> DataFrame:
-    """Items, orders, revenue and freight per purchase month of the item facts."""
-    return fact_order_item.groupBy(
-        (F.col("date_key") / 10000).cast("int").alias("year"),
-        ((F.col("date_key") / 100).cast("int") % 100).alias("month"),
+def monthly_revenue(item_sales: DataFrame) -> DataFrame:
+    """Items, orders, revenue and freight per purchase month."""
+    return item_sales.groupBy(
+        F.year("purchase_date").alias("year"),
+        F.month("purchase_date").alias("month"),
     ).agg(
         F.count(F.lit(1)).alias("items"),
         F.countDistinct("order_id").alias("orders"),
@@ -368,18 +347,15 @@ def monthly_revenue(fact_order_item: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_category(fact_order_item: DataFrame, dim_product: DataFrame) -> DataFrame:
+def revenue_by_category(item_sales: DataFrame) -> DataFrame:
     """Items, revenue and revenue share per English category; the rest in one NULL group."""
-    rows = fact_order_item.join(
-        dim_product.select("product_key", "product_category_name_english"), "product_key", "left"
-    )
-    total = fact_order_item.agg(F.sum("price")).scalar()
-    return rows.groupBy("product_category_name_english").agg(
+    total = F.sum("revenue").over(Window.partitionBy())  # one row for each category
+    return item_sales.groupBy("product_category_name_english").agg(
         F.count(F.lit(1)).alias("items"), F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue")
     ).withColumn("share", F.when(total != 0, F.col("revenue") / total))
 
 
-def product_dimension_freight(fact_order_item: DataFrame, dim_product: DataFrame) -> DataFrame:
+def product_dimension_freight(item_sales: DataFrame) -> DataFrame:
     """Per English category: items, freight, and freight per kilogram and per litre of package.
 
     Untranslated or unknown products form one NULL group.  Freight per kilogram
@@ -388,8 +364,8 @@ def product_dimension_freight(fact_order_item: DataFrame, dim_product: DataFrame
     x width in cm, / 1000).  An item of unknown size counts in items and freight
     only; a ratio is NULL when no item of the category has that size.
     """
-    sizes = dim_product.select(
-        "product_key",
+    rows = item_sales.select(
+        "freight_value",
         "product_category_name_english",
         (F.col("product_weight_g").cast("double") / 1000.0).alias("__kg"),
         (
@@ -399,7 +375,6 @@ def product_dimension_freight(fact_order_item: DataFrame, dim_product: DataFrame
             / 1000.0
         ).alias("__litres"),
     )
-    rows = fact_order_item.select("product_key", "freight_value").join(sizes, "product_key", "left")
 
     def per_unit(size: str) -> Column:
         known = F.col(size) > 0
@@ -412,6 +387,7 @@ def product_dimension_freight(fact_order_item: DataFrame, dim_product: DataFrame
         per_unit("__litres").alias("freight_per_litre"),
     )
 
+
 def seller_cancellation_rate(latest_orders: DataFrame, silver_order_items: DataFrame) -> DataFrame:
     """Per seller with a valid item: its orders and the share whose latest status is canceled or unavailable.
 
@@ -447,18 +423,15 @@ def seller_scorecard(fact_order_item: DataFrame, dim_seller: DataFrame) -> DataF
     )
 
 
-def top_products_per_category(fact_order_item: DataFrame, dim_product: DataFrame, n: int = 3) -> DataFrame:
+def top_products_per_category(item_sales: DataFrame, n: int = 3) -> DataFrame:
     """Per English category, its ``n`` products with the highest item revenue.
 
     The rank filter right after the window lets Spark keep only ``n`` rows per
     category inside each task before the shuffle, so a popular category does
     not bring all its products into one task.
     """
-    prod = dim_product.select("product_key", "product_id", "product_category_name_english").where(
-        F.col("product_category_name_english").isNotNull()
-    )
     rev = (
-        fact_order_item.join(prod, "product_key")
+        item_sales.where(F.col("product_category_name_english").isNotNull())
         .groupBy("product_category_name_english", "product_id")
         .agg(F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"))
     )
@@ -468,16 +441,9 @@ def top_products_per_category(fact_order_item: DataFrame, dim_product: DataFrame
     )
 
 
-def person_items(fact_order_item: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Item facts with a customer key, mapped to the person and the purchase date."""
-    return fact_order_item.where(F.col("customer_key").isNotNull()).join(
-        dim_customer.select("customer_key", "customer_unique_id"), "customer_key"
-    ).withColumn("purchase_date", date_of_key())
-
-
-def customer_lifetime_value(fact_order_item: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def customer_lifetime_value(item_sales: DataFrame) -> DataFrame:
     """Per person: orders, items, total spent and first and last purchase dates."""
-    return person_items(fact_order_item, dim_customer).groupBy("customer_unique_id").agg(
+    return item_sales.where(F.col("customer_id").isNotNull()).groupBy("customer_unique_id").agg(
         F.countDistinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("items"),
         F.coalesce(F.sum("total_value"), F.lit(0.0)).alias("spent"),
@@ -547,27 +513,28 @@ def _count_strictly_before(values: DataFrame, col: str, descending: bool) -> Dat
     return ranked.select(col, (F.col("__upto") - F.col("__cnt")).alias(f"__before_{col}"))
 
 
-def rfm_scores(fact_order_item: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def recency_frequency_monetary(item_sales: DataFrame) -> DataFrame:
+    """Per person: days between its last and the latest purchase of all, number of orders and money spent."""
+    latest = item_sales.agg(F.max("purchase_date")).scalar()
+    return customer_lifetime_value(item_sales).select(
+        "customer_unique_id",
+        F.datediff(latest, F.col("last_purchase")).alias("recency_days"),
+        F.col("orders").alias("frequency"),
+        F.col("spent").alias("monetary"),
+    )
+
+
+def rfm_scores(item_sales: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per person with quintile scores 1..5.
 
     A score is 1 + floor(5 * persons strictly worse / N).  The counts of strictly
     worse persons come from a distributed running total over the distinct values,
     so equal values get equal scores without a global sort in one task.
     """
-    clv = customer_lifetime_value(fact_order_item, dim_customer)
-    latest = fact_order_item.agg(F.max(date_of_key())).scalar()
-    n = clv.agg(F.count(F.lit(1))).scalar()
     # Floating-point sums depend on summation order, so the per-person table is
     # staged once; the value counts below are joined back on exact values.
-    people = stage(
-        clv.select(
-            "customer_unique_id",
-            F.datediff(latest, F.col("last_purchase")).alias("recency_days"),
-            F.col("orders").alias("frequency"),
-            F.col("spent").alias("monetary"),
-        ),
-        "rfm",
-    )
+    people = stage(recency_frequency_monetary(item_sales), "rfm")
+    n = people.agg(F.count(F.lit(1))).scalar()
     r = _count_strictly_before(people.select("recency_days"), "recency_days", descending=True)
     f = _count_strictly_before(people.select("frequency"), "frequency", descending=False)
     m = _count_strictly_before(people.select("monetary"), "monetary", descending=False)
@@ -627,12 +594,9 @@ def approx_heavy_sellers(
     ).where(F.col("items") >= F.lit(share * 0.95) * n).withColumn("share", F.col("items") / n)
 
 
-def seller_customer_state_flows(fact_order_item: DataFrame, dim_seller: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def seller_customer_state_flows(item_sales: DataFrame) -> DataFrame:
     """Items and revenue per (seller state, customer state) pair."""
-    rows = fact_order_item.join(dim_seller.select("seller_key", "seller_state"), "seller_key", "left").join(
-        dim_customer.select("customer_key", "customer_state"), "customer_key", "left"
-    )
-    return rows.groupBy("seller_state", "customer_state").agg(
+    return item_sales.groupBy("seller_state", "customer_state").agg(
         F.count(F.lit(1)).alias("items"), F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue")
     ).withColumn(
         "same_state", F.coalesce(F.col("seller_state") == F.col("customer_state"), F.lit(False))

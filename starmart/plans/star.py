@@ -12,8 +12,9 @@ from typing import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.aggregates import zip_centroids
 from starmart.plans import dimensions as dims
-from starmart.plans import facts
+from starmart.plans import facts, sales
 from starmart.plans.silver import CLEANERS
 from starmart.schemas import SILVER_NAME
 from starmart.sources.tables import RawTables
@@ -52,6 +53,26 @@ class StarSchema:
             return self.gold(attr)
         raise AttributeError(attr)
 
+    # -- unnumbered rows for reports ------------------------------------------
+    def _customers(self) -> DataFrame:
+        columns = ["customer_id", "customer_unique_id", "customer_state", "customer_zip_code_prefix"]
+        return self.silver("silver_customers").select(columns)
+
+    def item_sales(self, located: bool = False) -> DataFrame:
+        """Sold items with their buyer, product and seller; ``located`` adds both sides' coordinates."""
+        customers = self._customers()
+        sellers = self.silver("silver_sellers").select("seller_id", "seller_state", "seller_zip_code_prefix")
+        if located:
+            centroids = zip_centroids(self.silver("silver_geolocation"))
+            customers = dims.with_centroid(customers, "customer_zip_code_prefix", centroids)
+            sellers = dims.with_centroid(sellers, "seller_zip_code_prefix", centroids)
+        products = dims.with_english_category(self.silver("silver_products"), self.silver("silver_categories"))
+        return sales.item_sales(self.silver("silver_orders"), self.silver("silver_order_items"), customers, products, sellers)
+
+    def payment_sales(self) -> DataFrame:
+        """Valid payments of clean orders with the purchase date."""
+        return sales.payment_sales(self.silver("silver_orders"), self.silver("silver_payments"), self._customers())
+
     # -- gold ---------------------------------------------------------------
     def _builders(self) -> dict[str, Callable[[], DataFrame]]:
         s = self.silver

@@ -177,12 +177,12 @@ def customer_seller_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def freight_by_distance_band(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _star(spark, raw_dir)
-    return reports.freight_by_distance_band(s.fact_order_item, s.dim_customer, s.dim_seller)
+    return reports.freight_by_distance_band(s.item_sales(located=True))
 
 
 def category_pair_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _star(spark, raw_dir)
-    return reports.category_pair_counts(s.fact_order_item, s.dim_product)
+    return reports.category_pair_counts(s.item_sales())
 
 
 def purchase_heatmap(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -191,12 +191,12 @@ def purchase_heatmap(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def daily_revenue_running_total(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _star(spark, raw_dir)
-    return reports.daily_revenue_running_total(s.fact_order_item, s.dim_date)
+    return reports.daily_revenue_running_total(s.item_sales(), s.dim_date)
 
 
 def revenue_7day_average(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _star(spark, raw_dir)
-    return reports.revenue_7day_average(s.fact_order_item, s.dim_date)
+    return reports.revenue_7day_average(s.item_sales(), s.dim_date)
 
 
 def seller_rank_in_state(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -234,7 +234,7 @@ def review_score_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def payment_type_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _star(spark, raw_dir)
-    return reports.payment_type_mix(s.fact_order_payment, s.dim_payment_type)
+    return reports.payment_type_mix(s.payment_sales())
 
 
 def installment_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -248,21 +248,21 @@ def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def top_sellers_by_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _star(spark, raw_dir)
-    return reports.top_sellers_by_revenue(s.fact_order_item, s.dim_seller)
+    return reports.top_sellers_by_revenue(s.item_sales())
 
 
 def seller_revenue_pareto(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _star(spark, raw_dir)
-    return reports.seller_revenue_pareto(s.fact_order_item, s.dim_seller)
+    return reports.seller_revenue_pareto(s.item_sales())
 
 
 def monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.monthly_revenue(_star(spark, raw_dir).fact_order_item)
+    return reports.monthly_revenue(_star(spark, raw_dir).item_sales())
 
 
 def revenue_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _star(spark, raw_dir)
-    return reports.revenue_by_category(s.fact_order_item, s.dim_product)
+    return reports.revenue_by_category(s.item_sales())
 
 
 def seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -277,12 +277,12 @@ def seller_cancellation_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _star(spark, raw_dir)
-    return reports.top_products_per_category(s.fact_order_item, s.dim_product)
+    return reports.top_products_per_category(s.item_sales())
 
 
 def customer_lifetime_value(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _star(spark, raw_dir)
-    return reports.customer_lifetime_value(s.fact_order_item, s.dim_customer)
+    return reports.customer_lifetime_value(s.item_sales())
 
 
 def repeat_purchase_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -297,7 +297,7 @@ def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _star(spark, raw_dir)
-    return reports.rfm_scores(s.fact_order_item, s.dim_customer)
+    return reports.rfm_scores(s.item_sales())
 
 
 def approx_distinct_buyers_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -311,7 +311,7 @@ def approx_heavy_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def seller_customer_state_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _star(spark, raw_dir)
-    return reports.seller_customer_state_flows(s.fact_order_item, s.dim_seller, s.dim_customer)
+    return reports.seller_customer_state_flows(s.item_sales())
 
 
 def review_word_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -400,12 +400,12 @@ def buyer_seller_components(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def customer_kmeans(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _star(spark, raw_dir)
-    return models.customer_kmeans(s.fact_order_item, s.dim_customer)
+    return models.customer_kmeans(s.item_sales())
 
 
 def zip_hub_kmeans(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _star(spark, raw_dir)
-    return models.zip_hub_kmeans(s.fact_order_item, s.dim_customer)
+    return models.zip_hub_kmeans(s.item_sales(located=True))
 
 
 def low_score_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -415,7 +415,7 @@ def low_score_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def delivery_days_regression(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _star(spark, raw_dir)
-    return models.delivery_days_regression(s.silver_orders, s.fact_order_item, s.dim_customer, s.dim_seller, s.dim_product)
+    return models.delivery_days_regression(s.silver_orders, s.item_sales(located=True))
 
 
 def review_sentiment_model(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -473,7 +473,7 @@ def customer_state_basket_size(spark: SparkSession, raw_dir: str) -> DataFrame:
 def product_dimension_freight(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per English category: items, freight, and freight per kilogram and per litre of package."""
     s = _star(spark, raw_dir)
-    return reports.product_dimension_freight(s.fact_order_item, s.dim_product)
+    return reports.product_dimension_freight(s.item_sales())
 
 
 def seller_response_to_low_scores(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -47,18 +47,26 @@ def test_keyed_tables_read_as_plain_scans(spark):
         assert op not in plan, op
 
 
-def test_fanout_join_is_inner_plus_anti_without_outer_join(spark):
-    from starmart.operators.joins import join_left_fanout
-
-    s_orders = StarSchema.from_raw_dir(spark, data_dir("sf0.001")).silver_orders.select("order_id", "customer_id")
-    reviews = q.silver_reviews(spark, data_dir("sf0.001")).select("order_id", "review_score")
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = _plan(join_left_fanout(s_orders, reviews, "order_id"))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert "SortMergeJoin [order_id" in plan and "Inner" in plan and "LeftAnti" in plan
-    assert "LeftOuter" not in plan
-    # The anti join's review keys are reduced before their shuffle.
-    assert plan.count("HashAggregate") >= 2
+def test_order_fact_reads_items_and_payments_once(spark, monkeypatch):
+    from starmart.plans import facts
+
+    monkeypatch.setattr(facts, "surrogate_key", lambda rows, *_: rows)
+    star = StarSchema.from_raw_dir(spark, data_dir("sf0.001"))
+    plan = _plan(star.fact_order)
+    assert plan.count("raw_order_items.parquet") == 1 and plan.count("raw_payments.parquet") == 1
+
+
+REPORTS = [
+    "monthly_revenue", "daily_revenue_running_total", "revenue_7day_average", "revenue_by_category", "top_sellers_by_revenue",
+    "top_products_per_category", "category_pair_counts", "freight_by_distance_band", "customer_lifetime_value",
+    "seller_customer_state_flows", "payment_type_mix", "product_dimension_freight",
+]
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_write_nothing_before_they_answer(spark, monkeypatch, name):
+    def refuse(*_):
+        raise AssertionError("staged rows")
+
+    monkeypatch.setattr("starmart.operators.keys.staging_path", refuse)
+    getattr(q, name)(spark, data_dir("sf0.001"))
