@@ -156,16 +156,24 @@ def redacted(docs: DataFrame) -> DataFrame:
     """All documents with each span of personal data replaced by its kind in brackets; keeps all columns."""
     spans = personal_data(docs).where(F.size("spans") > 0).groupBy(F.col("key").alias("__key")).agg(F.max("spans").alias("__spans"))
     ordered = F.array_sort(F.transform("__spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    spans = spans.select("__key", ordered.alias("__spans"))
 
-    def replace(done: Column, s: Column) -> Column:
-        kept = F.substring("text", (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int"))
-        more = F.concat(done["out"], kept, F.lit("["), s["kind"], F.lit("]"))
-        new = s["start"] >= done["at"]
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(new, more).otherwise(done["out"]).alias("out"))
+    def hidden(piece: Column) -> Column:  # no span crosses the end of a piece
+        text, first = piece["text"], piece["at"] - 1
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    rest = lambda done: F.concat(done["out"], F.substring("text", (done["at"] + 1).cast("int"), F.length("text")))
-    text = F.when(F.col("__spans").isNull(), F.col("text")).otherwise(F.aggregate(ordered, start, replace, rest))
+        def replace(done: Column, s: Column) -> Column:
+            kept = F.substring(text, (done["at"] - first).cast("int"), (s["start"] - done["at"]).cast("int"))
+            more = F.concat(done["out"], kept, F.lit("["), s["kind"], F.lit("]"))
+            new = s["start"] >= done["at"]
+            return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(new, more).otherwise(done["out"]).alias("out"))
+
+        own = F.filter("__spans", lambda s: (s["start"] > first) & (s["start"] <= first + F.length(text)))
+        start = F.struct(piece["at"].alias("at"), F.lit("").alias("out"))
+        rest = lambda done: F.concat(done["out"], F.substring(text, (done["at"] - first).cast("int"), F.length(text)))
+        return F.aggregate(own, start, replace, rest)
+
+    changed = F.array_join(F.transform(pieces(F.col("text")), hidden), "")
+    text = F.when(F.col("__spans").isNull(), F.col("text")).otherwise(changed)
     joined = docs.withColumn("__key", F.xxhash64("doc_id", "text")).join(spans, "__key", "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -45,6 +45,12 @@ def test_long_texts_are_searched_in_pieces(spark):
     assert {r.doc_id: [tuple(s) for s in r.known] for r in found} == {i: expected(t) for i, t in enumerate(texts)}
 
 
+def test_long_texts_are_redacted_whole(spark):
+    text = " ".join(f"call {i} +1 (555) 010-0199 or 😀 a{i}@mail.example.org,\nplease" for i in range(2000))
+    want = re.sub(FORMS["phone"], "[phone]", re.sub(FORMS["email"], "[email]", text))
+    assert redacted(spark.createDataFrame([(1, text)], "doc_id int, text string")).first().text == want
+
+
 def test_contexts_of_known_kinds_reveal_other_identifiers(spark):
     texts = [f"please call +1 (555) 010-01{i:02} now" for i in range(20)]
     texts += ["please call AB12345678 now", "later AB12345678 again", "version 20240101x of it", "call me"]
