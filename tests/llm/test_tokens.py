@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from starmart.llm import packing
 from starmart.llm.packing import pack_documents, slots, solve
 from starmart.llm.token_counts import count_long, count_short, token_counts
 
@@ -38,6 +39,14 @@ def test_spliced_chunks_equal_the_whole(file, text):
     assert count_long(tokenizer, text, 700, 32) == len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def test_wide_gaps_are_encoded_as_within_the_text(monkeypatch):
+    ranks, whole = os.path.join(FOLDER, "byte_bpe_50k.tiktoken"), Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    assert len(packing.encode(ranks, " " * 1_500_000 + "x")) > 1
+    monkeypatch.setattr(packing, "WIDE_GAP", 50)
+    text = "ab" + " " * 77 + "c " + "\n" * 99 + "<|endoftext|>" + " \t" * 60 + "'s" + "\u3000" * 51 + "  x" + " " * 64
+    assert packing.encode(ranks, text) == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_every_item_has_one_slot_and_little_is_wasted():
     demand = np.random.default_rng(0).integers(0, 900, 64)
     plan = solve(demand)
