@@ -5,7 +5,8 @@ The words of each source, its documents in a pseudorandom order, form one stream
 shard, so the sources' counts in a shard are multinomial, while their totals meet the targets. A slot finds
 its block through a pseudorandom permutation of the source's block numbers: a pass over the permutation uses
 each block once before any is repeated. Slots and blocks are then joined by source and number. Positions in
-the stream are sums over small cells of documents, so no source is ever read by one task.
+the stream are sums over small cells of documents, so no source is ever read by one task. The last pass leaves
+a source's short last block for its end, so the words taken are exactly the rounded target.
 """
 
 from __future__ import annotations
@@ -52,20 +53,22 @@ def draw_slots(targets: DataFrame, seed: int) -> DataFrame:
     wanted = F.round("target").cast("long")
     rounds = F.floor(wanted / F.col("source_size"))
     rest = wanted - rounds * F.col("source_size")
-    step = F.coalesce(*(F.when(F.col("blocks") % p != 0, F.lit(p)) for p in PRIMES))
+    step = F.coalesce(*(F.when((F.col("blocks") % p != 0) & (F.col("full") % p != 0), F.lit(p)) for p in PRIMES))
     plan = targets.where("source_size > 0").select(
-        "place", blocks.alias("blocks"), (rounds * blocks).alias("whole"), rest.alias("rest"),
+        "place", blocks.alias("blocks"), F.greatest(F.expr(f"source_size div {BLOCK}"), F.lit(1)).alias("full"),
+        (rounds * blocks).alias("whole"), rest.alias("rest"),
         (F.sum(F.ceil(F.col("target") / BLOCK)).over(Window.partitionBy()) / SHARD + 1).cast("long").alias("shards"),
     )
     plan = plan.withColumn("step", step).withColumn("slots", F.col("whole") + F.ceil(F.col("rest") / BLOCK))
     runs = plan.where("slots > 0").withColumn("run", F.explode(F.sequence(F.lit(0), F.expr(f"(slots - 1) div {RUN}"))))
     numbers = F.sequence(F.col("run") * RUN, F.least((F.col("run") + 1) * RUN, "slots") - 1)
     slots = runs.repartition("place", "run").withColumn("slot", F.explode(numbers))
-    shift = F.pmod(F.xxhash64("place", F.lit(seed), F.expr("slot div blocks")), "blocks")
+    cycle = F.when(F.col("slot") < F.col("whole"), F.col("blocks")).otherwise(F.col("full"))
+    at, shift = F.col("slot") % F.col("blocks"), F.pmod(F.xxhash64("place", F.lit(seed), F.expr("slot div blocks")), cycle)
     left = F.col("rest") - (F.col("slot") - F.col("whole")) * BLOCK
     return slots.select(
         "place",
-        F.pmod((F.col("slot") % F.col("blocks")) * F.col("step") + shift, "blocks").alias("block"),
+        F.when(at < cycle, F.pmod(at * F.col("step") + shift, cycle)).otherwise(at).alias("block"),
         F.when(F.col("slot") < F.col("whole"), BLOCK).otherwise(F.least(left, F.lit(BLOCK))).alias("words"),
         F.pmod(F.xxhash64("place", "slot", F.lit(seed)), "shards").alias("shard"),
     )
@@ -92,11 +95,11 @@ def mixed_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     row. The same input and seed give the same mix.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    place = F.struct(F.col("source").isNull().alias("last"), F.col("source").cast("string").alias("source"))
+    place = F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))  # null sorts last
     sizes = docs.select(
         F.col("doc_id").cast("long"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.to_json(place).alias("place"),
+        place.alias("place"),
         row_key().alias("key"),
     ).checkpoint()
     targets = source_targets(sizes).checkpoint()

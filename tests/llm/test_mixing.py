@@ -11,7 +11,7 @@ def test_sources_meet_their_targets_and_reruns_agree(spark, docs, no_docs, rows)
         assert words <= 3 * size
         taken[source_size, target] += words
         targets[source_size, target] = target
-    assert all(abs(taken[k] - t) <= 130 for k, t in targets.items())
+    assert all(abs(taken[k] - t) <= 0.51 for k, t in targets.items())
     assert sum(targets.values()) == sum(len((r[1] or "").encode().split()) for r in rows)
     assert mixed_sources(no_docs).count() == 0
 
@@ -23,6 +23,18 @@ def test_targets_stop_at_three_times_a_source(spark):
     assert [found[i].taken for i in range(4)] == [530, 60, 30, 15]
 
 
+def test_sources_weigh_by_code_point_and_targets_are_met_with_short_last_blocks(spark):
+    names = ["web", "web crawl", 'web"s', "we\u00e9", None]
+    rows = [(10 * i + j, "w " * (41 + 7 * j), s) for i, s in enumerate(names) for j in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    found = mixed_sources(docs).collect()
+    total = sum(r.size for r in found)
+    for i, weight in enumerate([1, 2, 3, 1, 2]):
+        own = [r for r in found if r.doc_id // 10 == i]
+        assert all(abs(r.target - total * weight / 9) < 1e-6 for r in own)
+        assert sum(r.taken for r in own) == round(own[0].target)
+
+
 def test_the_texts_hold_the_words_taken(docs):
     unique = docs.where("doc_id is not null and doc_id not in (15, 18)")
     words = defaultdict(int)
