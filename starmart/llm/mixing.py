@@ -19,6 +19,7 @@ from starmart.session import ensure_checkpoint_dir
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK = 128
 CELL = 10_000
+SALTS = 64
 RUN = 10_000
 SHARD = 65_536
 MOST_REPEATS = 3
@@ -75,8 +76,13 @@ def draw_slots(targets: DataFrame, seed: int) -> DataFrame:
 
 
 def stream_positions(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Where each document begins in its source's stream of words."""
-    docs = sizes.join(targets, "place").withColumn("cell", F.pmod("key", F.expr(f"documents div {CELL} + 1")))
+    """Where each document begins in its source's stream of words.
+
+    Every source's target is copied SALTS times, so the documents of a large source meet it in many tasks.
+    """
+    salted = targets.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    docs = sizes.withColumn("salt", F.pmod("key", F.lit(SALTS)).cast("int")).join(salted, ["place", "salt"]).drop("salt")
+    docs = docs.withColumn("cell", F.pmod("key", F.expr(f"documents div {CELL} + 1")))
     before = (Window.unboundedPreceding, -1)
     cells = docs.groupBy("place", "cell").agg(F.sum("size").alias("words"))
     earlier = F.sum("words").over(Window.partitionBy("place").orderBy("cell").rowsBetween(*before))
