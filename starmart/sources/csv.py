@@ -25,6 +25,8 @@ def csv_scan(
 
     With ``schema`` the columns get the declared types; without it types are
     inferred from the data (an extra pass, and zip codes lose leading zeros).
+    A record that does not fit the declared schema, such as half of one split at a
+    line break inside quotes, stops the job instead of becoming a row of NULLs.
     Quotes inside quoted fields are doubled, as spreadsheet exporters write them.
     """
     reader = (
@@ -38,18 +40,18 @@ def csv_scan(
     if multiline:
         reader = reader.option("multiLine", True)
     if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
+        reader = reader.schema(schema).option("enforceSchema", False).option("mode", "FAILFAST")
     else:
         reader = reader.option("inferSchema", True)
     return reader.csv(uri)
 
 
 def write_csv_export(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> None:
-    """Write ``df`` as a headered CSV folder that :func:`csv_scan` reads back exactly.
+    """Write ``df`` as a headered CSV folder for :func:`csv_scan`.
 
-    NULL becomes an empty unquoted field, and an empty string is written quoted
-    so the two stay apart; fields with commas, quotes or line breaks are quoted
-    with inner quotes doubled.
+    NULL becomes an empty unquoted field, and an empty string a quoted one, which
+    :func:`csv_scan` reads back as NULL too; all other values come back exactly.
+    Fields with commas, quotes or line breaks are quoted with inner quotes doubled.
     """
     (
         df.write.mode("overwrite")

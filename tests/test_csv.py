@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from starmart.schemas import RAW_SCHEMAS
 from starmart.sources.csv import csv_scan, write_csv_export
 from starmart.sources.tables import RawTables
@@ -46,6 +48,14 @@ def test_multiline_quoted_review_is_one_record(spark, scratch_dir):
     assert rows[1].review_answer_timestamp is None
 
 
+def test_record_split_at_a_line_break_stops_the_read(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "sellers.csv")
+    _write(path, SELLERS_CSV + 's3,2000,"sao\npaulo",SP\n')
+    with pytest.raises(Exception, match="MALFORMED"):
+        csv_scan(spark, path, RAW_SCHEMAS["raw_sellers"]).collect()
+    assert csv_scan(spark, path, RAW_SCHEMAS["raw_sellers"], multiline=True).count() == 3
+
+
 def test_export_round_trip_is_exact(spark, scratch_dir):
     raw = RawTables(spark, data_dir("odd"))
     for name in ("raw_reviews", "raw_orders", "raw_customers"):
