@@ -380,8 +380,8 @@ def streaming_hourly_item_revenue(spark: SparkSession, raw_dir: str) -> DataFram
 
 def streaming_low_score_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stream the raw reviews into one alert per distinct low-score review."""
-    loc = _stream_location(spark, "low_score_alerts", raw_dir)
-    orders = _star(spark, raw_dir).silver_orders
+    loc = _stream_location(spark, "review_alerts", raw_dir)
+    orders = lambda session: _star(session, raw_dir).silver_orders
     run(
         reviews_stream.start_low_score_alerts(
             spark, raw_dir, orders, f"{loc}/alerts", f"{loc}/checkpoint", file_filter="raw_reviews.parquet"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ LOW_SCORES = (1, 2)
 def start_low_score_alerts(
     spark: SparkSession,
     reviews_source: str,
-    silver_orders: DataFrame,
+    read_orders: Callable[[SparkSession], DataFrame],
     sink: str,
     checkpoint: str,
     *,
@@ -28,26 +30,32 @@ def start_low_score_alerts(
 
     Exact repeats alert once (streaming deduplication on the whole review row);
     the customer is the smallest customer_id of the clean order rows, NULL if
-    the order is unknown.  The file sink plus checkpoint give each alert once
-    across restarts.
+    the order is unknown.  ``read_orders`` returns the clean orders and is called
+    for each batch, so orders that arrive after the stream has started are known
+    too.  A batch that is repeated after a stop replaces its own folder, so each
+    alert is stored once.
     """
     reviews = silver_reviews(raw_stream(spark, "raw_reviews", reviews_source, max_files_per_trigger, file_filter))
     low = reviews.where(F.col("review_score").isin(*LOW_SCORES)).dropDuplicates()
-    customers = silver_orders.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"))
-    alerts = low.join(customers, "order_id", "left").select(
-        "review_id", "order_id", "review_score", "review_creation_date", "customer_id"
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        customers = read_orders(batch.sparkSession).groupBy("order_id").agg(F.min("customer_id").alias("customer_id"))
+        alerts = batch.join(customers, "order_id", "left").select(
+            "review_id", "order_id", "review_score", "review_creation_date", "customer_id"
+        )
+        alerts.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
     return (
-        alerts.writeStream.format("parquet")
+        low.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(**trigger_options(available_now, interval))
-        .start(sink)
+        .start()
     )
 
 
 def read_low_score_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink)
+    return spark.read.parquet(sink).drop("batch")
 
 
 # Reference SQL (DuckDB) for the final alerts once the whole feed has arrived.

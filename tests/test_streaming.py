@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans.star import StarSchema
+from starmart.schemas import RAW_SCHEMAS
 from starmart.sources.tables import RawTables
 from starmart.streaming import items, orders, reviews
 from starmart.streaming.sources import run
@@ -77,11 +78,34 @@ def test_hourly_item_revenue_equals_batch_answer(spark, scratch_dir, folder):
 def test_low_score_alerts_once_each(spark, scratch_dir, folder):
     feed, land = _stage_feed(spark, "raw_reviews", scratch_dir, folder)
     sink, ck = os.path.join(scratch_dir, "alerts"), os.path.join(scratch_dir, "ck")
-    silver_orders = StarSchema.from_raw_dir(spark, folder).silver_orders
+    read_orders = lambda session: StarSchema.from_raw_dir(session, folder).silver_orders
     land(0)
-    run(reviews.start_low_score_alerts(spark, feed, silver_orders, sink, ck))
+    run(reviews.start_low_score_alerts(spark, feed, read_orders, sink, ck))
     for i in (1, 2, 3):
         land(i)
-    run(reviews.start_low_score_alerts(spark, feed, silver_orders, sink, ck, max_files_per_trigger=2))
-    run(reviews.start_low_score_alerts(spark, feed, silver_orders, sink, ck))
+    run(reviews.start_low_score_alerts(spark, feed, read_orders, sink, ck, max_files_per_trigger=2))
+    run(reviews.start_low_score_alerts(spark, feed, read_orders, sink, ck))
     compare_with_sql(reviews.read_low_score_alerts(spark, sink), folder, reviews.LOW_SCORE_ALERTS_SQL, "alerts")
+
+
+def test_alerts_know_orders_that_arrive_after_the_start(spark, scratch_dir):
+    feed, orders_path, sink, ck = (os.path.join(scratch_dir, x) for x in ("feed", "orders", "alerts", "ck"))
+
+    def land(i):
+        order = spark.createDataFrame([(f"o{i}", f"c{i}")], "order_id string, customer_id string")
+        order.write.mode("append").parquet(orders_path)
+        review = spark.createDataFrame([(f"r{i}", f"o{i}", 1)], "review_id string, order_id string, review_score int")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS["raw_reviews"] if f.name not in review.columns]
+        review.select("*", *missing).write.mode("append").parquet(feed)
+
+    land(1)
+    read_orders = lambda session: session.read.parquet(orders_path)
+    query = reviews.start_low_score_alerts(spark, feed, read_orders, sink, ck, available_now=False, interval="0 seconds")
+    try:
+        query.processAllAvailable()
+        land(2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    found = reviews.read_low_score_alerts(spark, sink).select("order_id", "customer_id").collect()
+    assert sorted(map(tuple, found)) == [("o1", "c1"), ("o2", "c2")]
