@@ -96,12 +96,18 @@ def gathered(
 
 
 def look_up(
-    questions: DataFrame, kind: np.dtype, resolve: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    questions: DataFrame,
+    kind: np.dtype,
+    resolve: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    key: type = np.uint64,
 ) -> DataFrame:
-    """Answer questions: `resolve` gets all keys of a range with what was told, and answers each of them."""
+    """Answer questions: `resolve` gets all keys of a range with what was told, and answers each of them.
+
+    `key` is the type of the keys sent: 32 bits for short ones.
+    """
 
     def answer(group: pa.Table) -> pa.Table:
-        keys, told, sizes = gathered(group, kind)
+        keys, told, sizes = gathered(group, kind, key)
         parts = np.split(resolve(keys, told), np.cumsum(sizes)[:-1])
         return pa.table(
             {"chunk": group["chunk"], "bucket": group["bucket"], "answer": [x.tobytes() for x in parts]}

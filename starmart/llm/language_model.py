@@ -1,10 +1,10 @@
 """Language-model scores of documents, from n-gram counts of the documents chosen for training.
 
-Word counts are exact: each chunk of documents looks up the counts of its distinct words. Counts of word
-pairs go into a log-frequency Bloom filter of fixed size: a pair seen c times is stored at levels 1 to
+Each chunk of documents looks up its distinct words and word pairs, by key range. Word counts are exact.
+Counts of word pairs are read from a log-frequency Bloom filter: a pair seen c times is stored at levels 1 to
 1 + floor(log2 c), and its count is read back by probing one level after the other until one is missing.
-The filter has one segment for each key range, built by one task. A segment that would overflow leaves
-out its lowest levels, so the filter keeps its size, and workers can hold it, however large the corpus is.
+The filter has one segment for each key range. The task that builds a segment gives it room for every level of
+every pair and answers what is asked about them, so no worker ever holds the whole filter.
 """
 
 from __future__ import annotations
@@ -22,9 +22,8 @@ from starmart.llm.chunks import (
 )
 from starmart.llm.words import find_words, mix
 
-FILTER_BYTES = 1 << 24
 PROBES = 3
-BITS_PER_ENTRY = 6
+BITS_PER_ENTRY = 20
 PAIR_WEIGHT = 0.3
 END = np.uint64(0x5851F42D4C957F2D)
 COUNT = np.dtype("<u4")
@@ -58,69 +57,37 @@ def sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return distinct, totals, place
 
 
-def positions(keys: np.ndarray, level: np.ndarray | int, probe: int, bits: int) -> np.ndarray:
+def positions(keys: np.ndarray, level: int, probe: int, bits: int) -> np.ndarray:
     """Where in its segment an entry sets, or is looked for at, its bit number `probe`."""
-    salt = (np.atleast_1d(np.asarray(level, np.uint64)) * np.uint64(PROBES) + np.uint64(probe + 1)) * np.uint64(0xD6E8FEB86659FD93)
+    salt = np.uint64((level * PROBES + probe + 1) * 0xD6E8FEB86659FD93 & 0xFFFFFFFFFFFFFFFF)
     return mix(keys.astype(np.uint64) + salt) & np.uint64(bits - 1)
 
 
-def build_segment(keys: np.ndarray, counts: np.ndarray, size: int) -> tuple[int, bytes]:
-    """The lowest level kept and the bits of one key range."""
+def build_segment(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The bits of one key range, as many as its entries need."""
     levels = np.frexp(counts.astype(float))[1]
-    held = np.bincount(levels, minlength=65)[::-1].cumsum()[::-1]  # held[l]: keys that reach level l
-    entries = held[1:][::-1].cumsum()[::-1]  # entries from each level up
-    lowest = 1 + int(np.argmax(entries * BITS_PER_ENTRY <= size * 8))
-    bits = np.zeros(size * 8, bool)
-    for level in range(lowest, int(levels.max(initial=0)) + 1):
+    held = np.zeros(1 << (int(levels.sum()) * BITS_PER_ENTRY).bit_length(), bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
         chosen = keys[levels >= level]
         for probe in range(PROBES):
-            bits[positions(chosen, level, probe, size * 8)] = True
-    return lowest, np.packbits(bits, bitorder="little").tobytes()
-
-
-class PairCounts:
-    """The filter, as workers read it."""
-
-    def __init__(self, ranges: int, segments: dict[int, tuple[int, bytes]]):
-        self.ranges, self.size = ranges, max(1, FILTER_BYTES // ranges)
-        self.lowest = np.array([segments.get(i, (0, b""))[0] for i in range(ranges)])
-        empty = bytes(self.size)
-        self.data = np.frombuffer(b"".join(segments.get(i, (0, empty))[1] for i in range(ranges)), np.uint8)
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Estimated counts: the middle of the highest level reached, 0 for pairs that are not held."""
-        width = np.uint64(65 - self.ranges.bit_length())
-        segment = (keys >> width).astype(np.int64)
-        short = (keys >> (width - np.uint64(32))) & np.uint64(0xFFFFFFFF)
-        out, rows, level = np.zeros(len(keys)), np.flatnonzero(self.lowest[segment]), self.lowest[segment]
-        while len(rows):
-            for probe in range(PROBES):
-                at = positions(short[rows], level[rows], probe, self.size * 8).astype(np.int64)
-                rows = rows[self.data[segment[rows] * self.size + (at >> 3)] >> (at & 7) & 1 > 0]
-            out[rows] = np.where(level[rows] == 1, 1, 0.75 * np.exp2(level[rows]))
-            level[rows] += 1
-        return out
-
-
-def count_pairs(chunks: DataFrame, ranges: int) -> PairCounts:
-    """Count all word pairs of the training documents and put them into a filter."""
-    size = max(1, FILTER_BYTES // ranges)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in map(unpack, batch["rows"].to_pylist()):
-                tokens, sizes = tokens_of(rows)
-                keys, counts = np.unique(pairs_of(tokens)[training(rows, sizes)], return_counts=True)
-                yield from ranged(keys, counts.astype(COUNT), ranges, short=True)
+            held[positions(chosen, level, probe, len(held))] = True
+    return held
+
+
+def levels_held(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The highest level that each key reaches in a segment, 0 for pairs that are not held."""
+    out, rows, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 1
+    while len(rows):
+        for probe in range(PROBES):
+            rows = rows[held[positions(keys[rows], level, probe, len(held))]]
+        out[rows] = level
+        level += 1
+    return out
 
-    def build(group: pa.Table) -> pa.Table:
-        keys, totals, _ = sums(*gathered(group, COUNT, np.uint32)[:2])
-        lowest, bits = build_segment(keys, totals, size)
-        return pa.table({"bucket": group["bucket"][:1], "lowest": [lowest], "bits": [bits]})
 
-    counted = spread(chunks.mapInArrow(ask, QUESTION), "bucket").groupBy("bucket")
-    segments = counted.applyInArrow(build, "bucket int, lowest long, bits binary")
-    return PairCounts(ranges, {r.bucket: (r.lowest, bytes(r.bits)) for r in segments.toLocalIterator()})
+def counts_at(levels: np.ndarray) -> np.ndarray:
+    """Estimated counts: the middle of each level."""
+    return np.where(levels > 1, 0.75 * np.exp2(levels.astype(float)), levels)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -132,22 +99,25 @@ def score_documents(docs: DataFrame) -> DataFrame:
     probability when each word also depends on the one before it). Without training documents no token is
     known and every token has probability 1.
     """
-    spark = docs.sparkSession
-    ranges = key_ranges(spark)
+    ranges = key_ranges(docs.sparkSession)
     chunks = chunked(docs.select(F.col("doc_id").cast("long"), "text", "held_out"))
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch], pairs: bool = False) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, rows in zip(batch["chunk"].to_pylist(), batch["rows"], strict=True):
                 rows = unpack(rows.as_py())
                 tokens, sizes = tokens_of(rows)
-                keys, counts, _ = sums(tokens, training(rows, sizes))
-                yield from ranged(keys, counts.astype(COUNT), ranges, chunk)
+                keys, counts, _ = sums(pairs_of(tokens) if pairs else tokens, training(rows, sizes))
+                yield from ranged(keys, counts.astype(COUNT), ranges, chunk, short=pairs)
 
     def total(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         _, totals, place = sums(keys, counts)
         return totals[place]
 
+    def level(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        pairs, totals, place = sums(keys, counts)
+        return levels_held(build_segment(pairs, totals), pairs)[place]
+
     def extent(group: pa.Table) -> pa.Table:
         totals = sums(*gathered(group, COUNT)[:2])[1]
         return pa.table({"tokens": [int(totals.sum())], "distinct": [int((totals > 0).sum())]})
@@ -155,14 +125,19 @@ def score_documents(docs: DataFrame) -> DataFrame:
     asked = spread(chunks.mapInArrow(ask, QUESTION), "bucket")
     sizes = asked.groupBy("bucket").applyInArrow(extent, "tokens long, distinct long")
     n, v = (x or 0 for x in sizes.agg(F.sum("tokens"), F.sum("distinct")).first())
-    pairs = spark.sparkContext.broadcast(count_pairs(chunks, ranges))
+    levels = look_up(chunks.mapInArrow(lambda x: ask(x, pairs=True), QUESTION), COUNT, level, np.uint32)
+    answers = look_up(asked, COUNT, total).union(levels.withColumn("bucket", F.col("bucket") + ranges))
 
-    def score(_: int, rows: pa.RecordBatch, counts: np.ndarray) -> pa.Table:
+    def score(_: int, rows: pa.RecordBatch, told: np.ndarray) -> pa.Table:
         tokens, sizes = tokens_of(rows)
-        count = counts[np.unique(tokens, return_inverse=True)[1]].astype(float)
+        words, place = np.unique(tokens, return_inverse=True)
+        counts, levels = np.split(told, [len(words) * TOTAL.itemsize])
+        counts = counts.view(TOTAL)
+        count = counts[place].astype(float)
         base = (count + 1) / (n + v + 1)
-        before = np.concatenate([[counts[np.searchsorted(np.unique(tokens), END)]], count[:-1]])
-        held = np.minimum(pairs.value.counts(pairs_of(tokens)), np.minimum(before, count))
+        before = np.concatenate([[counts[np.searchsorted(words, END)]], count[:-1]])
+        pairs = counts_at(levels)[np.unique(pairs_of(tokens), return_inverse=True)[1]]
+        held = np.minimum(pairs, np.minimum(before, count))
         mixed = PAIR_WEIGHT * held / np.maximum(before, 1) + (1 - PAIR_WEIGHT * (before > 0)) * base
         first = np.concatenate([[0], np.cumsum(sizes)[:-1]])
         columns = {
@@ -176,7 +151,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         }
         return pa.table(columns)
 
-    return with_answers(chunks, look_up(asked, COUNT, total), TOTAL, score, SCORES)
+    return with_answers(chunks, answers, np.uint8, score, SCORES)
 
 
 def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:
