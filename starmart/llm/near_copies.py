@@ -137,9 +137,10 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BIT
     distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first")).checkpoint()
     lists = spread(distinct.select("bits").mapInArrow(index, "bucket int, key long, bits long"), "bucket")
     pairs = lists.groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
-    first_of = {x: distinct.select(F.col("bits").alias(x), F.col("first").alias(f"label_{x}")) for x in "ab"}
+    rank = F.struct(F.isnull("first").alias("none"), "first")  # missing ids come last
+    first_of = {x: distinct.select(F.col("bits").alias(x), rank.alias(f"label_{x}")) for x in "ab"}
     labelled = pairs.join(first_of["a"], "a").join(first_of["b"], "b").checkpoint()
-    joined = connected_components(labelled).select(F.col("node").alias("bits"), "label")
+    joined = connected_components(labelled).select(F.col("node").alias("bits"), F.col("label.first").alias("label"))
     named = distinct.join(joined, "bits", "left").select("bits", F.coalesce("label", "first").alias("component_id"))
     return prints.join(named, "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"

@@ -52,5 +52,19 @@ def test_equal_to_comparing_all_fingerprints(docs, rows):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_rows_without_an_id_link_others(spark):
+    words = [f"w{i * i % 997}" for i in range(600)]  # made-up text
+    prints, rows = set(), []
+    for i in range(100):
+        text = " ".join(words[: 600 - i])
+        if len(rows) < 6 and fingerprint(text) not in prints:
+            prints.add(fingerprint(text))
+            rows.append((None if len(rows) % 2 else 9 - len(rows), text))
+    expected = components([fingerprint(t) for _, t in rows], [i for i, _ in rows])
+    assert len(set(expected)) < 3
+    found = near_copies(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted(r.component_id for r in found) == sorted(expected)
+
+
 def test_no_documents(no_docs):
     assert near_copies(no_docs).count() == 0
