@@ -10,10 +10,9 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.llm.mixing import mixed_texts
-from starmart.llm.near_copies import near_copies
+from starmart.llm.near_copies import without_near_copies
 from starmart.llm.packing import pack_documents
 from starmart.llm.personal_data import redacted
 from starmart.llm.quality_model import good_documents, train
@@ -28,17 +27,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-copies.
-
-    Of rows that share an id, the one with the first text stays. Rows without an id all stay.
-    """
-    firsts = near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(firsts, "doc_id", "left_semi")
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    row = F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row")
-    again = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(row).select("row.*")
-    once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
-    return once.union(again).union(docs.where("doc_id is null"))
+    """Keep one document of each group of near-copies."""
+    return without_near_copies(docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -91,13 +91,11 @@ def links(members: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
             front, members = np.concatenate([front[BLOCK:], members[found]]), members[~found]
 
 
-def near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """Fingerprint all documents and join near-copies, directly or through others.
+def joined_rows(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """Fingerprint rows (doc_id, text, row) and join near-copies: (doc_id, row, bits, component_id, component).
 
-    Takes `doc_id` (integer) and `text`; other columns are ignored. Returns (doc_id, fingerprint,
-    component_id), one row for each row; `component_id` is the smallest document id of the component. Null and
-    blank texts have fingerprint zero and are linked like any other. A row without an id belongs to a
-    component but never names it, unless no row of it has an id (then null). `max_bits` is 4 at most.
+    `row` is any number to know a row by, and `component` is a fingerprint of the component, which tells apart
+    components of equal or missing ids.
     """
     if not 0 <= max_bits <= 4:
         raise ValueError("the byte index finds links of at most 4 differing bits")
@@ -108,7 +106,7 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BIT
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_slices(batches):
             prints = simhash(rows["text"].to_pylist(), shingle).view(np.int64)
-            yield pa.RecordBatch.from_pydict({"doc_id": rows["doc_id"], "bits": prints})
+            yield pa.RecordBatch.from_pydict({"doc_id": rows["doc_id"], "row": rows["row"], "bits": prints})
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -132,19 +130,44 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BIT
         pairs = np.array(found, np.uint64).reshape(-1, 2).view(np.int64)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    prints = docs.select(F.col("doc_id").cast("long"), "text")
-    prints = prints.mapInArrow(fingerprint, "doc_id long, bits long").checkpoint()
+    prints = docs.select(F.col("doc_id").cast("long"), "text", F.col("row").cast("long"))
+    prints = prints.mapInArrow(fingerprint, "doc_id long, row long, bits long").checkpoint()
     distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first")).checkpoint()
     lists = spread(distinct.select("bits").mapInArrow(index, "bucket int, key long, bits long"), "bucket")
     pairs = lists.groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
     rank = F.struct(F.isnull("first").alias("none"), "first")  # missing ids come last
     first_of = {x: distinct.select(F.col("bits").alias(x), rank.alias(f"label_{x}")) for x in "ab"}
     labelled = pairs.join(first_of["a"], "a").join(first_of["b"], "b").checkpoint()
-    joined = connected_components(labelled).select(F.col("node").alias("bits"), F.col("label.first").alias("label"))
-    named = distinct.join(joined, "bits", "left").select("bits", F.coalesce("label", "first").alias("component_id"))
-    return prints.join(named, "bits").select(
-        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
+    joined = connected_components(labelled).withColumnRenamed("node", "bits")
+    named = distinct.join(joined, "bits", "left").select(
+        "bits", F.coalesce("label.first", "first").alias("component_id"), F.coalesce("root", "bits").alias("component")
     )
+    return prints.join(named, "bits").select("doc_id", "row", "bits", "component_id", "component")
+
+
+def near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
+    """Fingerprint all documents and join near-copies, directly or through others.
+
+    Takes `doc_id` (integer) and `text`; other columns are ignored. Returns (doc_id, fingerprint,
+    component_id), one row for each row; `component_id` is the smallest document id of the component. Null and
+    blank texts have fingerprint zero and are linked like any other. A row without an id belongs to a
+    component but never names it, unless no row of it has an id (then null). `max_bits` is 4 at most.
+    """
+    rows = joined_rows(docs.select("doc_id", "text", F.lit(0).alias("row")), shingle, max_bits)
+    return rows.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def without_near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
+    """Keep one row of each component: the one with the smallest id (none comes last), then by a hash of the row.
+
+    Rows that share an id, or have none, are told apart by that hash of all their columns.
+    """
+    row = F.xxhash64(*docs.columns, *(F.isnull(c) for c in docs.columns))
+    rows = joined_rows(docs.select("doc_id", "text", row.alias("row")), shingle, max_bits)
+    first = F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", "row"))
+    firsts = rows.groupBy("component").agg(first.alias("first")).select(F.col("first.row").alias("__row"))
+    kept = docs.withColumn("__row", row).join(firsts, "__row", "left_semi")
+    return kept.dropDuplicates(["__row"]).select(docs.columns)
 
 
 def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
