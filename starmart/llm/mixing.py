@@ -2,7 +2,8 @@
 
 The words of each source, its documents in a pseudorandom order, form one stream that is cut into blocks of
 `BLOCK` words. The mix is a list of slots, each filled by one block. Every slot of a source draws its output
-shard, so the sources' counts in a shard are multinomial, while their totals meet the targets. A slot finds
+shard, so the sources' counts in a shard are multinomial, while their totals meet the targets. A document goes
+where its first block goes, each time that it is taken, so that no shard gets torn documents. A slot finds
 its block through a pseudorandom permutation of the source's block numbers: a pass over the permutation uses
 each block once before any is repeated. Slots and blocks are then joined by source and number. Positions in
 the stream are sums over small cells of documents, so no source is ever read by one task. The last pass leaves
@@ -49,7 +50,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 
 def draw_slots(targets: DataFrame, seed: int) -> DataFrame:
-    """The slots of the mix: (place, block, words, shard); only a source's last slot takes part of a block."""
+    """The slots of the mix: (place, block, words, round, shard); only a source's last slot takes part of a block."""
     blocks = F.ceil(F.col("source_size") / BLOCK)
     wanted = F.round("target").cast("long")
     rounds = F.floor(wanted / F.col("source_size"))
@@ -71,6 +72,7 @@ def draw_slots(targets: DataFrame, seed: int) -> DataFrame:
         "place",
         F.when(at < cycle, F.pmod(at * F.col("step") + shift, cycle)).otherwise(at).alias("block"),
         F.when(F.col("slot") < F.col("whole"), BLOCK).otherwise(F.least(left, F.lit(BLOCK))).alias("words"),
+        F.expr("slot div blocks").alias("round"),
         F.pmod(F.xxhash64("place", "slot", F.lit(seed)), "shards").alias("shard"),
     )
 
@@ -97,8 +99,9 @@ def mixed_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
 
     Takes `doc_id` (integer), `source` and `text` (null: no words); other columns are ignored. Returns doc_id,
     size, source_size, target, taken (words, repeats counted), `key` (a hash of id and text), `whole` (how often
-    the whole document is taken) and `parts`, the (from, to) ranges of words taken once more; one row for each
-    row. The same input and seed give the same mix.
+    the whole document is taken), `parts`, the (from, to) ranges of words taken once more, and `shards`, the
+    output shard of each whole copy and then of the parts; one row for each row. The same input and seed give the
+    same mix.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     place = F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))  # null sorts last
@@ -111,24 +114,29 @@ def mixed_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     targets = source_targets(sizes).checkpoint()
     placed = stream_positions(sizes, targets).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     used = draw_slots(targets, seed).groupBy("place", "block").agg(
-        F.count_if(F.col("words") == BLOCK).alias("whole"), F.max(F.when(F.col("words") < BLOCK, F.col("words"))).alias("part")
+        F.count_if(F.col("words") == BLOCK).alias("whole"), F.max(F.when(F.col("words") < BLOCK, F.col("words"))).alias("part"),
+        F.array_sort(F.collect_list(F.struct("round", "shard")))["shard"].alias("draws"),  # one for each round
     )
     first, last = F.expr(f"start div {BLOCK}"), F.expr(f"(start + size - 1) div {BLOCK}")
     pieces = placed.where("size > 0").select("row", "place", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
     begin = F.greatest("start", F.col("block") * BLOCK) - F.col("start")
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * BLOCK) - F.col("start")
     cut = F.least(end, F.col("block") * BLOCK + F.coalesce("part", F.lit(0)) - F.col("start"))
-    taken = pieces.join(used, ["place", "block"]).select("row", "whole", begin.alias("begin"), end.alias("end"), cut.alias("cut"))
+    taken = pieces.join(used, ["place", "block"]).select("row", "whole", begin.alias("begin"), end.alias("end"), cut.alias("cut"), "draws")
     taken = taken.groupBy("row").agg(
         F.sum(F.col("whole") * (F.col("end") - F.col("begin")) + F.greatest(F.col("cut") - F.col("begin"), F.lit(0))).alias("taken"),
-        F.collect_list(F.struct("begin", "end", "whole", "cut")).alias("pieces"),
+        F.collect_list(F.struct("begin", "end", "whole", "cut", "draws")).alias("pieces"),
     )
     rounds = F.floor(F.round("target") / F.col("source_size"))
     again = F.filter("pieces", lambda p: (p["whole"] > F.col("rounds")) | (p["cut"] > p["begin"]))
     part = lambda p: F.struct(p["begin"].alias("from"), F.when(p["whole"] > F.col("rounds"), p["end"]).otherwise(p["cut"]).alias("to"))
+    none, draws = F.array().cast("array<long>"), lambda pieces: F.get(F.array_sort(pieces), F.lit(0))["draws"]
+    copies = F.coalesce(F.slice(draws("pieces"), F.lit(1), F.col("rounds").cast("int")), none)
+    rest = F.when(F.size(again) > 0, F.array(F.get(draws(again), F.col("rounds").cast("int")))).otherwise(none)
     return placed.join(taken, "row", "left").withColumn("rounds", F.coalesce(rounds, F.lit(0))).select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "key",
         F.when(F.col("size") > 0, F.col("rounds")).otherwise(0).alias("whole"), F.array_sort(F.transform(again, part)).alias("parts"),
+        F.concat(copies, rest).alias("shards"),
     )
 
 
@@ -141,22 +149,22 @@ def mixed_texts(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: each document as often as it is taken, then the part that is taken once more.
 
     Keeps all columns but drops documents of which nothing is taken; `text` holds the words taken, and `n_chars`, if there, its length. Equal rows are taken
-    as one.
+    as one. `shard` is the output shard that the row is dealt to.
     """
-    mix = mixed_sources(docs, seed).groupBy(F.col("key").alias("__key")).agg(
-        F.max("whole").alias("__whole"), F.max("parts").alias("__parts")
-    )
+    most = F.max(F.struct(F.col("whole").alias("__whole"), F.col("parts").alias("__parts"), F.col("shards").alias("__shards")))
+    mix = mixed_sources(docs, seed).groupBy(F.col("key").alias("__key")).agg(most.alias("most")).select("__key", "most.*")
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda x: x != "")
     parts = F.transform("__parts", lambda p: F.array_join(F.slice(words, (p["from"] + 1).cast("int"), (p["to"] - p["from"]).cast("int")), " "))
     whole = F.array_repeat("text", F.col("__whole").cast("int"))
     texts = F.when(F.size("__parts") > 0, F.concat(whole, F.array(F.array_join(parts, " ")))).otherwise(whole)
-    mixed = docs.withColumn("__key", row_key()).join(mix, "__key").withColumn("text", F.explode(texts))
+    mixed = docs.withColumn("__key", row_key()).join(mix, "__key").select("*", F.posexplode(texts).alias("__copy", "__text"))
+    mixed = mixed.withColumn("text", F.col("__text")).withColumn("shard", F.get("__shards", "__copy"))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(docs.columns)
+    return mixed.select(*(c for c in docs.columns if c != "shard"), "shard")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the mix takes of every document."""
+    """How many words the mix takes of every document, and the output shards they go to."""
     mix = mixed_sources(spark.read.parquet(f"{folder}/documents.parquet"))
-    return mix.select("doc_id", "size", "source_size", "target", "taken")
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "shards")

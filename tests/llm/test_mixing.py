@@ -1,5 +1,6 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+from starmart.llm import mixing
 from starmart.llm.mixing import mixed_sources, mixed_texts
 
 
@@ -42,3 +43,17 @@ def test_the_texts_hold_the_words_taken(docs):
         words[row.doc_id] += len(row.text.encode().split())
         assert row.n_chars == len(row.text)
     assert dict(words) == {r.doc_id: r.taken for r in mixed_sources(unique).collect() if r.doc_id in words}
+
+
+def test_every_copy_is_dealt_to_the_shard_it_drew(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD", 40)
+    rows = [(i, f"d{i} " * 150, "abc"[i % 3]) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    drawn = {r.doc_id: r for r in mixed_sources(docs).collect()}
+    assert all(len(r.shards) == r.whole + bool(r.parts) for r in drawn.values())
+    dealt = defaultdict(list)
+    for row in mixed_texts(docs).collect():
+        dealt[row.doc_id].append(row.shard)
+    assert {k: sorted(v) for k, v in dealt.items()} == {k: sorted(r.shards) for k, r in drawn.items() if r.taken}
+    counts = Counter(s for shards in dealt.values() for s in shards)
+    assert set(counts) == set(range(5)) and max(counts.values()) < 2.5 * min(counts.values())
