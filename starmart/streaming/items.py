@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,7 @@ from starmart.streaming.sources import overwrite_sink, raw_stream, trigger_optio
 def start_hourly_item_revenue(
     spark: SparkSession,
     items_source: str,
-    silver_orders: DataFrame,
+    read_orders: Callable[[SparkSession], DataFrame],
     sink: str,
     checkpoint: str,
     *,
@@ -25,22 +27,28 @@ def start_hourly_item_revenue(
 ) -> StreamingQuery:
     """Keep, per one-hour window of purchase time, the valid items and their revenue.
 
-    Streamed items are cleaned like the silver layer and joined to the clean
-    orders (a stream-static join; items of no clean order drop out, and each
-    repeated order row counts again).  Every window stays in state, so late
-    items still land in their hour; windows are bounded by the calendar, and
-    each trigger rewrites the small result.
+    Streamed items are cleaned like the silver layer and added up by order.
+    Every order's totals stay in state and meet the clean orders at each batch
+    of items, so an item whose order arrives later counts from the next batch
+    on (each repeated order row counts again).  ``read_orders`` returns the
+    clean orders and is called for each batch.  Each batch rewrites the small
+    result.  The state holds one entry per order; on large feeds run it with the
+    RocksDB state store provider.
     """
     items = keep_valid(silver_order_items(raw_stream(spark, "raw_order_items", items_source, max_files_per_trigger, file_filter)))
-    orders = silver_orders.select("order_id", "order_purchase_timestamp")
-    joined = items.select("order_id", "price").join(orders, "order_id")
-    hourly = joined.groupBy(F.window("order_purchase_timestamp", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("items"), F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue")
-    )
-    result = hourly.select(F.col("w.start").alias("window_start"), "items", "revenue")
+    totals = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"))
+    replace = overwrite_sink(sink)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        orders = read_orders(batch.sparkSession).select("order_id", "order_purchase_timestamp")
+        hourly = batch.join(orders, "order_id").groupBy(F.window("order_purchase_timestamp", "1 hour").alias("w")).agg(
+            F.sum("items").alias("items"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")
+        )
+        replace(hourly.select(F.col("w.start").alias("window_start"), "items", "revenue"), batch_id)
+
     return (
-        result.writeStream.outputMode("complete")
-        .foreachBatch(overwrite_sink(sink))
+        totals.writeStream.outputMode("complete")
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(available_now, interval))
         .start()

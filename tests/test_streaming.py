@@ -66,15 +66,43 @@ def test_daily_orders_take_late_rows(spark, scratch_dir, folder):
 def test_hourly_item_revenue_equals_batch_answer(spark, scratch_dir, folder):
     feed, land = _stage_feed(spark, "raw_order_items", scratch_dir, folder)
     sink, ck = os.path.join(scratch_dir, "hourly"), os.path.join(scratch_dir, "ck")
-    silver_orders = StarSchema.from_raw_dir(spark, folder).silver_orders
+    read_orders = lambda session: StarSchema.from_raw_dir(session, folder).silver_orders
     land(2)
-    run(items.start_hourly_item_revenue(spark, feed, silver_orders, sink, ck, max_files_per_trigger=1))
+    run(items.start_hourly_item_revenue(spark, feed, read_orders, sink, ck, max_files_per_trigger=1))
     for i in (0, 1, 3):
         land(i)
-    run(items.start_hourly_item_revenue(spark, feed, silver_orders, sink, ck, max_files_per_trigger=1))
+    run(items.start_hourly_item_revenue(spark, feed, read_orders, sink, ck, max_files_per_trigger=1))
     compare_with_sql(items.read_hourly_item_revenue(spark, sink), folder, items.HOURLY_ITEM_REVENUE_SQL, "hourly")
 
 
+def test_items_count_once_their_order_arrives(spark, scratch_dir):
+    feed, orders_path, sink, ck = (os.path.join(scratch_dir, x) for x in ("feed", "orders", "hourly", "ck"))
+
+    def land_order(i):
+        order = spark.sql(f"SELECT 'o{i}' AS order_id, timestamp'2018-01-01 0{i}:30:00' AS order_purchase_timestamp")
+        order.write.mode("append").parquet(orders_path)
+
+    def land_item(i):
+        row = (f"o{i}", 1, "p", "s", None, 10.0 * i, 1.0)
+        spark.createDataFrame([row], RAW_SCHEMAS["raw_order_items"]).write.mode("append").parquet(feed)
+
+    land_order(1)
+    land_item(1)
+    land_item(2)
+    read_orders = lambda session: session.read.parquet(orders_path)
+    query = items.start_hourly_item_revenue(spark, feed, read_orders, sink, ck, available_now=False, interval="0 seconds")
+    try:
+        query.processAllAvailable()
+        land_order(2)
+        land_order(3)
+        land_item(3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    found = items.read_hourly_item_revenue(spark, sink).select(F.hour("window_start"), "items", "revenue").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 10.0), (2, 1, 20.0), (3, 1, 30.0)]
+
+
 def test_low_score_alerts_once_each(spark, scratch_dir, folder):
     feed, land = _stage_feed(spark, "raw_reviews", scratch_dir, folder)
     sink, ck = os.path.join(scratch_dir, "alerts"), os.path.join(scratch_dir, "ck")
