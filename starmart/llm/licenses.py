@@ -9,7 +9,7 @@ nor one with many notices has to fit in one group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.session import ensure_checkpoint_dir
@@ -45,29 +45,43 @@ def template_words(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "label string, word string, offset int, required boolean")
 
 
+def letters_held(text: str, words: list[str]) -> Column:
+    """The words whose letters stand somewhere in a text, perhaps inside other words; lower-cases the text once."""
+    among = lambda t: F.array_compact(F.array(*(F.when(F.contains(t, F.lit(w)), F.lit(w)) for w in words)))
+    return F.get(F.transform(F.array(F.lower(text)), among), F.lit(0))
+
+
 def licence_words(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Where texts hold words of the vocabulary: (row, doc_id, n_words, position, word).
+    """Where texts hold words of the vocabulary: (row, doc_id, n_words, held, position, word).
 
-    Each text also has one row with a null word, so that those without such words are known.
+    Each text also has one row with a null word and with `held`, the words of key phrases whose letters it holds.
+    Only texts that hold all letters of some phrase are split into words.
     """
-    words = docs.select(
+    phrases = [phrase.split() for _, _, phrase in TEMPLATES]
+    held = letters_held("text", sorted({w for phrase in phrases for w in phrase}))
+    rows = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.coalesce(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.array().cast("array<string>")).alias("words"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
+        F.coalesce(held, F.array().cast("array<string>")).alias("held"),
+        "text",
     )
-    each = words.select("row", "doc_id", F.size("words").cast("long").alias("n_words"), F.posexplode_outer("words").alias("position", "word"))
+    possible = F.lit(False)
+    for phrase in phrases:
+        possible |= F.size(F.array_intersect("held", F.array(*map(F.lit, phrase)))) == len(set(phrase))
     # lower() is fast but also maps a few characters beyond ASCII to letters, so translate() decides
-    known = F.lower("word").isin(vocabulary) & F.translate("word", UPPER, LOWER).isin(vocabulary)
-    hits = each.where(known | F.col("position").isNull() | (F.col("position") == 0))
-    first = F.coalesce("position", F.lit(0)) == 0
-    word = F.when(known, F.translate("word", UPPER, LOWER))
-    marks = F.when(first & word.isNotNull(), F.array(F.lit(None).cast("string"), word)).otherwise(F.array(word))
-    return hits.select("row", "doc_id", "n_words", "position", F.explode(marks).alias("word"))
+    known = lambda w: F.lower(w).isin(vocabulary) & F.translate(w, UPPER, LOWER).isin(vocabulary)
+    place = lambda w, i: F.when(known(w), F.struct(i.alias("position"), F.translate(w, UPPER, LOWER).alias("word")))
+    places = F.when(possible, F.array_compact(F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), place)))
+    marked = F.concat(F.array(F.struct(F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("word"))),
+                      F.coalesce(places, F.array().cast("array<struct<position:int,word:string>>")))
+    hits = rows.select("row", "doc_id", "n_words", "held", F.inline(marked))
+    return hits.withColumn("held", F.when(F.col("word").isNull(), F.col("held")))
 
 
 def rare_word_index(hits: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each template under the word of its key phrase that the fewest texts hold: (label, word, offset)."""
-    frequency = hits.where("word is not null").groupBy("word").agg(F.countDistinct("row").alias("texts"))
+    """Each template under the word of its key phrase whose letters the fewest texts hold: (label, word, offset)."""
+    frequency = hits.select(F.explode("held").alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
     rated = postings.where("required").join(frequency, "word")  # a phrase with an unseen word stands nowhere
     complete = postings.where("required").groupBy("label").agg(F.count("*").alias("needed"))
     rarest = F.min_by(F.struct("word", "offset"), F.struct("texts", "offset")).alias("rarest")
