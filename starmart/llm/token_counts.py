@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import os
-import unicodedata
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -26,6 +26,7 @@ OVERLAP = 256
 AGREED = 12
 BATCH = 64
 LIMIT = 2048
+BEYOND = re.compile("[\u0300-\U0010ffff]")
 
 
 @cache
@@ -57,20 +58,25 @@ def load_bare_tokenizer(path: str):
     return Tokenizer.from_str(json.dumps(config | {"normalizer": None, "truncation": None, "padding": None}))
 
 
-def lowered(text: str) -> str:
-    """Composed and lower-cased character by character (Python alone has a special final sigma)."""
-    return unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
-
-
 def count_short(path: str, texts: list[str]) -> list[int]:
-    """Tokens of each text. Texts that may hold a special token's string keep the full normaliser."""
+    """Tokens of each text.
+
+    Python lower-cases only texts below U+0300: they are composed already, and both lower-case them alike. All
+    others, and texts that may hold a special token's string, keep the full normaliser.
+    """
     tokenizer, bare = load_tokenizer(path), load_bare_tokenizer(path)
-    if bare is not None:
-        special = [x.content for x in tokenizer.get_added_tokens_decoder().values()]
-        plain = [lowered(x) for x in texts]
-        if not any(token in x for x in plain for token in special):
-            tokenizer, texts = bare, plain
-    return [len(x) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    special = [x.content for x in tokenizer.get_added_tokens_decoder().values()]
+    counts = [0] * len(texts)
+    groups: tuple[list, list] = ([], [])
+    for i, text in enumerate(texts):
+        plain = None if bare is None or not text.isascii() and BEYOND.search(text) else text.lower()
+        simple = plain is not None and not any(token in plain for token in special)
+        groups[simple].append((i, plain if simple else text))
+    for encoder, group in zip((tokenizer, bare), groups, strict=True):
+        if group:
+            for (i, _), found in zip(group, encoder.encode_batch_fast([x for _, x in group], add_special_tokens=False), strict=True):
+                counts[i] = len(found)
+    return counts
 
 
 def splice_point(left: np.ndarray, right: np.ndarray, text: str) -> tuple[int, int] | None:

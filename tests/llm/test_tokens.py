@@ -25,7 +25,11 @@ def test_counts_equal_the_tokenizer(docs, no_docs, rows):
 def test_short_texts_with_odd_letters_and_special_strings():
     path = os.path.join(FOLDER, "word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
-    texts = ["\u039f\u0394\u039f\u03a3 \u03a3\u03a3", "\u0130x e\u0301 E\u0301 \ufb01 \u1e9e", "a\u00a0b\u2003\n c", "A <|ENDOFTEXT|> b", "<|endoftext|>B", "x' S it'S"]
+    texts = ["\u039f\u0394\u039f\u03a3 \u03a3\u03a3", "\u0130x e\u0301 E\u0301 \ufb01 \u1e9e", "a\u00a0b\u2003\n c", "A <|ENDOFTEXT|> b", "<|endoftext|>B", "x' S it'S",
+             "ab\ua7cbcd \ua7cbx", "\ua7dcb", "a<|endoftext|>\u0338b"]
+    together = [len(x.ids) for x in whole.encode_batch(texts, add_special_tokens=False)]
+    assert count_short(path, texts) == together
+    assert [count_long(whole, " ".join([x] * 300), 700, 32) for x in texts] == [len(whole.encode(" ".join([x] * 300), add_special_tokens=False).ids) for x in texts]
     for text in texts:
         assert count_short(path, [text]) == [len(whole.encode(text, add_special_tokens=False).ids)]
 
