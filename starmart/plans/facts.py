@@ -148,6 +148,14 @@ def fact_order_item(
     )
 
 
+def fact_review(silver_orders: DataFrame, silver_reviews: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Each review of a clean order with the date of purchase and the customer's key."""
+    reviews = silver_reviews.select("order_id", "review_id", "review_score", "review_creation_date", "review_answer_timestamp")
+    rows = reviews.join(order_header(silver_orders, dim_customer).select("order_id", "date_key", "customer_key"), "order_id")
+    columns = ["order_id", "review_id", "date_key", "customer_key", *reviews.columns[2:]]
+    return surrogate_key(rows.select(columns), ["order_id", "review_id"], "review_key")
+
+
 def fact_order_payment(
     silver_orders: DataFrame,
     silver_payments: DataFrame,

@@ -10,8 +10,11 @@ instead of adding it twice.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.plans.facts import fact_order_item_rows, key_order_items
 from starmart.plans.silver import silver_order_items, silver_orders
@@ -24,11 +27,9 @@ PROGRESS_COLUMNS = ("order_approved_at", "order_delivered_carrier_date", "order_
 TIMELINE_COLUMNS = ("order_purchase_timestamp",) + PROGRESS_COLUMNS + ("order_estimated_delivery_date",)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The batches stored at ``path``, or None if there is no such folder yet."""
+def _exists(spark: SparkSession, path: str) -> bool:
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    exists = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
-    return spark.read.parquet(path) if exists else None
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
 def version_rank(df: DataFrame):
@@ -87,11 +88,10 @@ def _write_batch(df: DataFrame, path: str, batch: str) -> None:
 class IncrementalItemFact:
     """The order item fact kept up to date batch by batch under ``root``.
 
-    Stored: the clean orders and items seen so far, the unkeyed fact rows
-    (each partitioned by batch), and the published keyed fact.  A new batch
-    adds the rows of new items against all orders plus old items against the
-    new orders (the two halves of the join's change), then the fact is renumbered
-    so its keys stay gap-free and equal to a full rebuild.
+    Stored: the clean orders and items seen so far (partitioned by batch), the unkeyed fact rows, and the
+    published keyed fact.  A batch rebuilds the rows of the orders that it names, from all batches, and keeps the
+    others; then the fact is renumbered so its keys stay gap-free and equal to a full rebuild.  Any batch can be
+    replayed at any time, also after a stop part-way.
     """
 
     def __init__(self, spark: SparkSession, root: str, dim_customer: DataFrame, dim_product: DataFrame, dim_seller: DataFrame):
@@ -106,25 +106,30 @@ class IncrementalItemFact:
     def _path(self, name: str) -> str:
         return f"{self.root}/_incremental/{name}"
 
-    def _rows(self, orders: DataFrame, items: DataFrame) -> DataFrame:
-        return fact_order_item_rows(orders, items, *self.dims)
+    def _stored(self, name: str, new: DataFrame) -> DataFrame:
+        """All batches stored under a name, with the columns of ``new`` and ``batch``; no rows if there are none."""
+        schema = StructType([*new.schema.fields, StructField("batch", StringType())])
+        if not _exists(self.spark, self._path(name)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._path(name))
 
     def apply(self, batch: str, raw_orders: DataFrame, raw_order_items: DataFrame) -> DataFrame:
         """Merge one batch of raw orders and items, publish the renumbered fact, and return it."""
-        spark = self.spark
-        new_orders, new_items = silver_orders(raw_orders), silver_order_items(raw_order_items)
-        old_orders = _read_or_none(spark, self._path("orders"))
-        old_items = _read_or_none(spark, self._path("items"))
-        if old_orders is not None:
-            old_orders = old_orders.where(F.col("batch") != batch).drop("batch")
-            old_items = old_items.where(F.col("batch") != batch).drop("batch")
-            all_orders = old_orders.unionByName(new_orders)
-            delta = self._rows(all_orders, new_items).unionByName(self._rows(new_orders, old_items))
-        else:
-            delta = self._rows(new_orders, new_items)
-        _write_batch(new_orders, self._path("orders"), batch)
-        _write_batch(new_items, self._path("items"), batch)
-        _write_batch(delta, self._path("rows"), batch)
-        with staged_for_job(spark):
-            keyed = key_order_items(spark.read.parquet(self._path("rows")).drop("batch"))
-            return spark.read.parquet(write_version(keyed, self.fact_path))
+        new = {"orders": silver_orders(raw_orders), "items": silver_order_items(raw_order_items)}
+        stored = {name: self._stored(name, rows) for name, rows in new.items()}
+        replaced = [rows.where(F.col("batch") == batch) for rows in stored.values()]
+        touched = [rows.select("order_id") for rows in (*new.values(), *replaced)]
+        touched = reduce(DataFrame.union, touched).distinct()
+        orders, items = (
+            stored[name].where(F.col("batch") != batch).drop("batch").unionByName(rows).join(touched, "order_id", "left_semi")
+            for name, rows in new.items()
+        )
+        rows = fact_order_item_rows(orders, items, *self.dims)
+        earlier = read_current(self.spark, self._path("rows"))
+        if earlier is not None:
+            rows = earlier.join(touched, "order_id", "left_anti").unionByName(rows)
+        rows = self.spark.read.parquet(write_version(rows, self._path("rows")))
+        for name, clean in new.items():
+            _write_batch(clean, self._path(name), batch)
+        with staged_for_job(self.spark):
+            return self.spark.read.parquet(write_version(key_order_items(rows), self.fact_path))

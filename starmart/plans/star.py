@@ -99,6 +99,7 @@ class StarSchema:
                 g("dim_product"),
                 g("dim_seller"),
             ),
+            "fact_review": lambda: facts.fact_review(s("silver_orders"), s("silver_reviews"), g("dim_customer")),
             "fact_order_payment": lambda: facts.fact_order_payment(
                 s("silver_orders"), s("silver_payments"), g("dim_customer"), g("dim_payment_type")
             ),

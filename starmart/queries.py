@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import aggregates
-from starmart.plans import checks, models, profiling, refresh, reports
+from starmart.plans import addresses, checks, models, orders, profiling, refresh, reports
 from starmart.plans.incremental import merge_order_versions
 from starmart.plans.star import StarSchema
 from starmart.session import staged_for_job, warehouse_root
@@ -74,6 +74,7 @@ dim_payment_type = _gold("dim_payment_type")
 fact_order = _gold("fact_order")
 fact_order_item = _gold("fact_order_item")
 fact_order_payment = _gold("fact_order_payment")
+fact_review = _gold("fact_review")
 
 
 def zip_centroids(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -480,3 +481,27 @@ def seller_response_to_low_scores(spark: SparkSession, raw_dir: str) -> DataFram
     """Per seller: low-score reviews of its clean orders, how many were answered and mean hours to answer."""
     s = _star(spark, raw_dir)
     return reports.seller_response_to_low_scores(s.silver_orders, s.silver_order_items, s.silver_reviews)
+
+
+def standard_city_names(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each spelling of a city with its number of rows and the city's standard name."""
+    s = _star(spark, raw_dir)
+    return addresses.standard_city_names(s.silver_customers, s.silver_sellers, s.silver_geolocation)
+
+
+def customer_address_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each person's addresses with the times between which they were valid."""
+    s = _star(spark, raw_dir)
+    return addresses.customer_address_history(s.silver_orders, s.silver_customers)
+
+
+def order_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each clean order as one document with its items, payments and reviews."""
+    s = _star(spark, raw_dir)
+    return orders.order_documents(s.silver_orders, s.silver_order_items, s.silver_payments, s.silver_reviews)
+
+
+def seller_settlement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per month and seller: what it billed and its share of what customers paid."""
+    s = _star(spark, raw_dir)
+    return orders.seller_settlement(s.silver_orders, s.silver_order_items, s.silver_payments)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from starmart.plans import incremental
 from starmart.plans.facts import FACT_ORDER_ITEM_SQL
 from starmart.plans.incremental import IncrementalItemFact, merge_order_versions, upsert_orders
 from starmart.plans.silver import silver_orders
@@ -67,3 +69,27 @@ def test_incremental_item_fact_equals_full_build_and_tolerates_replay(spark, scr
     fact.apply("late", late_orders, late_items)
     replayed = fact.apply("late", late_orders, late_items)
     compare_with_sql(replayed, folder, FACT_ORDER_ITEM_SQL, "incremental fact")
+    compare_with_sql(fact.apply("early", early_orders, early_items), folder, FACT_ORDER_ITEM_SQL, "older batch again")
+
+
+@pytest.mark.parametrize("writes", [1, 2])
+def test_incremental_item_fact_starts_again_after_a_stop(spark, scratch_dir, monkeypatch, writes):
+    folder = data_dir("odd")
+    raw = RawTables(spark, folder)
+    star = StarSchema(raw)
+    fact = IncrementalItemFact(spark, scratch_dir, star.dim_customer, star.dim_product, star.dim_seller)
+    assert fact.apply("nothing yet", raw["raw_orders"].limit(0), raw["raw_order_items"].limit(0)).count() == 0
+    write, left = incremental._write_batch, [None] * writes
+
+    def stop_after(*args):
+        if not left:
+            raise InterruptedError
+        left.pop()
+        write(*args)
+
+    monkeypatch.setattr(incremental, "_write_batch", stop_after if writes == 1 else write)
+    monkeypatch.setattr(incremental, "key_order_items", lambda rows: 1 / 0)
+    with pytest.raises((InterruptedError, ZeroDivisionError)):
+        fact.apply("all", raw["raw_orders"], raw["raw_order_items"])
+    monkeypatch.undo()
+    compare_with_sql(fact.apply("all", raw["raw_orders"], raw["raw_order_items"]), folder, FACT_ORDER_ITEM_SQL, "after a stop")
