@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import aggregates
-from starmart.plans import addresses, checks, models, orders, profiling, refresh, reports
+from starmart.plans import addresses, checks, demand, models, orders, profiling, refresh, reports
 from starmart.plans.incremental import merge_order_versions
 from starmart.plans.star import StarSchema
 from starmart.session import staged_for_job, warehouse_root
@@ -505,3 +505,13 @@ def seller_settlement(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per month and seller: what it billed and its share of what customers paid."""
     s = _star(spark, raw_dir)
     return orders.seller_settlement(s.silver_orders, s.silver_order_items, s.silver_payments)
+
+
+def category_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per category and week: items sold and forecast, four weeks back and four ahead."""
+    return demand.category_demand_forecast(_star(spark, raw_dir).item_sales())
+
+
+def product_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per person: the ten products they are likeliest to buy next."""
+    return demand.product_recommendations(_star(spark, raw_dir).item_sales())

@@ -15,18 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 PREFIX = "v-"
 
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """The folder of the newest complete version, or None if none was ever written to its end."""
+def _complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the versions that were written to their end, newest first."""
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(folder):
-        return None
+        return []
     names = sorted((s.getPath().getName() for s in fs.listStatus(folder)), reverse=True)
-    for name in names:
-        if name.startswith(PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")):
-            return f"{path}/{name}"
-    return None
+    complete = lambda name: fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS"))
+    return [f"{path}/{name}" for name in names if name.startswith(PREFIX) and complete(name)]
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version, or None if none was ever written to its end."""
+    return next(iter(_complete_versions(spark, path)), None)
+
+
+def earlier_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of complete versions that a newer one has replaced."""
+    return _complete_versions(spark, path)[1:]
 
 
 def read_current(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
