@@ -64,7 +64,8 @@ def draw_slots(targets: DataFrame, seed: int) -> DataFrame:
     plan = plan.withColumn("step", step).withColumn("slots", F.col("whole") + F.ceil(F.col("rest") / BLOCK))
     runs = plan.where("slots > 0").withColumn("run", F.explode(F.sequence(F.lit(0), F.expr(f"(slots - 1) div {RUN}"))))
     numbers = F.sequence(F.col("run") * RUN, F.least((F.col("run") + 1) * RUN, "slots") - 1)
-    slots = runs.repartition("place", "run").withColumn("slot", F.explode(numbers))
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # named, so that Spark does not merge the few runs
+    slots = runs.repartition(tasks, "place", "run").withColumn("slot", F.explode(numbers))
     cycle = F.when(F.col("slot") < F.col("whole"), F.col("blocks")).otherwise(F.col("full"))
     at, shift = F.col("slot") % F.col("blocks"), F.pmod(F.xxhash64("place", F.lit(seed), F.expr("slot div blocks")), cycle)
     left = F.col("rest") - (F.col("slot") - F.col("whole")) * BLOCK
