@@ -26,6 +26,7 @@ from starmart.session import ensure_checkpoint_dir
 
 SHINGLE = 4
 MAX_BITS = 4
+COMMON = 1000
 SEED = 42
 BLOCK = 1024
 
@@ -132,7 +133,7 @@ def joined_rows(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
 
     prints = docs.select(F.col("doc_id").cast("long"), "text", F.col("row").cast("long"))
     prints = prints.mapInArrow(fingerprint, "doc_id long, row long, bits long").checkpoint()
-    distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first")).checkpoint()
+    distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).checkpoint()
     lists = spread(distinct.select("bits").mapInArrow(index, "bucket int, key long, bits long"), "bucket")
     pairs = lists.groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
     rank = F.struct(F.isnull("first").alias("none"), "first")  # missing ids come last
@@ -140,9 +141,14 @@ def joined_rows(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     labelled = pairs.join(first_of["a"], "a").join(first_of["b"], "b").checkpoint()
     joined = connected_components(labelled).withColumnRenamed("node", "bits")
     named = distinct.join(joined, "bits", "left").select(
-        "bits", F.coalesce("label.first", "first").alias("component_id"), F.coalesce("root", "bits").alias("component")
+        "bits", "copies", F.coalesce("label.first", "first").alias("component_id"), F.coalesce("root", "bits").alias("component")
     )
-    return prints.join(named, "bits").select("doc_id", "row", "bits", "component_id", "component")
+    # A fingerprint of very many rows would meet its name in one task. Fewer than COMMON fingerprints can have more
+    # than one in COMMON of all rows, so those names are sent to the rows instead.
+    many = F.col("copies") > (distinct.agg(F.sum("copies")).first()[0] or 0) / COMMON
+    common = prints.join(F.broadcast(named.where(many)), "bits")
+    others = prints.join(F.broadcast(distinct.where(many).select("bits")), "bits", "left_anti").join(named.where(~many), "bits")
+    return common.unionByName(others).select("doc_id", "row", "bits", "component_id", "component")
 
 
 def near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
