@@ -28,7 +28,6 @@ MARKED_WORD = rf"(?<![^{SPACE}])[^{SPACE}0-9@]*+[0-9@][^{SPACE}]*+"
 PIECE = r"(?s).{4096}.*?(?:(?<=[\x09-\x0D])|(?<=\x20)(?![\x20().0-9-])|\z)|.+"
 MARKED_END = rf"(?s)^.*[0-9@][^{SPACE}]*"
 CONTEXT = 48
-ROUNDS = 3
 ENOUGH = 0.7
 DOUBT = 2
 MATCH = "array<struct<start: long, end: long, text: string, before: string>>"
@@ -119,14 +118,19 @@ def marked_words(piece: Column) -> Column:
 
 
 def accepted_instances(words: DataFrame) -> DataFrame:
-    """Score patterns and instances in turn; returns the instances that were unknown and are accepted."""
+    """Score patterns and instances in turn until no more are accepted; returns the accepted ones that were unknown.
+
+    An accepted instance only raises the scores of patterns, so none is ever taken back and the rounds end.
+    """
     graph = words.groupBy("pattern", "instance").agg(F.max("known").alias("known")).checkpoint()
     scored = graph.withColumn("score", F.col("known").cast("double"))
-    for _ in range(ROUNDS):
+    before, accepted = -1, 0
+    while before < accepted:
         patterns = scored.groupBy("pattern").agg((F.sum("score") / (F.count("*") + DOUBT)).alias("trust"))
         best = graph.join(patterns, "pattern").groupBy("instance").agg(F.max("trust").alias("trust"), F.max("known").alias("sure"))
         score = F.when(F.col("sure") | (F.col("trust") >= ENOUGH), 1.0).otherwise(0.0)
         scored = graph.join(best.select("instance", "sure", score.alias("score")), "instance").checkpoint()
+        before, accepted = accepted, scored.where("score = 1 and not sure").count()
     return scored.where("score = 1 and not sure").select("instance").distinct()
 
 

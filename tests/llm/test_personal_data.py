@@ -2,7 +2,7 @@
 
 import re
 
-from starmart.llm.personal_data import personal_data, redacted
+from starmart.llm.personal_data import accepted_instances, personal_data, redacted
 
 FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -59,3 +59,14 @@ def test_contexts_of_known_kinds_reveal_other_identifiers(spark):
     assert [found[i] for i in range(20, 24)] == [[("id", 12, 22)], [("id", 6, 16)], [], []]
     hidden = {r.doc_id: r.text for r in redacted(table).collect()}
     assert hidden[0] == "please call [phone] now" and hidden[21] == "later [id] again" and hidden[23] == "call me"
+
+
+def test_contexts_spread_until_nothing_new_is_accepted(spark):
+    # Each pattern shares its instances with the next one, which has just enough of them to be trusted in its turn.
+    sizes = [311, 131, 54, 21, 7, 1]
+    instances = [[f"{step}-{n}" for n in range(size)] for step, size in enumerate(sizes)]
+    rows = [(f"p{step}", x, step == 0 and x in instances[0]) for step in range(5) for x in instances[step] + instances[step + 1]]
+    rows += [("rare", "5-0", False), ("rare", "unsure", False)]
+    words = spark.createDataFrame(rows, "pattern string, instance string, known boolean")
+    found = {r.instance for r in accepted_instances(words).collect()}
+    assert found == {x for step in instances[1:] for x in step}
