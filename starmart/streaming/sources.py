@@ -28,6 +28,14 @@ def raw_stream(
     return reader.parquet(source)
 
 
+def table_files(root: str, table: str) -> str:
+    """The source of the raw table stored under ``root``, be it one Parquet file or a folder of them.
+
+    A stream takes a plain path for a folder; a pattern may also name a single file.
+    """
+    return f"{root.rstrip('/')}/[{table[0]}]{table[1:]}.parquet"
+
+
 def run(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with an available-now trigger to finish, re-raising its failure."""
     query.awaitTermination()

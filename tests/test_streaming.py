@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from starmart import queries
 from starmart.plans.star import StarSchema
 from starmart.schemas import RAW_SCHEMAS
 from starmart.sources.tables import RawTables
@@ -137,3 +138,15 @@ def test_alerts_know_orders_that_arrive_after_the_start(spark, scratch_dir):
         query.stop()
     found = reviews.read_low_score_alerts(spark, sink).select("order_id", "customer_id").collect()
     assert sorted(map(tuple, found)) == [("o1", "c1"), ("o2", "c2")]
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (queries.streaming_daily_orders, orders.DAILY_ORDERS_SQL),
+    ],
+)
+def test_tables_stored_as_folders_of_files_are_streamed(spark, scratch_dir, folder, query, sql):
+    for name in RAW_SCHEMAS:
+        RawTables(spark, folder)[name].repartition(2).write.parquet(f"{scratch_dir}/{name}.parquet")
+    compare_with_sql(query(spark, scratch_dir), folder, sql, query.__name__)
