@@ -143,6 +143,7 @@ def test_alerts_know_orders_that_arrive_after_the_start(spark, scratch_dir):
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
+        (queries.streaming_order_dedup, orders.ORDER_LOG_SQL),
         (queries.streaming_daily_orders, orders.DAILY_ORDERS_SQL),
         (queries.streaming_hourly_item_revenue, items.HOURLY_ITEM_REVENUE_SQL),
         (queries.streaming_low_score_alerts, reviews.LOW_SCORE_ALERTS_SQL),
