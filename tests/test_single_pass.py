@@ -26,9 +26,10 @@ def counted(df):
     ("job", "passes"),
     [
         (models.customer_kmeans, 2),  # one more for the latest purchase date
+        (models.zip_hub_kmeans, 1),
         (lambda sales: models.delivery_days_regression(StarSchema.from_raw_dir(sales.sparkSession, data_dir("sf0.001")).silver_orders, sales), 1),
     ],
-    ids=["customer_kmeans", "delivery_days_regression"],
+    ids=["customer_kmeans", "zip_hub_kmeans", "delivery_days_regression"],
 )
 def test_training_builds_its_features_once(spark, job, passes):
     sales = StarSchema.from_raw_dir(spark, data_dir("sf0.001")).item_sales(located=True)
