@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.schemas import RAW_SCHEMAS
 from starmart.sources.csv import csv_scan, write_csv_export
@@ -65,3 +66,35 @@ def test_export_round_trip_is_exact(spark, scratch_dir):
         assert back.count() == raw[name].count()
         assert back.exceptAll(raw[name]).count() == 0
         assert raw[name].exceptAll(back).count() == 0
+
+
+def test_a_multiline_file_is_read_in_splits(spark, scratch_dir):
+    # Made-up reviews: texts with line breaks and quotes, one of them longer than several splits.
+    texts = [f'linha {i}\n"dois", \r\n\n{"x" * (i % 90)}\n' for i in range(400)] + ["linha\n" * 3000, 'fim "\n"']
+    rows = "".join('r{},o,5,,"{}",2022-01-01 00:00:00,\n'.format(i, t.replace('"', '""')) for i, t in enumerate(texts))
+    path = os.path.join(scratch_dir, "reviews.csv")
+    _write(path, REVIEWS_CSV.split("\n")[0] + "\n" + rows)
+    small = {
+        "spark.sql.files.maxPartitionBytes": "4096",
+        "spark.sql.files.openCostInBytes": "4096",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {key: spark.conf.get(key) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        read = csv_scan(spark, path, RAW_SCHEMAS["raw_reviews"], multiline=True)
+        found = {r.review_id: r.review_comment_message for r in read.collect()}
+        tasks = read.select(F.spark_partition_id()).distinct().count()
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    assert found == {f"r{i}": t for i, t in enumerate(texts)}
+    assert tasks > 1
+
+
+def test_a_multiline_file_with_other_columns_stops_the_read(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "reviews.csv")
+    _write(path, REVIEWS_CSV.replace("review_score", "stars", 1))
+    with pytest.raises(Exception, match="header"):
+        csv_scan(spark, path, RAW_SCHEMAS["raw_reviews"], multiline=True).collect()
