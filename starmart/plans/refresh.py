@@ -25,7 +25,7 @@ from starmart.sources.catalog import store_table, table_path
 from starmart.sources.csv import csv_scan
 from starmart.sources.versions import read_current
 
-# Raw exports whose quoted texts may span lines; they are parsed whole-file.
+# Raw exports whose quoted texts may span lines.
 MULTILINE_EXPORTS = frozenset({"raw_reviews"})
 
 
@@ -53,9 +53,10 @@ def bronze_ingest(spark: SparkSession, manifest: Mapping[str, str], root: str, f
     the ``bronze`` namespace.  Returns (table_name, row_count) per manifest entry.
     """
     stored = {}
-    for name, uri in manifest.items():
-        df = csv_scan(spark, uri, RAW_SCHEMAS[name], multiline=name in MULTILINE_EXPORTS)
-        stored[name] = store_table(spark, df, root, "bronze", name, fmt)
+    with staged_for_job(spark):
+        for name, uri in manifest.items():
+            df = csv_scan(spark, uri, RAW_SCHEMAS[name], multiline=name in MULTILINE_EXPORTS)
+            stored[name] = store_table(spark, df, root, "bronze", name, fmt)
     return _counts(stored)
 
 
