@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart import queries as q
 from starmart.operators.keys import surrogate_key
 from starmart.plans import refresh
-from starmart.schemas import DIMENSIONS, FACTS, RAW_TABLES
+from starmart.schemas import DIMENSIONS, FACTS, RAW_SCHEMAS, RAW_TABLES
 from starmart.sources.csv import write_csv_export
 from starmart.session import staged_for_job
 from starmart.sources.catalog import list_tables, register_table
@@ -55,6 +55,33 @@ def test_warehouse_refresh_is_idempotent_and_restartable(spark, scratch_dir):
     assert read_current(spark, f"{root}/silver/quarantine_rejected_rows").where(F.col("source_table") == "raw_orders").count() > 0
 
 
+def test_ingest_shares_out_one_large_review_export(spark, scratch_dir):
+    # Made-up reviews whose texts span lines, exported as a single file of many splits.
+    text = F.concat(F.lit('linha "'), F.col("id"), F.lit('"\n\nfim, '), F.repeat(F.lit("x"), (F.col("id") % 90).cast("int")))
+    made = {"review_id": F.col("id").cast("string"), "review_comment_message": text}
+    columns = [made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS["raw_reviews"]]
+    reviews = spark.range(600).select(*columns)
+    export, root = os.path.join(scratch_dir, "reviews"), os.path.join(scratch_dir, "warehouse")
+    write_csv_export(reviews.coalesce(1), export)
+    small = {
+        "spark.sql.files.maxPartitionBytes": "4096",
+        "spark.sql.files.openCostInBytes": "4096",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {key: spark.conf.get(key) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        counts = refresh.bronze_ingest(spark, {"raw_reviews": export}, root).collect()
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    stored = read_current(spark, f"{root}/bronze/raw_reviews")
+    assert [tuple(r) for r in counts] == [("raw_reviews", 600)]
+    assert stored.exceptAll(reviews).count() == reviews.exceptAll(stored).count() == 0
+    assert stored.select(F.input_file_name()).distinct().count() > 1  # each task that had rows wrote a file
+
+
 def test_silver_and_gold_refresh_can_run_at_once(spark):
     folder = data_dir("sf0.001")
     with ThreadPoolExecutor(2) as pool:
